@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans import quality, silver
 from strata.plans.warehouse import Warehouse
 
 
@@ -63,3 +64,139 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact: cleansed order lines keyed by the two dimensions."""
     return Warehouse(spark, source_dir).fact_sales
+
+
+# Quality checks ---------------------------------------------------------------------------------
+
+
+def check_customer_pk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids that are NULL or repeated in the raw customer table."""
+    return quality.check_customer_pk(Warehouse(spark, source_dir).bronze("crm_cust_info"))
+
+
+def check_customer_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed customer numbers with leading spaces."""
+    return quality.check_customer_spaces(Warehouse(spark, source_dir).silver("crm_cust_info"))
+
+
+def profile_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_marital_status(Warehouse(spark, source_dir).silver("crm_cust_info"))
+
+
+def check_product_pk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product version ids that are NULL or repeated."""
+    return quality.check_product_pk(Warehouse(spark, source_dir).silver("crm_prd_info"))
+
+
+def check_product_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_product_spaces(Warehouse(spark, source_dir).silver("crm_prd_info"))
+
+
+def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_product_cost(Warehouse(spark, source_dir).silver("crm_prd_info"))
+
+
+def profile_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_product_line(Warehouse(spark, source_dir).silver("crm_prd_info"))
+
+
+def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_product_date_order(Warehouse(spark, source_dir).silver("crm_prd_info"))
+
+
+def check_raw_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_raw_due_dates(Warehouse(spark, source_dir).bronze("crm_sales_details"))
+
+
+def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_sales_date_order(Warehouse(spark, source_dir).silver("crm_sales_details"))
+
+
+def check_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_sales_consistency(Warehouse(spark, source_dir).silver("crm_sales_details"))
+
+
+def check_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.check_birthdate_range(wh.silver("erp_cust_az12"), wh.as_of)
+
+
+def profile_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_gender(Warehouse(spark, source_dir).silver("erp_cust_az12"))
+
+
+def profile_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_country(Warehouse(spark, source_dir).silver("erp_loc_a101"))
+
+
+def check_category_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_category_spaces(Warehouse(spark, source_dir).silver("erp_px_cat_g1v2"))
+
+
+def profile_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_maintenance(Warehouse(spark, source_dir).silver("erp_px_cat_g1v2"))
+
+
+def check_customer_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_customer_key_unique(Warehouse(spark, source_dir).dim_customers)
+
+
+def check_product_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_product_key_unique(Warehouse(spark, source_dir).dim_products)
+
+
+def check_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows missing from either dimension, with all columns of the three tables."""
+    wh = Warehouse(spark, source_dir)
+    return quality.check_fact_orphans(wh.fact_sales, wh.customers, wh.products)
+
+
+def check_dim_customer_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_dim_customer_duplicates(Warehouse(spark, source_dir).dim_customers)
+
+
+def check_dim_product_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_dim_product_duplicates(Warehouse(spark, source_dir).dim_products)
+
+
+def check_products_without_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.check_products_without_category(wh.silver("crm_prd_info"), wh.silver("erp_px_cat_g1v2"))
+
+
+def check_ignored_end_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions treated as current although the source gives them an end date."""
+    return quality.check_ignored_end_dates(silver.product_versions(Warehouse(spark, source_dir).bronze("crm_prd_info")))
+
+
+def check_raw_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_raw_sales_dates(Warehouse(spark, source_dir).bronze("crm_sales_details"))
+
+
+def gender_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.gender_source_conflicts(wh.silver("crm_cust_info"), wh.silver("erp_cust_az12"))
+
+
+def unmatched_erp_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.unmatched_erp_customers(wh.silver("crm_cust_info"), wh.silver("erp_cust_az12"), wh.silver("erp_loc_a101"))
+
+
+def customer_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.customer_source_coverage(wh.silver("crm_cust_info"), wh.silver("erp_cust_az12"), wh.silver("erp_loc_a101"))
+
+
+def unknown_product_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.unknown_product_numbers(wh.silver("crm_sales_details"), wh.dim_products)
+
+
+def reconcile_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return quality.reconcile_sales_to_fact(wh.silver("crm_sales_details"), wh.fact_sales)
+
+
+def sales_repair_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sales_repair_summary(Warehouse(spark, source_dir).bronze("crm_sales_details"))

@@ -9,16 +9,17 @@ tables alone. ``{as_of}`` and ``{as_of_date}`` stand for the run time.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 
-# Relations each reference query reads, besides the raw tables.
-DEPENDS: dict[str, tuple[str, ...]] = {
-    "dim_customers": ("silver_customers", "silver_demographics", "silver_locations"),
-    "dim_products": ("silver_products", "silver_categories"),
-    "fact_sales": ("silver_sales", "dim_products", "dim_customers"),
-}
+# Relations that other reference queries may read by name, besides the raw tables.
+RELATIONS = (
+    "silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations",
+    "silver_categories", "dim_customers", "dim_products", "fact_sales", "extract_selected_lines",
+    "extract_parsed_lines", "customer_orders",
+)
 
 
 def available() -> list[str]:
@@ -29,8 +30,14 @@ def fragment(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
 
 
+def depends(name: str) -> list[str]:
+    """The relations ``name`` reads, found by name in its text."""
+    text = "\n".join(line for line in fragment(name).splitlines() if not line.lstrip().startswith("--"))
+    return [r for r in RELATIONS if r != name and re.search(rf"\b{r}\b", text)]
+
+
 def _order(name: str, seen: dict[str, None]) -> None:
-    for dep in DEPENDS.get(name, ()):
+    for dep in depends(name):
         if dep not in seen:
             _order(dep, seen)
             seen[dep] = None
