@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import quality, silver
+from strata.plans import analytics, quality, silver
 from strata.plans.warehouse import Warehouse
 
 
@@ -200,3 +200,112 @@ def reconcile_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_repair_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.sales_repair_summary(Warehouse(spark, source_dir).bronze("crm_sales_details"))
+
+
+# Analytics --------------------------------------------------------------------------------------
+
+
+def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, quantity, customers, orders and lines per month of order date."""
+    return analytics.sales_by_month(Warehouse(spark, source_dir).fact_sales)
+
+
+def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_by_year(Warehouse(spark, source_dir).fact_sales)
+
+
+def running_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.running_sales_by_month(Warehouse(spark, source_dir).fact_sales)
+
+
+def product_yearly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.product_yearly_performance(wh.fact_sales, wh.products)
+
+
+def category_share_of_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.category_share_of_sales(wh.fact_sales, wh.products)
+
+
+def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.customer_report(wh.fact_sales, wh.customers, wh.as_of)
+
+
+def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.product_report(wh.fact_sales, wh.products, wh.as_of)
+
+
+def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.top_products_by_category(wh.fact_sales, wh.products)
+
+
+def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.top_customers_by_revenue(wh.fact_sales, wh.customers)
+
+
+def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customers_by_country(Warehouse(spark, source_dir).dim_customers)
+
+
+def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.sales_by_country_year(wh.fact_sales, wh.customers)
+
+
+def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.new_customers_by_month(Warehouse(spark, source_dir).fact_sales)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.cohort_retention(Warehouse(spark, source_dir).fact_sales)
+
+
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.shipping_lead_times(Warehouse(spark, source_dir).silver("crm_sales_details"))
+
+
+def order_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_size_distribution(Warehouse(spark, source_dir).silver("crm_sales_details"))
+
+
+def product_pairs_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_pairs_bought_together(Warehouse(spark, source_dir).silver("crm_sales_details"))
+
+
+def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_order_gaps(Warehouse(spark, source_dir).silver("crm_sales_details"))
+
+
+def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_cost_history(silver.product_versions(Warehouse(spark, source_dir).bronze("crm_prd_info")))
+
+
+def sales_by_age_band_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.sales_by_age_band_gender(wh.fact_sales, wh.customers, wh.as_of)
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.repeat_purchase_rate(Warehouse(spark, source_dir).fact_sales)
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return analytics.rfm_scores(wh.fact_sales, wh.as_of)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers_by_month(Warehouse(spark, source_dir).fact_sales)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(Warehouse(spark, source_dir).silver("crm_sales_details"))
+
+
+def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.frequent_products(Warehouse(spark, source_dir).silver("crm_sales_details"))
