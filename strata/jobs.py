@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analytics, quality, silver
+from strata.plans import analytics, ingest, pipeline, quality, silver
 from strata.plans.warehouse import Warehouse
+from strata.sources.extracts import good_rows, quarantine_rows
+from strata.sources.storage import TableStore, warehouse_dir
 
 
 # Cleansed layer -------------------------------------------------------------------------------
@@ -309,3 +311,66 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.frequent_products(Warehouse(spark, source_dir).silver("crm_sales_details"))
+
+
+# Layer loads ------------------------------------------------------------------------------------
+
+
+def _store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, warehouse_dir(spark))
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the six raw tables from the extracts; one row per table with its row count."""
+    return pipeline.load_bronze(spark, source_dir, _store(spark))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the raw layer, then the six cleansed tables from it; one row per cleansed table."""
+    wh = Warehouse(spark, source_dir)
+    store = _store(spark)
+    pipeline.load_bronze(spark, source_dir, store)
+    return pipeline.load_silver(spark, store, wh.as_of)
+
+
+def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh raw and cleansed layers, then store and publish the star; one row per gold object."""
+    wh = Warehouse(spark, source_dir)
+    store = _store(spark)
+    pipeline.load_bronze(spark, source_dir, store)
+    pipeline.load_silver(spark, store, wh.as_of)
+    return pipeline.build_gold(spark, store)
+
+
+def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, run the nineteen checks, write their rows and report the counts."""
+    wh = Warehouse(spark, source_dir)
+    store = _store(spark)
+    pipeline.load_bronze(spark, source_dir, store)
+    pipeline.load_silver(spark, store, wh.as_of)
+    pipeline.build_gold(spark, store)
+    return pipeline.run_quality_checks(spark, store, wh.as_of)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole load end to end with one run time; one row per layer and table."""
+    wh = Warehouse(spark, source_dir)
+    return pipeline.refresh_warehouse(spark, source_dir, _store(spark), wh.as_of)
+
+
+# Landing log of daily sales files -----------------------------------------------------------------
+
+
+def ingest_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse each landed file's earliest delivery; store good rows and quarantined lines; return good rows."""
+    lines = Warehouse(spark, source_dir).extract_lines()
+    store = _store(spark)
+    parsed = ingest.parsed_extract_lines(lines)
+    store.replace(quarantine_rows(parsed), pipeline.BRONZE, "sales_extract_quarantine")
+    stored = store.replace(good_rows(parsed), pipeline.BRONZE, "sales_extract_rows")
+    return stored
+
+
+def extract_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed file: business day, arrival, deliveries, good and bad lines, days late."""
+    return ingest.extract_file_audit(Warehouse(spark, source_dir).extract_lines())

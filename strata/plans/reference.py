@@ -14,18 +14,20 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 
-# Relations that other reference queries may read by name, besides the raw tables.
-RELATIONS = (
-    "silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations",
-    "silver_categories", "dim_customers", "dim_products", "fact_sales", "extract_selected_lines",
-    "extract_parsed_lines", "customer_orders",
-)
+# Relations used only as building blocks of other queries, not as jobs of their own.
+BUILDING_BLOCKS = ("extract_selected_lines", "extract_parsed_lines")
 
 
-def available() -> list[str]:
+def relations() -> list[str]:
+    """Every relation with a reference query; any query may read another by name."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def available() -> list[str]:
+    """The jobs that have reference SQL."""
+    return [name for name in relations() if name not in BUILDING_BLOCKS]
+
+
 def fragment(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
 
@@ -33,7 +35,7 @@ def fragment(name: str) -> str:
 def depends(name: str) -> list[str]:
     """The relations ``name`` reads, found by name in its text."""
     text = "\n".join(line for line in fragment(name).splitlines() if not line.lstrip().startswith("--"))
-    return [r for r in RELATIONS if r != name and re.search(rf"\b{r}\b", text)]
+    return [r for r in relations() if r != name and re.search(rf"\b{r}\b", text)]
 
 
 def _order(name: str, seen: dict[str, None]) -> None:
