@@ -15,6 +15,7 @@ from strata.plans import analytics, ingest, pipeline, quality, silver
 from strata.plans.warehouse import Warehouse
 from strata.sources.extracts import good_rows, quarantine_rows
 from strata.sources.storage import TableStore, warehouse_dir
+from strata.streaming.extracts import ExtractStreams, stream_base
 
 
 # Cleansed layer -------------------------------------------------------------------------------
@@ -374,3 +375,35 @@ def ingest_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landed file: business day, arrival, deliveries, good and bad lines, days late."""
     return ingest.extract_file_audit(Warehouse(spark, source_dir).extract_lines())
+
+
+# Streaming --------------------------------------------------------------------------------------
+
+
+def _streams(spark: SparkSession, source_dir: str) -> ExtractStreams:
+    landing = f"{source_dir.rstrip('/')}/sales_extract_lines.parquet"
+    return ExtractStreams(spark, landing, stream_base(warehouse_dir(spark), landing))
+
+
+def stream_sales_extracts_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream landed lines into raw sales rows (each file's earliest delivery, once); return all rows so far."""
+    streams = _streams(spark, source_dir)
+    streams.run_raw()
+    return streams.raw_rows()
+
+
+def stream_sales_extracts_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream landed lines into cleansed sales rows; return all rows so far."""
+    streams = _streams(spark, source_dir)
+    streams.run_raw()
+    streams.run_cleansed()
+    return streams.cleansed_rows()
+
+
+def stream_daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain per-order-date totals of the streamed cleansed lines; return the current totals."""
+    streams = _streams(spark, source_dir)
+    streams.run_raw()
+    streams.run_cleansed()
+    streams.run_daily()
+    return streams.current_daily_totals()
