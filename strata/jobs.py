@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analytics, ingest, pipeline, quality, silver
+from strata.plans import analytics, forecast, ingest, pipeline, quality, segments, silver
 from strata.plans.warehouse import Warehouse
 from strata.sources.extracts import good_rows, quarantine_rows
 from strata.sources.storage import TableStore, warehouse_dir
@@ -407,3 +407,17 @@ def stream_daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame
     streams.run_cleansed()
     streams.run_daily()
     return streams.current_daily_totals()
+
+
+# Models -----------------------------------------------------------------------------------------
+
+
+def forecast_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve months of forecast sales from the monthly history (trend plus calendar-month seasonality)."""
+    return forecast.forecast_monthly_sales(Warehouse(spark, source_dir).fact_sales)
+
+
+def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying customers grouped into four k-means segments on recency, frequency and spending."""
+    wh = Warehouse(spark, source_dir)
+    return segments.customer_clusters(wh.fact_sales, wh.as_of)
