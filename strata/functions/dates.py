@@ -16,11 +16,29 @@ def parse_int_date(c: str | Column, strict: bool = False) -> Column:
     NULL, 0, or a value whose text is not exactly eight characters long gives
     NULL. An eight-character value that is not a calendar date (20230231)
     gives NULL too; with ``strict=True`` it raises instead.
+
+    The date is assembled with integer arithmetic rather than by formatting
+    and parsing text: an eight-character value that can be a date is a
+    positive number from 10000000 to 99999999 (a negative one has a sign
+    and seven digits, which is no date), so the year, month and day are its
+    digit groups.
     """
     c = col(c)
-    text = c.cast("string")
-    parse = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(c.isNull() | (c == 0) | (F.length(text) != 8), F.lit(None).cast("date")).otherwise(parse)
+    if strict:
+        text = c.cast("string")
+        return F.when(c.isNull() | (c == 0) | (F.length(text) != 8), F.lit(None).cast("date")).otherwise(
+            F.to_date(text, "yyyyMMdd")
+        )
+    year = F.call_function("div", c, F.lit(10000)).cast("int")
+    month = (F.call_function("div", c, F.lit(100)) % 100).cast("int")
+    day = (c % 100).cast("int")
+    month_ok = (month >= 1) & (month <= 12)
+    first_of_month = F.make_date(F.when(month_ok, year), F.when(month_ok, month), F.lit(1))
+    valid = (
+        (c >= 10000000) & (c <= 99999999) & month_ok
+        & (day >= 1) & (day <= F.dayofmonth(F.last_day(first_of_month)))
+    )
+    return F.when(valid, F.date_add(first_of_month, day - 1))
 
 
 def int_date_fails(c: str | Column) -> Column:

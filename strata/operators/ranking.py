@@ -3,9 +3,10 @@
 Ranking a value among all values ("how many rows are strictly smaller")
 needs a running total in value order. An unpartitioned window would move
 every row into one task; instead the rows are sorted globally, tagged with
-``monotonically_increasing_id`` and checkpointed, each sorted partition's
-total is computed (one row per partition), and the running total inside a
-partition is added to the totals of all earlier partitions.
+``monotonically_increasing_id`` and written once to the checkpoint folder;
+each sorted partition's total is computed (one row per partition), and the
+running total inside a partition is added to the totals of all earlier
+partitions.
 """
 
 from __future__ import annotations
@@ -13,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.keys import checkpointed
+from strata.operators.keys import checkpointed, partition_offsets
 
 _ROW_ID = "_strata_row_id"
 _PART = "_strata_part"
 _OFFSET = "_strata_offset"
-_TOTAL = "_strata_total"
 _LOCAL_BITS = 33
 
 
@@ -32,18 +32,13 @@ def exclusive_prefix_sum(df: DataFrame, order_col: str, weight_col: str, out_col
     tagged = checkpointed(df.orderBy(order).withColumn(_ROW_ID, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(_ROW_ID), _LOCAL_BITS)
 
-    sizes = tagged.groupBy(part.alias(_PART)).agg(F.sum(weight_col).alias(_TOTAL))
-    earlier_parts = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = checkpointed(
-        sizes.select(_PART, _TOTAL, F.coalesce(F.sum(_TOTAL).over(earlier_parts), F.lit(0)).alias(_OFFSET))
-    )
-    grand_total = offsets.agg(F.coalesce(F.sum(_TOTAL), F.lit(0))).first()[0]
+    offsets, grand_total = partition_offsets(tagged, part, F.col(weight_col))
 
     earlier_rows = Window.partitionBy(_PART).orderBy(_ROW_ID).rowsBetween(Window.unboundedPreceding, -1)
     local = F.coalesce(F.sum(weight_col).over(earlier_rows), F.lit(0))
     result = (
         tagged.withColumn(_PART, part)
-        .join(F.broadcast(offsets.select(_PART, _OFFSET)), _PART, "inner")
+        .join(F.broadcast(offsets), _PART, "inner")
         .withColumn(out_col, (F.col(_OFFSET) + local).cast("long"))
         .drop(_ROW_ID, _PART, _OFFSET)
     )
