@@ -1,5 +1,5 @@
 """Structured Streaming jobs over the landing log of daily sales files."""
 
-from strata.streaming.extracts import ExtractStreams, cleanse_extract_rows, daily_totals, first_deliveries, stream_base
+from strata.streaming.extracts import ExtractStreams, cleanse_extract_rows, daily_deltas, first_deliveries, stream_base, sum_deltas
 
-__all__ = ["ExtractStreams", "cleanse_extract_rows", "daily_totals", "first_deliveries", "stream_base"]
+__all__ = ["ExtractStreams", "cleanse_extract_rows", "daily_deltas", "first_deliveries", "stream_base", "sum_deltas"]

@@ -8,9 +8,11 @@ checkpoint and commit log make it exactly-once across restarts:
    every line (good, bad, header, empty). Good lines are the raw sales rows;
    bad lines are the quarantine.
 2. ``cleansed`` applies the silver sales rules to the good lines.
-3. ``daily`` reads the cleansed sink as a stream and keeps per-order-date
-   totals in state, appending a new version of a date's totals whenever late
-   lines change it. The current totals are the latest version per date.
+3. ``daily`` reads the cleansed sink as a stream and appends, per micro-batch,
+   the change each (order date, order) makes to its date's totals; state
+   remembers which orders each date has seen, so distinct orders count once
+   even when late lines arrive days later. The current totals are the sums
+   of the changes per date.
 
 Nothing is dropped for lateness: the selection state keeps, per file, the
 receipt time of its first delivery (so a redelivery is recognised however
@@ -44,18 +46,10 @@ CLASSIFIED = T.StructType(
     + [T.StructField("status", T.StringType()), T.StructField("reason", T.StringType())]
     + [f for f in EXTRACT_SALES.fields if f.name in FIELD_NAMES]
 )
-DAILY_STATE = T.StructType(
-    [
-        T.StructField("lines", T.LongType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("sales", T.LongType()),
-        T.StructField("orders", T.ArrayType(T.StringType())),
-        T.StructField("version", T.LongType()),
-    ]
-)
-DAILY_OUTPUT = T.StructType(
+ORDER_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+DAILY_DELTAS = T.StructType(
     [T.StructField("order_date", T.DateType())]
-    + [T.StructField(name, T.LongType()) for name in ("lines", "orders", "quantity", "sales", "version")]
+    + [T.StructField(name, T.LongType()) for name in ("lines", "new_orders", "quantity", "sales")]
 )
 
 
@@ -114,43 +108,51 @@ def cleanse_extract_rows(good: DataFrame) -> DataFrame:
     )
 
 
-def _add(total, values: pd.Series):
+def _sum_or_none(values: pd.Series):
     present = values.dropna()
-    if present.empty:
-        return total
-    return int(present.sum()) + (int(total) if total is not None else 0)
+    return None if present.empty else int(present.sum())
+
 
+def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold new lines of one (order date, order number) into a delta row for that date.
 
-def _daily_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new cleansed lines of one order date into its running totals and emit a new version."""
+    The state only records that the order has been seen on that date, so an
+    order counts once however many of its lines arrive, and in however many
+    micro-batches.
+    """
+    order_date, order_number = key
     rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        lines, quantity, sales, orders, version = state.get
-        orders = set(orders or [])
-    else:
-        lines, quantity, sales, orders, version = 0, None, None, set(), 0
-    lines += len(rows)
-    quantity = _add(quantity, rows["sls_quantity"])
-    sales = _add(sales, rows["sls_sales"])
-    orders.update(str(o) for o in rows["sls_ord_num"].dropna())
-    version += 1
-    state.update((lines, quantity, sales, sorted(orders), version))
+    new_order = 0 if (state.exists or order_number is None) else 1
+    state.update((True,))
     yield pd.DataFrame(
         {
-            "order_date": [key[0]],
-            "lines": [lines],
-            "orders": [len(orders)],
-            "quantity": pd.array([quantity], dtype="Int64"),
-            "sales": pd.array([sales], dtype="Int64"),
-            "version": [version],
+            "order_date": [order_date],
+            "lines": [len(rows)],
+            "new_orders": [new_order],
+            "quantity": pd.array([_sum_or_none(rows["sls_quantity"])], dtype="Int64"),
+            "sales": pd.array([_sum_or_none(rows["sls_sales"])], dtype="Int64"),
         }
     )
 
 
-def daily_totals(cleansed: DataFrame) -> DataFrame:
-    """Streaming per-order-date totals; each update appends a new version of the date's row."""
-    return cleansed.groupBy("sls_order_dt").applyInPandasWithState(
-        _daily_totals, DAILY_OUTPUT, DAILY_STATE, "append", GroupStateTimeout.NoTimeout
+def daily_deltas(cleansed: DataFrame) -> DataFrame:
+    """Streaming changes to per-order-date totals, one row per (date, order) per micro-batch.
+
+    State is keyed by (order date, order number), so it is spread over all
+    partitions and holds one flag per order rather than a growing set per date.
+    """
+    return cleansed.groupBy("sls_order_dt", "sls_ord_num").applyInPandasWithState(
+        _order_deltas, DAILY_DELTAS, ORDER_SEEN, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def sum_deltas(deltas: DataFrame) -> DataFrame:
+    """Current totals per order date: the sum of all deltas (sums stay NULL when every value is NULL)."""
+    return deltas.groupBy("order_date").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("new_orders").alias("orders"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("sales").alias("sales"),
     )
 
 
@@ -190,7 +192,7 @@ class ExtractStreams:
 
     def run_daily(self) -> None:
         cleansed_output, _ = self._paths("cleansed")
-        self._run(daily_totals(self.spark.readStream.schema(SILVER_EXTRACT_SALES).parquet(cleansed_output)), "daily")
+        self._run(daily_deltas(self.spark.readStream.schema(SILVER_EXTRACT_SALES).parquet(cleansed_output)), "daily")
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._paths(name)[0])
@@ -210,11 +212,8 @@ class ExtractStreams:
         return self._read("cleansed", SILVER_EXTRACT_SALES)
 
     def current_daily_totals(self) -> DataFrame:
-        """The latest version of each order date's totals."""
-        versions = self._read("daily", DAILY_OUTPUT)
-        current = F.max_by(F.struct("lines", "orders", "quantity", "sales"), "version")
-        latest = versions.groupBy("order_date").agg(current.alias("t"))
-        return latest.select("order_date", "t.lines", "t.orders", "t.quantity", "t.sales")
+        """Totals per order date over every line ingested so far."""
+        return sum_deltas(self._read("daily", DAILY_DELTAS))
 
 
 def stream_base(warehouse: str, landing_path: str) -> str:
