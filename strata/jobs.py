@@ -421,3 +421,9 @@ def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buying customers grouped into four k-means segments on recency, frequency and spending."""
     wh = Warehouse(spark, source_dir)
     return segments.customer_clusters(wh.fact_sales, wh.as_of)
+
+
+def product_margin_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product and year: revenue, cost of goods at the current unit cost, and margin."""
+    wh = Warehouse(spark, source_dir)
+    return analytics.product_margin_by_year(wh.fact_sales, wh.products)

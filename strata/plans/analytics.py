@@ -421,3 +421,31 @@ def frequent_products(sales: DataFrame, support: float = 0.01) -> DataFrame:
     )
     total = per_product.agg(F.coalesce(F.sum("approx_lines"), F.lit(0))).first()[0]
     return per_product.filter(F.col("approx_lines") >= F.lit(support * total))
+
+
+def product_margin_by_year(fact: DataFrame, products: Keyed) -> DataFrame:
+    """Per product and order year: revenue, quantity, cost of goods at the product's unit cost, and margin.
+
+    The unit cost is the dimension's (current version's) cost; lines without
+    a product or an order date are left out.
+    """
+    yearly = (
+        fact.filter(F.col("order_date").isNotNull() & F.col("product_key").isNotNull())
+        .groupBy("product_key", F.year("order_date").alias("year"))
+        .agg(_sum0("sales_amount").alias("revenue"), _sum0("quantity").alias("quantity"))
+    )
+    costs = products.df.select("product_key", "product_name", "cost")
+    joined = checked_join(yearly, costs, "product_key", "left", products.row_count)
+    cogs = (F.col("quantity") * F.col("cost")).cast("long")
+    margin = F.col("revenue") - cogs
+    return joined.select(
+        "year",
+        "product_key",
+        "product_name",
+        "revenue",
+        "quantity",
+        F.col("cost").alias("unit_cost"),
+        cogs.alias("cost_of_goods"),
+        margin.alias("margin"),
+        F.when(F.col("revenue") != 0, margin * 100.0 / F.col("revenue")).alias("margin_pct"),
+    )
