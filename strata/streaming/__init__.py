@@ -1,5 +1,19 @@
 """Structured Streaming jobs over the landing log of daily sales files."""
 
-from strata.streaming.extracts import ExtractStreams, cleanse_extract_rows, daily_deltas, first_deliveries, stream_base, sum_deltas
+from strata.streaming.extracts import (
+    ExtractStreams,
+    cleanse_extract_rows,
+    daily_line_totals,
+    daily_order_counts,
+    first_deliveries,
+    stream_base,
+)
 
-__all__ = ["ExtractStreams", "cleanse_extract_rows", "daily_deltas", "first_deliveries", "stream_base", "sum_deltas"]
+__all__ = [
+    "ExtractStreams",
+    "cleanse_extract_rows",
+    "daily_line_totals",
+    "daily_order_counts",
+    "first_deliveries",
+    "stream_base",
+]

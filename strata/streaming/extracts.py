@@ -8,11 +8,12 @@ checkpoint and commit log make it exactly-once across restarts:
    every line (good, bad, header, empty). Good lines are the raw sales rows;
    bad lines are the quarantine.
 2. ``cleansed`` applies the silver sales rules to the good lines.
-3. ``daily`` reads the cleansed sink as a stream and appends, per micro-batch,
-   the change each (order date, order) makes to its date's totals; state
-   remembers which orders each date has seen, so distinct orders count once
-   even when late lines arrive days later. The current totals are the sums
-   of the changes per date.
+3. ``daily_lines`` and ``daily_orders`` read the cleansed sink as streams and
+   keep per-order-date totals in Spark's state store: a streaming
+   aggregation of lines, quantity and sales, and a streaming de-duplication
+   of (date, order) followed by a count. Late lines update their date's
+   totals whenever they arrive. Each micro-batch writes the complete (small,
+   one row per date) result under its batch id.
 
 Nothing is dropped for lateness: the selection state keeps, per file, the
 receipt time of its first delivery (so a redelivery is recognised however
@@ -27,7 +28,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -46,10 +47,12 @@ CLASSIFIED = T.StructType(
     + [T.StructField("status", T.StringType()), T.StructField("reason", T.StringType())]
     + [f for f in EXTRACT_SALES.fields if f.name in FIELD_NAMES]
 )
-ORDER_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-DAILY_DELTAS = T.StructType(
+DAILY_LINES = T.StructType(
     [T.StructField("order_date", T.DateType())]
-    + [T.StructField(name, T.LongType()) for name in ("lines", "new_orders", "quantity", "sales")]
+    + [T.StructField(name, T.LongType()) for name in ("lines", "quantity", "sales", "batch_id")]
+)
+DAILY_ORDERS = T.StructType(
+    [T.StructField("order_date", T.DateType()), T.StructField("orders", T.LongType()), T.StructField("batch_id", T.LongType())]
 )
 
 
@@ -108,51 +111,32 @@ def cleanse_extract_rows(good: DataFrame) -> DataFrame:
     )
 
 
-def _sum_or_none(values: pd.Series):
-    present = values.dropna()
-    return None if present.empty else int(present.sum())
-
-
-def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new lines of one (order date, order number) into a delta row for that date.
-
-    The state only records that the order has been seen on that date, so an
-    order counts once however many of its lines arrive, and in however many
-    micro-batches.
-    """
-    order_date, order_number = key
-    rows = pd.concat(list(batches), ignore_index=True)
-    new_order = 0 if (state.exists or order_number is None) else 1
-    state.update((True,))
-    yield pd.DataFrame(
-        {
-            "order_date": [order_date],
-            "lines": [len(rows)],
-            "new_orders": [new_order],
-            "quantity": pd.array([_sum_or_none(rows["sls_quantity"])], dtype="Int64"),
-            "sales": pd.array([_sum_or_none(rows["sls_sales"])], dtype="Int64"),
-        }
+def daily_line_totals(cleansed: DataFrame) -> DataFrame:
+    """Streaming aggregation of lines, quantity and sales per order date (state: one row per date)."""
+    return cleansed.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("sls_quantity").cast("long")).alias("quantity"),
+        F.sum(F.col("sls_sales").cast("long")).alias("sales"),
     )
 
 
-def daily_deltas(cleansed: DataFrame) -> DataFrame:
-    """Streaming changes to per-order-date totals, one row per (date, order) per micro-batch.
+def daily_order_counts(cleansed: DataFrame) -> DataFrame:
+    """Distinct orders per order date: a streaming de-duplication of (date, order), then a count."""
+    orders = cleansed.filter(F.col("sls_ord_num").isNotNull()).dropDuplicates(["sls_order_dt", "sls_ord_num"])
+    return orders.groupBy(F.col("sls_order_dt").alias("order_date")).agg(F.count(F.lit(1)).alias("orders"))
 
-    State is keyed by (order date, order number), so it is spread over all
-    partitions and holds one flag per order rather than a growing set per date.
-    """
-    return cleansed.groupBy("sls_order_dt", "sls_ord_num").applyInPandasWithState(
-        _order_deltas, DAILY_DELTAS, ORDER_SEEN, "append", GroupStateTimeout.NoTimeout
-    )
+
+def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """Rows of the highest committed micro-batch snapshot (snapshots hold one row per order date)."""
+    newest = F.max("batch_id").over(Window.partitionBy())
+    return snapshots.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")).drop("batch_id", "_newest")
 
 
-def sum_deltas(deltas: DataFrame) -> DataFrame:
-    """Current totals per order date: the sum of all deltas (sums stay NULL when every value is NULL)."""
-    return deltas.groupBy("order_date").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("new_orders").alias("orders"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("sales").alias("sales"),
+def combine_daily(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Totals per order date from the line totals and the distinct-order counts."""
+    joined = lines.join(orders, lines["order_date"].eqNullSafe(orders["order_date"]), "left")
+    return joined.select(
+        lines["order_date"], "lines", F.coalesce(orders["orders"], F.lit(0)).alias("orders"), "quantity", "sales"
     )
 
 
@@ -190,9 +174,32 @@ class ExtractStreams:
         good = raw.filter(F.col("status") == STATUS_GOOD).select("file_name", "line_no", *FIELD_NAMES)
         self._run(cleanse_extract_rows(good), "cleansed")
 
+    def _run_snapshots(self, df: DataFrame, name: str) -> None:
+        """Run a complete-mode aggregation, writing each micro-batch's full result under its batch id.
+
+        A replayed batch rewrites the same folder, so the snapshots are
+        exactly-once; readers take the highest batch id that has files.
+        """
+        output, checkpoint = self._paths(name)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+        query = (
+            df.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
     def run_daily(self) -> None:
         cleansed_output, _ = self._paths("cleansed")
-        self._run(daily_deltas(self.spark.readStream.schema(SILVER_EXTRACT_SALES).parquet(cleansed_output)), "daily")
+        cleansed = self.spark.readStream.schema(SILVER_EXTRACT_SALES).parquet(cleansed_output)
+        self._run_snapshots(daily_line_totals(cleansed), "daily_lines")
+        cleansed = self.spark.readStream.schema(SILVER_EXTRACT_SALES).parquet(cleansed_output)
+        self._run_snapshots(daily_order_counts(cleansed), "daily_orders")
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._paths(name)[0])
@@ -213,7 +220,9 @@ class ExtractStreams:
 
     def current_daily_totals(self) -> DataFrame:
         """Totals per order date over every line ingested so far."""
-        return sum_deltas(self._read("daily", DAILY_DELTAS))
+        lines = latest_snapshot(self._read("daily_lines", DAILY_LINES))
+        orders = latest_snapshot(self._read("daily_orders", DAILY_ORDERS))
+        return combine_daily(lines, orders)
 
 
 def stream_base(warehouse: str, landing_path: str) -> str:
