@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.keys import checkpointed
 from strata.plans import analytics, forecast, ingest, pipeline, quality, segments, silver
 from strata.plans.warehouse import Warehouse
 from strata.sources.extracts import good_rows, quarantine_rows
@@ -366,7 +367,8 @@ def ingest_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse each landed file's earliest delivery; store good rows and quarantined lines; return good rows."""
     lines = Warehouse(spark, source_dir).extract_lines()
     store = _store(spark)
-    parsed = ingest.parsed_extract_lines(lines)
+    # Parsed once and written once; both tables are then cut from the stored lines.
+    parsed = checkpointed(ingest.parsed_extract_lines(lines))
     store.replace(quarantine_rows(parsed), pipeline.BRONZE, "sales_extract_quarantine")
     stored = store.replace(good_rows(parsed), pipeline.BRONZE, "sales_extract_rows")
     return stored
