@@ -10,7 +10,7 @@ Scale notes:
   the key is materialised once so the second join reuses the first join's
   partitioning.
 - The category list is broadcast only after proving it is small.
-- Surrogate keys come from ``with_dense_key`` (range sort, checkpoint,
+- Surrogate keys come from ``with_dense_key`` (range sort, one write to the checkpoint folder,
   per-partition offsets), never from a single-partition window.
 - The fact probes the dimensions through two-column key projections. Their
   exact row counts are known from key assignment, so they are broadcast only
@@ -44,12 +44,36 @@ PRODUCT_KEY_ORDER = (
 )
 
 
-def enriched_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Cleansed customers with ERP country, birthdate and gender, before key assignment."""
-    cust = customers.withColumn(_JOIN_KEY, match_key("cst_key"))
+def _with_match_key(df: DataFrame, column: str) -> DataFrame:
+    return df if _JOIN_KEY in df.columns else df.withColumn(_JOIN_KEY, match_key(column))
+
+
+def join_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Add ERP birthdate and gender (``bdate``, ``gen``) on customer number; every match is kept."""
     demo = demographics.select(match_key("cid").alias(_JOIN_KEY), "bdate", "gen")
+    return _with_match_key(customers, "cst_key").join(demo, _JOIN_KEY, "left")
+
+
+def join_location(customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add ERP country (``cntry``) on customer number; a miss gives NULL. Reuses the first join's key."""
     loc = locations.select(match_key("cid").alias(_JOIN_KEY), "cntry")
-    joined = cust.join(demo, _JOIN_KEY, "left").join(loc, _JOIN_KEY, "left")
+    return _with_match_key(customers, "cst_key").join(loc, _JOIN_KEY, "left")
+
+
+def join_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add category, subcategory and maintenance on the derived category code (size-checked broadcast)."""
+    cats = categories.select(match_key("id").alias(_JOIN_KEY), "cat", "subcat", "maintenance")
+    return checked_join(_with_match_key(products, "cat_id"), cats, _JOIN_KEY, "left")
+
+
+def current_rows(df: DataFrame, end_col: str = "prd_end_dt") -> DataFrame:
+    """Versions whose derived end date is open."""
+    return df.filter(F.col(end_col).isNull())
+
+
+def enriched_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Cleansed customers with ERP country, birthdate and gender, before key assignment."""
+    joined = join_location(join_demographics(customers, demographics), locations)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -63,17 +87,24 @@ def enriched_customers(customers: DataFrame, demographics: DataFrame, locations:
     )
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> Keyed:
-    """Customer dimension with ``customer_key`` = 1..N by customer id, ties by the other columns."""
-    rows = enriched_customers(customers, demographics, locations)
+def customer_surrogate_key(rows: DataFrame) -> Keyed:
+    """``customer_key`` = 1..N by customer id, ties by the other columns (ascending, NULLs first)."""
     return with_dense_key(rows, "customer_key", asc_nulls_first(CUSTOMER_COLUMNS))
 
 
+def product_surrogate_key(rows: DataFrame) -> Keyed:
+    """``product_key`` = 1..N by start date, product number, product id, then the other columns."""
+    return with_dense_key(rows, "product_key", asc_nulls_first(PRODUCT_KEY_ORDER))
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> Keyed:
+    """Customer dimension with a dense surrogate key."""
+    return customer_surrogate_key(enriched_customers(customers, demographics, locations))
+
+
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions (open end date) with their categories, before key assignment."""
-    current = products.filter(F.col("prd_end_dt").isNull()).withColumn(_JOIN_KEY, match_key("cat_id"))
-    cats = categories.select(match_key("id").alias(_JOIN_KEY), "cat", "subcat", "maintenance")
-    joined = checked_join(current, cats, _JOIN_KEY, "left")
+    """Current product versions with their categories, before key assignment."""
+    joined = join_category(current_rows(products), categories)
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -89,9 +120,29 @@ def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
-    """Product dimension with ``product_key`` = 1..N by start date, product number, id, then the rest."""
-    rows = current_products(products, categories)
-    return with_dense_key(rows, "product_key", asc_nulls_first(PRODUCT_KEY_ORDER))
+    """Product dimension with a dense surrogate key."""
+    return product_surrogate_key(current_products(products, categories))
+
+
+def lookup_product_key(sales: DataFrame, products: Keyed) -> DataFrame:
+    """Add ``product_key`` of the current product version(s) with the sale's product number.
+
+    Not an as-of lookup: the current version is used whatever the order date.
+    The dimension side is the two-column key projection, broadcast only when
+    its exact size fits.
+    """
+    keys = products.df.select(match_key("product_number").alias("_prd_match"), "product_key")
+    lines = sales.withColumn("_prd_match", match_key("sls_prd_key"))
+    return checked_join(lines, keys, "_prd_match", "left", right_rows=products.row_count).drop("_prd_match")
+
+
+def lookup_customer_key(sales: DataFrame, customers: Keyed) -> DataFrame:
+    """Add ``customer_key`` of the dimension row(s) with the sale's customer id."""
+    keys = customers.df.select(F.col("customer_id").alias("_cust_match"), "customer_key")
+    joined = checked_join(
+        sales, keys, sales["sls_cust_id"] == keys["_cust_match"], "left", right_rows=customers.row_count
+    )
+    return joined.drop("_cust_match")
 
 
 def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame:
@@ -100,17 +151,7 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
     Every match is kept; a line without a match keeps one row with a NULL key.
     The current product version is used whatever the order date.
     """
-    product_keys = products.df.select(match_key("product_number").alias("_prd_match"), "product_key")
-    customer_keys = customers.df.select(F.col("customer_id").alias("_cust_match"), "customer_key")
-    lines = sales.withColumn("_prd_match", match_key("sls_prd_key"))
-    with_product = checked_join(lines, product_keys, "_prd_match", "left", right_rows=products.row_count)
-    with_customer = checked_join(
-        with_product,
-        customer_keys,
-        with_product["sls_cust_id"] == customer_keys["_cust_match"],
-        "left",
-        right_rows=customers.row_count,
-    )
+    with_customer = lookup_customer_key(lookup_product_key(sales, products), customers)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

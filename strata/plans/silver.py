@@ -24,6 +24,11 @@ def load_stamp(as_of: _dt.datetime) -> F.Column:
     return F.lit(as_of).cast("timestamp_ntz").alias("dwh_create_date")
 
 
+def load_timestamp(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Stamp every row of a load with the run's ``dwh_create_date``."""
+    return df.withColumn("dwh_create_date", F.lit(as_of).cast("timestamp_ntz"))
+
+
 def silver_customers(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Drop rows without id, keep the newest row per id, trim names, decode codes.
 
@@ -66,6 +71,13 @@ def product_versions(bronze: DataFrame) -> DataFrame:
     )
 
 
+def derive_end_date(bronze: DataFrame) -> DataFrame:
+    """Raw product rows with ``derived_end_dt``: one day before the next version starts, NULL for the last."""
+    versions = product_versions(bronze)
+    end = F.date_sub(F.col("next_prd_start_dt").cast("date"), 1).alias("derived_end_dt")
+    return versions.select(*bronze.columns, end)
+
+
 def silver_products(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Split category code from product number, decode lines, derive end dates.
 
