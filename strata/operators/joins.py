@@ -1,10 +1,10 @@
-"""Joins whose broadcast side has a checked size.
+"""Joins whose broadcast side has a checked size, and lookups that survive hot keys.
 
 A side is broadcast only when its size is proven below a limit: either its
 exact row count is already known (a stored dimension), or reading at most
-``limit + 1`` rows shows it is within the limit. Otherwise the join is left
-to Spark's shuffle join, with adaptive execution re-planning it at run time
-and splitting skewed partitions of the probe side.
+``limit + 1`` rows shows it is within the limit. Otherwise the join
+shuffles. For lookups (few right rows per key) whose left side may hold a
+hot key, ``salted_lookup`` spreads each hot key over several tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 
 MAX_BROADCAST_BYTES_CONF = "spark.strata.broadcastMaxBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+HOT_KEY_ROWS_CONF = "spark.strata.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+SALTS_CONF = "spark.strata.hotKeySalts"
+DEFAULT_SALTS = 64
 
 
 def max_broadcast_bytes(df: DataFrame) -> int:
@@ -56,3 +60,68 @@ def checked_join(
     """Join, broadcasting ``right`` only when its size is proven small."""
     side = F.broadcast(right) if fits_broadcast(right, right_rows) else right
     return left.join(side, on, how)
+
+
+def _conf_int(df: DataFrame, name: str, default: int) -> int:
+    value = df.sparkSession.conf.get(name, None)
+    return int(value) if value else default
+
+
+def salted_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "left",
+    hot_rows: int | None = None,
+    salts: int | None = None,
+) -> DataFrame:
+    """Shuffle join of a large ``left`` to a lookup ``right`` that stays balanced when a key is hot.
+
+    Keys with at least ``hot_rows`` left rows are found by a partial
+    aggregation; there are at most ``rows / hot_rows`` of them, which is
+    checked before they are broadcast. Right rows of hot keys are replicated
+    once per salt, and each left row of a hot key picks one replica by a
+    hash of its own columns, so a hot key's rows spread over ``salts``
+    tasks. Other keys join with salt 0. Every left row meets every right row
+    of its key exactly once, so the result equals the plain join.
+    """
+    hot_rows = hot_rows or _conf_int(left, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
+    salts = salts or _conf_int(left, SALTS_CONF, DEFAULT_SALTS)
+    hot = (
+        left.groupBy(F.col(left_key).alias("_hot_key"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter((F.col("_rows") >= hot_rows) & F.col("_hot_key").isNotNull())
+        .select("_hot_key", F.lit(True).alias("_is_hot"))
+    )
+    if not fits_broadcast(hot):
+        return left.join(right, left[left_key] == right[right_key], how)
+    hot = F.broadcast(hot)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
+    salted_left = (
+        left.join(hot, left[left_key] == hot["_hot_key"], "left")
+        .withColumn("_salt", F.when(F.col("_is_hot"), spread).otherwise(F.lit(0)))
+        .drop("_hot_key", "_is_hot")
+    )
+    replicas = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = (
+        right.join(hot, right[right_key] == hot["_hot_key"], "left")
+        .withColumn("_right_salt", F.explode(replicas.cast("array<long>")))
+        .drop("_hot_key", "_is_hot")
+    )
+    cond = (salted_left[left_key] == salted_right[right_key]) & (salted_left["_salt"] == salted_right["_right_salt"])
+    return salted_left.join(salted_right, cond, how).drop("_salt", "_right_salt")
+
+
+def lookup_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "left",
+    right_rows: int | None = None,
+) -> DataFrame:
+    """Broadcast ``right`` when its size is proven small; otherwise a salted shuffle join."""
+    if fits_broadcast(right, right_rows):
+        return left.join(F.broadcast(right), left[left_key] == right[right_key], how)
+    return salted_lookup(left, right, left_key, right_key, how)

@@ -14,8 +14,8 @@ Scale notes:
   per-partition offsets), never from a single-partition window.
 - The fact probes the dimensions through two-column key projections. Their
   exact row counts are known from key assignment, so they are broadcast only
-  when that size fits; otherwise the fact is shuffled and adaptive execution
-  splits the hot-customer partitions.
+  when that size fits; otherwise ``salted_lookup`` shuffles the fact with
+  its hot keys (the reseller account) spread over many tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import resolve_gender
 from strata.functions.text import match_key
-from strata.operators.joins import checked_join
+from strata.operators.joins import checked_join, lookup_join
 from strata.operators.keys import Keyed, asc_nulls_first, with_dense_key
 
 _JOIN_KEY = "_strata_join_key"
@@ -131,17 +131,16 @@ def lookup_product_key(sales: DataFrame, products: Keyed) -> DataFrame:
     The dimension side is the two-column key projection, broadcast only when
     its exact size fits.
     """
-    keys = products.df.select(match_key("product_number").alias("_prd_match"), "product_key")
+    keys = products.df.select(match_key("product_number").alias("_prd_number"), "product_key")
     lines = sales.withColumn("_prd_match", match_key("sls_prd_key"))
-    return checked_join(lines, keys, "_prd_match", "left", right_rows=products.row_count).drop("_prd_match")
+    joined = lookup_join(lines, keys, "_prd_match", "_prd_number", "left", right_rows=products.row_count)
+    return joined.drop("_prd_match", "_prd_number")
 
 
 def lookup_customer_key(sales: DataFrame, customers: Keyed) -> DataFrame:
     """Add ``customer_key`` of the dimension row(s) with the sale's customer id."""
     keys = customers.df.select(F.col("customer_id").alias("_cust_match"), "customer_key")
-    joined = checked_join(
-        sales, keys, sales["sls_cust_id"] == keys["_cust_match"], "left", right_rows=customers.row_count
-    )
+    joined = lookup_join(sales, keys, "sls_cust_id", "_cust_match", "left", right_rows=customers.row_count)
     return joined.drop("_cust_match")
 
 

@@ -101,3 +101,18 @@ def test_csv_bulk_load_keeps_spaces_quotes_and_nulls(spark):
         (211, " CO-RF", '"Quoted"', 12, None),
     ]
     assert rows[0].prd_start_dt == dt.datetime(2003, 7, 1) and rows[0].prd_end_dt is None
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from strata.operators.joins import salted_lookup
+
+    # Made-up skewed rows: key 7 holds most of the left side; key 9 has two lookup rows; key 5 has none.
+    left = spark.createDataFrame(
+        [(7, i) for i in range(500)] + [(9, 1), (9, 1), (5, 2), (None, 3), (1, 4)], "k int, v int"
+    )
+    right = spark.createDataFrame([(7, "a"), (9, "b"), (9, "c"), (1, "d")], "rk int, label string")
+    got = salted_lookup(left, right, "k", "rk", "left", hot_rows=100, salts=8)
+    plain = left.join(right, left["k"] == right["rk"], "left")
+    rows = lambda df: sorted(tuple("" if x is None else str(x) for x in r) for r in df.select("k", "v", "rk", "label").collect())
+    assert rows(got) == rows(plain)
+    assert got.count() == 507

@@ -32,3 +32,27 @@ def test_latest_row_per_customer_is_limited_before_the_shuffle(spark, sf_dir):
     df = Warehouse(spark, sf_dir).silver("crm_cust_info")
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_fact_without_broadcast_uses_salted_shuffle_and_matches(spark, sf_dir):
+    from strata.plans.reference import reference_sql
+
+    from conftest import AS_OF
+    from support import assert_same_rows, duck, rows_of_spark, rows_of_sql
+
+    settings = {"spark.strata.broadcastMaxBytes": "1", "spark.strata.hotKeyRows": "1000", "spark.strata.hotKeySalts": "16"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        fact = jobs.fact_sales(spark, sf_dir)
+        plan = _plan(fact)
+        assert "xxhash64" in plan
+        expected = rows_of_sql(duck(sf_dir), reference_sql("fact_sales", AS_OF))
+        assert_same_rows(rows_of_spark(fact), expected)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
