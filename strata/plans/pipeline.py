@@ -14,6 +14,8 @@ same rows and the same surrogate keys.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,17 @@ BRONZE, SILVER, GOLD, QUALITY = "bronze", "silver", "gold", "quality"
 GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 
 
+def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = 4) -> list[tuple[str, int]]:
+    """Run independent table loads as concurrent Spark jobs; results in the order given.
+
+    Each task submits its own jobs; the first failure is raised after the
+    others finish, and tables already switched stay consistent on their own.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return [(name, futures[name].result()) for name in tasks]
+
+
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small run report (one row per table or check) built from counts."""
     return spark.createDataFrame(rows, schema)
@@ -36,20 +49,21 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def load_bronze(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
     """Copy the six extracts, checked against their declared schemas, into ``bronze.<name>``."""
     sources = {name: read_source(spark, source_dir, name) for name in SOURCE_TABLES}
-    rows = []
-    for name, df in sources.items():
-        stored = store.replace(df, BRONZE, name)
-        rows.append((name, stored.count()))
+
+    def load(name: str) -> Callable[[], int]:
+        return lambda: store.replace(sources[name], BRONZE, name).count()
+
+    rows = run_concurrently({name: load(name) for name in SOURCE_TABLES})
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
 def load_silver(spark: SparkSession, store: TableStore, as_of: _dt.datetime) -> DataFrame:
     """Cleanse the stored raw tables into ``silver.<name>``, all stamped with ``as_of``."""
-    rows = []
-    for name in SOURCE_TABLES:
-        cleansed = silver.BUILDERS[name](store.read(BRONZE, name), as_of)
-        stored = store.replace(cleansed, SILVER, name)
-        rows.append((name, stored.count()))
+
+    def load(name: str) -> Callable[[], int]:
+        return lambda: store.replace(silver.BUILDERS[name](store.read(BRONZE, name), as_of), SILVER, name).count()
+
+    rows = run_concurrently({name: load(name) for name in SOURCE_TABLES})
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
@@ -106,10 +120,10 @@ def quality_checks(store: TableStore, as_of: _dt.datetime) -> dict[str, DataFram
 
 def run_quality_checks(spark: SparkSession, store: TableStore, as_of: _dt.datetime) -> DataFrame:
     """Run the checks, write each one's rows under ``<warehouse>/quality/<check>/`` and report row counts."""
-    rows = []
-    for name, result in quality_checks(store, as_of).items():
-        path = store.write_report(result, QUALITY, name)
-        rows.append((name, spark.read.parquet(path).count()))
+    def run(name: str, result: DataFrame) -> Callable[[], int]:
+        return lambda: spark.read.parquet(store.write_report(result, QUALITY, name)).count()
+
+    rows = run_concurrently({name: run(name, result) for name, result in quality_checks(store, as_of).items()})
     return _report(spark, rows, "check_name string, rows_returned bigint")
 
 
