@@ -44,3 +44,13 @@ def test_quality_run_writes_each_checks_rows(spark, sf_dir):
     written = spark.read.parquet(f"{store.root}/quality/check_fact_orphans/*")
     assert written.count() == report["check_fact_orphans"]
     assert "dim_customer_key" in written.columns
+
+
+def test_publish_views_and_cli_job_list(spark):
+    from strata.cli import job_names
+    from strata.sources.storage import publish_views
+
+    publish_views(spark, {"made_up_sales": spark.createDataFrame([(1, 10), (2, 5)], "id int, amount int")})
+    assert spark.sql("SELECT sum(amount) AS s FROM made_up_sales").first().s == 15
+    names = job_names()
+    assert "refresh_warehouse" in names and "fact_sales" in names and "stream_daily_sales_totals" in names
