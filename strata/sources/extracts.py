@@ -51,38 +51,50 @@ def _content(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def _field_ok(field: Column, dtype: str) -> Column:
-    return (field == "") | (field.rlike(_INTEGER) & field.try_cast(dtype).isNotNull())
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` (good, bad, empty, header), ``reason`` and the nine typed fields."""
-    content = _content(F.col("line"))
-    fields = F.split(content, ",", -1)
-    count_ok = F.size(fields) == len(FIELD_NAMES)
+    """Add ``status`` (good, bad, empty, header), ``reason`` and the nine typed fields.
+
+    Built in stages so that each field is split, matched and cast once per
+    line: every stage only refers to columns of the one before, and Spark
+    keeps stages apart rather than repeating an expensive expression.
+    """
+    numeric = range(2, len(FIELD_NAMES))
+    split = lines.select("*", F.split(_content(F.col("line")), ",", -1).alias("_fields")).select(
+        "*",
+        _content(F.col("line")).alias("_content"),
+        F.size("_fields").alias("_n"),
+        *[F.get(F.col("_fields"), i).alias(f"_raw{i}") for i in range(len(FIELD_NAMES))],
+    )
+    cast = split.select(
+        "*",
+        *[F.col(f"_raw{i}").try_cast(FIELD_TYPES[i]).alias(f"_val{i}") for i in numeric],
+        *[F.col(f"_raw{i}").rlike(_INTEGER).alias(f"_digits{i}") for i in numeric],
+    )
     first_bad = None
-    for i in reversed(range(2, len(FIELD_NAMES))):
-        bad_here = ~_field_ok(fields[i], FIELD_TYPES[i])
+    for i in reversed(numeric):
+        raw = F.col(f"_raw{i}")
+        bad_here = ~((raw == "") | (F.col(f"_digits{i}") & F.col(f"_val{i}").isNotNull()))
         message = F.lit(f"bad number in {FIELD_NAMES[i]}")
         first_bad = F.when(bad_here, message) if first_bad is None else F.when(bad_here, message).otherwise(first_bad)
     reason = (
         F.when(F.col("line_no") == 1, F.lit(None))
-        .when(content == "", F.lit(None))
-        .when(~count_ok, F.concat(F.lit("expected 9 fields, found "), F.size(fields).cast("string")))
+        .when(F.col("_content") == "", F.lit(None))
+        .when(F.col("_n") != len(FIELD_NAMES), F.concat(F.lit("expected 9 fields, found "), F.col("_n").cast("string")))
         .otherwise(first_bad)
     )
+    with_reason = cast.select("*", reason.alias("reason"))
     status = (
         F.when(F.col("line_no") == 1, F.lit(STATUS_HEADER))
-        .when(content == "", F.lit(STATUS_EMPTY))
-        .when(reason.isNull(), F.lit(STATUS_GOOD))
+        .when(F.col("_content") == "", F.lit(STATUS_EMPTY))
+        .when(F.col("reason").isNull(), F.lit(STATUS_GOOD))
         .otherwise(F.lit(STATUS_BAD))
     )
+    classified = with_reason.select("*", status.alias("status"))
     typed = []
-    for i, (name, dtype) in enumerate(zip(FIELD_NAMES, FIELD_TYPES, strict=True)):
-        raw = F.nullif(fields[i], F.lit(""))
-        value = raw if dtype == "string" else raw.try_cast(dtype)
-        typed.append(F.when(status == STATUS_GOOD, value).alias(name))
-    return lines.select("*", status.alias("status"), reason.alias("reason"), *typed)
+    for i, name in enumerate(FIELD_NAMES):
+        value = F.nullif(F.col(f"_raw{i}"), F.lit("")) if FIELD_TYPES[i] == "string" else F.col(f"_val{i}")
+        typed.append(F.when(F.col("status") == STATUS_GOOD, value).alias(name))
+    return classified.select(*lines.columns, "status", "reason", *typed)
 
 
 def good_rows(classified: DataFrame) -> DataFrame:

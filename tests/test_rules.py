@@ -156,3 +156,38 @@ def test_whole_years(spark):
     df = spark.createDataFrame([(dt.date(1987, 1, 2),), (dt.date(1987, 1, 1),), (dt.date(2000, 2, 29),)], "b date")
     got = [r.a for r in df.select(whole_years("b", F.lit(dt.date(2025, 1, 1))).alias("a")).collect()]
     assert got == [37, 38, 24]
+
+
+def test_extract_line_classification(spark):
+    from strata.sources.extracts import classify_lines, select_earliest_delivery
+
+    t0, t1 = dt.datetime(2024, 1, 2, 8), dt.datetime(2024, 1, 9, 8)
+    # Made-up landing lines for the test, including malformed ones.
+    lines = [
+        ("f1", 1, "﻿SLS_ORD_NUM,sls_prd_key,a,b,c,d,e,f,g\r", t0),
+        ("f1", 2, "SO1,PN-1 ,11000,20240101,20240108,20240113,-5,0,007\r", t0),
+        ("f1", 3, "SO2,,,,,,,,\r", t0),
+        ("f1", 4, "\r", t0),
+        ("f1", 5, "SO3,PN,1,2,3,4,1.5,1,1\r", t0),
+        ("f1", 6, 'SO4,"PN,2",1,2,3,4,5,6,7\r', t0),
+        ("f1", 7, "SO5,PN,9223372036854775807,2,3,4,5,6,2147483648", t0),
+        ("f1", 8, "SO6,PN,1,2,3,4,5,6", t0),
+        ("f1", 9, "SO7,PN,-0,two,3,4,5,6,1O", t0),
+        ("f1", 2, "SO1,PN-1 ,11000,20240101,20240108,20240113,-5,0,007\r", t0),
+        ("f1", 2, "SO9,LATER,1,1,1,1,1,1,1", t1),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string, received_at timestamp_ntz")
+    out = {r.line_no: r for r in classify_lines(select_earliest_delivery(df)).collect()}
+    assert sorted(out) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
+    assert [out[i].status for i in range(1, 10)] == ["header", "good", "good", "empty", "bad", "bad", "bad", "bad", "bad"]
+    good = out[2]
+    assert (good.sls_ord_num, good.sls_prd_key, good.sls_cust_id, good.sls_sales, good.sls_quantity, good.sls_price) == (
+        "SO1", "PN-1 ", 11000, -5, 0, 7
+    )
+    assert out[3].sls_ord_num == "SO2" and out[3].sls_prd_key is None and out[3].sls_cust_id is None
+    assert out[5].reason == "bad number in sls_sales"
+    assert out[6].reason == "expected 9 fields, found 10"
+    assert out[7].reason == "bad number in sls_price"
+    assert out[8].reason == "expected 9 fields, found 8"
+    assert out[9].reason == "bad number in sls_order_dt"
+    assert out[5].sls_ord_num is None
