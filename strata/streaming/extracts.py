@@ -28,7 +28,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -127,9 +127,15 @@ def daily_order_counts(cleansed: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Rows of the highest committed micro-batch snapshot (snapshots hold one row per order date)."""
-    newest = F.max("batch_id").over(Window.partitionBy())
-    return snapshots.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")).drop("batch_id", "_newest")
+    """Rows of the highest committed micro-batch snapshot (snapshots hold one row per order date).
+
+    The newest batch id is a distributed aggregate over the partition column;
+    filtering on it prunes every older snapshot folder from the scan.
+    """
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return snapshots.drop("batch_id").limit(0)
+    return snapshots.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def combine_daily(lines: DataFrame, orders: DataFrame) -> DataFrame:
