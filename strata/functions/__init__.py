@@ -18,9 +18,9 @@ from strata.functions.cleanse import (
     sales_inconsistent,
     strip_id_prefix,
     strip_id_separators,
-    trim_name,
+    trim_names,
 )
-from strata.functions.dates import int_date_fails, month_diff, month_start, parse_int_date, whole_years
+from strata.functions.dates import datetime_to_date, int_date_fails, month_diff, month_start, parse_int_date, whole_years
 from strata.functions.text import code_form, has_leading_space, has_stray_spaces, match_key, strip_spaces
 
 __all__ = [
@@ -30,6 +30,7 @@ __all__ = [
     "decode_crm_gender",
     "decode_marital_status",
     "decode_product_line",
+    "datetime_to_date",
     "default_null_cost",
     "derive_category_id",
     "derive_product_number",
@@ -50,6 +51,6 @@ __all__ = [
     "strip_id_prefix",
     "strip_id_separators",
     "strip_spaces",
-    "trim_name",
+    "trim_names",
     "whole_years",
 ]

@@ -59,7 +59,8 @@ def normalize_country(c: str | Column) -> Column:
     return decode(c, COUNTRY_CODES, default=kept)
 
 
-def trim_name(c: str | Column) -> Column:
+def trim_names(c: str | Column) -> Column:
+    """First and last names without spaces at both ends (tabs and other white space stay)."""
     return strip_spaces(c)
 
 

@@ -47,6 +47,11 @@ def int_date_fails(c: str | Column) -> Column:
     return c.isNotNull() & parse_int_date(c).isNull()
 
 
+def datetime_to_date(c: str | Column) -> Column:
+    """The date part of a timestamp."""
+    return col(c).cast("date")
+
+
 def month_start(c: str | Column) -> Column:
     return F.trunc(col(c), "month")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
-from strata.functions.dates import as_date, parse_int_date
+from strata.functions.dates import as_date, datetime_to_date, parse_int_date
 from strata.functions.text import match_key
 from strata.operators.dedup import drop_null_keys, latest_per_key
 from strata.operators.versions import sequence_versions
@@ -44,8 +44,8 @@ def silver_customers(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return latest.select(
         "cst_id",
         "cst_key",
-        C.trim_name("cst_firstname").alias("cst_firstname"),
-        C.trim_name("cst_lastname").alias("cst_lastname"),
+        C.trim_names("cst_firstname").alias("cst_firstname"),
+        C.trim_names("cst_lastname").alias("cst_lastname"),
         C.decode_marital_status("cst_marital_status").alias("cst_marital_status"),
         C.decode_crm_gender("cst_gndr").alias("cst_gndr"),
         "cst_create_date",
@@ -92,8 +92,8 @@ def silver_products(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
         "prd_nm",
         C.default_null_cost("prd_cost").alias("prd_cost"),
         C.decode_product_line("prd_line").alias("prd_line"),
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        F.date_sub(F.col("next_prd_start_dt").cast("date"), 1).alias("prd_end_dt"),
+        datetime_to_date("prd_start_dt").alias("prd_start_dt"),
+        F.date_sub(datetime_to_date("next_prd_start_dt"), 1).alias("prd_end_dt"),
         load_stamp(as_of),
     )
 
