@@ -146,10 +146,24 @@ def combine_daily(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+DEFAULT_FILES_PER_TRIGGER = 100
+
+
 class ExtractStreams:
-    """The three streams over one landing path, with their checkpoints and sinks under ``base``."""
+    """The three streams over one landing path, with their checkpoints and sinks under ``base``.
+
+    Micro-batches read at most ``max_files_per_trigger`` landed files, so the
+    lines one file contributes to a batch (one group of the stateful
+    selection) are bounded by the batch, not by the data.
+    """
 
-    def __init__(self, spark: SparkSession, landing_path: str, base: str, max_files_per_trigger: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_path: str,
+        base: str,
+        max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    ):
         self.spark = spark
         self.landing_path = landing_path
         self.base = base.rstrip("/")
