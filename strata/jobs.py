@@ -429,3 +429,9 @@ def product_margin_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product and year: revenue, cost of goods at the current unit cost, and margin."""
     wh = Warehouse(spark, source_dir)
     return analytics.product_margin_by_year(wh.fact_sales, wh.products)
+
+
+def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales, quantity and orders per product category and subcategory."""
+    wh = Warehouse(spark, source_dir)
+    return analytics.sales_by_category_month(wh.fact_sales, wh.products)
