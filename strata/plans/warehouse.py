@@ -10,6 +10,7 @@ surrogate keys.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,14 @@ from strata.plans import gold, silver
 from strata.sources.readers import read_extract_lines, read_source
 
 AS_OF_CONF = "spark.strata.asOf"
+AS_OF_ENV = "STRATA_AS_OF"
 
 
 def resolve_as_of(spark: SparkSession, as_of: _dt.datetime | str | None = None) -> _dt.datetime:
-    """The run time: the argument, else the session setting ``spark.strata.asOf``, else now (UTC, whole seconds)."""
+    """The run time: the argument, else the session setting ``spark.strata.asOf``, else the
+    environment variable ``STRATA_AS_OF``, else now (UTC, whole seconds)."""
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None)
+        as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_ENV) or None
     if as_of is None:
         return _dt.datetime.now(_dt.UTC).replace(tzinfo=None, microsecond=0)
     if isinstance(as_of, str):
