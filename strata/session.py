@@ -1,9 +1,13 @@
 """Session settings the warehouse jobs are designed for.
 
-Adaptive execution is the main tool against skew and mis-sized shuffles:
-it coalesces small shuffle partitions, splits skewed join partitions (the
-hot reseller account in sales) and turns shuffle joins into broadcast joins
-when a side proves small at run time.
+Adaptive execution is the main tool against mis-sized shuffles: every
+shuffle starts from ``initial_partitions`` partitions and is coalesced at run
+time to about ``advisoryPartitionSizeInBytes`` each, so the same job suits a
+test table and a 100 TB fact. It also splits skewed join partitions and
+turns shuffle joins into broadcast joins when a side proves small at run
+time. On a large cluster set ``initial_partitions`` to a few times the
+number of executor cores or more (for example 20000); the default keeps
+local runs light.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -26,6 +32,7 @@ def build_session(
     app_name: str = "strata",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    initial_partitions: int | None = None,
 ) -> SparkSession:
     """A session with the recommended settings; ``extra`` overrides them."""
     builder = SparkSession.builder.appName(app_name)
@@ -34,6 +41,8 @@ def build_session(
     conf = dict(RECOMMENDED_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if initial_partitions:
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(initial_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
