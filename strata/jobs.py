@@ -435,3 +435,8 @@ def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, quantity and orders per product category and subcategory."""
     wh = Warehouse(spark, source_dir)
     return analytics.sales_by_category_month(wh.fact_sales, wh.products)
+
+
+def extract_line_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business day of the landed files: late files and lines dated before the file's day."""
+    return ingest.extract_line_lateness(Warehouse(spark, source_dir).extract_lines())

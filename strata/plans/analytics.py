@@ -455,28 +455,15 @@ def sales_by_category_month(fact: DataFrame, products: Keyed) -> DataFrame:
     """Monthly sales, quantity and orders per product category and subcategory.
 
     Lines of unknown or uncategorised products fall under NULL category and
-    subcategory. The fact is reduced per (month, product) first, so the
-    dimension join sees one row per product and month.
+    subcategory. Each line looks up its category through the dimension's
+    key projection (size-checked), then one aggregation gives all three
+    measures.
     """
-    per_product = _dated(fact).groupBy(month_start("order_date").alias("month"), "product_key").agg(
-        _sum0("sales_amount").alias("sales"), _sum0("quantity").alias("qty")
-    )
     cats = products.df.select("product_key", "category", "subcategory")
-    joined = checked_join(per_product, cats, "product_key", "left", products.row_count)
-    totals = joined.groupBy("month", "category", "subcategory").agg(
-        _sum0("sales").alias("total_sales"), _sum0("qty").alias("total_quantity")
-    )
-    order_lines = _dated(fact).select(month_start("order_date").alias("month"), "product_key", "order_number").distinct()
-    orders = (
-        checked_join(order_lines, cats, "product_key", "left", products.row_count)
-        .groupBy("month", "category", "subcategory")
-        .agg(F.countDistinct("order_number").alias("orders"))
-    )
-    keys = [
-        totals["month"] == orders["month"],
-        totals["category"].eqNullSafe(orders["category"]),
-        totals["subcategory"].eqNullSafe(orders["subcategory"]),
-    ]
-    return totals.join(orders, keys, "inner").select(
-        totals["month"], totals["category"], totals["subcategory"], "total_sales", "total_quantity", "orders"
+    lines = _dated(fact).select(month_start("order_date").alias("month"), "product_key", "order_number", "sales_amount", "quantity")
+    joined = checked_join(lines, cats, "product_key", "left", products.row_count)
+    return joined.groupBy("month", "category", "subcategory").agg(
+        _sum0("sales_amount").alias("total_sales"),
+        _sum0("quantity").alias("total_quantity"),
+        F.countDistinct("order_number").alias("orders"),
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.dates import parse_int_date
+from strata.operators.keys import checkpointed
 from strata.sources.extracts import (
     STATUS_BAD,
     STATUS_GOOD,
@@ -30,15 +32,18 @@ def quarantined_extract_lines(lines: DataFrame) -> DataFrame:
     return quarantine_rows(parsed_extract_lines(lines))
 
 
-def extract_file_audit(lines: DataFrame) -> DataFrame:
-    """Per landed file: business day, first arrival, deliveries, line counts and days late."""
+def extract_file_audit(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Per landed file: business day, first arrival, deliveries, line counts and days late.
+
+    ``parsed`` is ``parsed_extract_lines(lines)`` when the caller already has it.
+    """
     deliveries = (
         lines.select("file_name", "received_at")
         .distinct()
         .groupBy("file_name")
         .agg(F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("deliveries"))
     )
-    classified = parsed_extract_lines(lines)
+    classified = parsed if parsed is not None else parsed_extract_lines(lines)
     counts = classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("status") == STATUS_GOOD, 1)).alias("good_lines"),
@@ -56,3 +61,39 @@ def extract_file_audit(lines: DataFrame) -> DataFrame:
         F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"),
         F.datediff(F.to_date("first_received_at"), day).cast("int").alias("days_late"),
     )
+
+
+def extract_line_lateness(lines: DataFrame) -> DataFrame:
+    """Per business day: files, late files, good lines, and lines dated before the file's day.
+
+    A file is late when it first landed more than one day after its business
+    day. A line is back-dated when its order date (parsed like the cleansed
+    layer) is before the business day of its file; ``max_backdate_days`` is
+    the largest such gap.
+    """
+    # Parsed once into the checkpoint folder; the file audit and the line counts both read it.
+    parsed = checkpointed(parsed_extract_lines(lines))
+    rows = good_rows(parsed).select(
+        business_day(F.col("file_name")).alias("business_day"), parse_int_date("sls_order_dt").alias("order_date")
+    )
+    backdate = F.datediff("business_day", "order_date")
+    per_day = rows.groupBy(F.col("business_day").alias("_line_day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("order_date").alias("dated_lines"),
+        F.count(F.when(backdate > 0, 1)).alias("backdated_lines"),
+        F.max(F.when(backdate > 0, backdate)).cast("int").alias("max_backdate_days"),
+    )
+    files = extract_file_audit(lines, parsed).groupBy("business_day").agg(
+        F.count(F.lit(1)).alias("files"), F.count(F.when(F.col("days_late") > 1, 1)).alias("late_files")
+    )
+    # Both sides derive from the same landing log, so the day columns get distinct names before joining.
+    joined = files.join(per_day, F.col("business_day").eqNullSafe(F.col("_line_day")), "left")
+    return joined.select(
+        "business_day",
+        "files",
+        "late_files",
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        F.coalesce("dated_lines", F.lit(0)).cast("long").alias("dated_lines"),
+        F.coalesce("backdated_lines", F.lit(0)).cast("long").alias("backdated_lines"),
+        "max_backdate_days",
+    )
