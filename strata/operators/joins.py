@@ -19,6 +19,8 @@ HOT_KEY_ROWS_CONF = "spark.strata.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 SALTS_CONF = "spark.strata.hotKeySalts"
 DEFAULT_SALTS = 64
+HOT_KEY_SAMPLE_CONF = "spark.strata.hotKeySample"
+DEFAULT_HOT_KEY_SAMPLE = 0.01
 
 
 def max_broadcast_bytes(df: DataFrame) -> int:
@@ -75,23 +77,33 @@ def salted_lookup(
     how: str = "left",
     hot_rows: int | None = None,
     salts: int | None = None,
+    sample: float | None = None,
 ) -> DataFrame:
     """Shuffle join of a large ``left`` to a lookup ``right`` that stays balanced when a key is hot.
 
-    Keys with at least ``hot_rows`` left rows are found by a partial
-    aggregation; there are at most ``rows / hot_rows`` of them, which is
-    checked before they are broadcast. Right rows of hot keys are replicated
-    once per salt, and each left row of a hot key picks one replica by a
-    hash of its own columns, so a hot key's rows spread over ``salts``
-    tasks. Other keys join with salt 0. Every left row meets every right row
-    of its key exactly once, so the result equals the plain join.
+    Keys with about ``hot_rows`` left rows or more are found by counting a
+    seeded ``sample`` of the left keys (a partial aggregation); there are at
+    most ``rows / hot_rows`` of them, which is checked before they are
+    broadcast. Sampling only decides which keys are spread: every left row
+    is still joined, and a missed hot key is merely less balanced. Right rows
+    of hot keys are replicated once per salt, and each left row of a hot key
+    picks one replica by a hash of its own columns, so a hot key's rows
+    spread over ``salts`` tasks. Other keys join with salt 0. Every left row
+    meets every right row of its key exactly once, so the result equals the
+    plain join.
     """
     hot_rows = hot_rows or _conf_int(left, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
     salts = salts or _conf_int(left, SALTS_CONF, DEFAULT_SALTS)
+    if sample is None:
+        configured = left.sparkSession.conf.get(HOT_KEY_SAMPLE_CONF, None)
+        sample = float(configured) if configured else DEFAULT_HOT_KEY_SAMPLE
+    keys = left.select(F.col(left_key).alias("_hot_key"))
+    if sample < 1.0:
+        keys = keys.sample(fraction=sample, seed=17)
     hot = (
-        left.groupBy(F.col(left_key).alias("_hot_key"))
+        keys.groupBy("_hot_key")
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter((F.col("_rows") >= hot_rows) & F.col("_hot_key").isNotNull())
+        .filter((F.col("_rows") >= max(1.0, hot_rows * min(sample, 1.0))) & F.col("_hot_key").isNotNull())
         .select("_hot_key", F.lit(True).alias("_is_hot"))
     )
     if not fits_broadcast(hot):

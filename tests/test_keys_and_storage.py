@@ -111,8 +111,9 @@ def test_salted_lookup_equals_plain_join(spark):
         [(7, i) for i in range(500)] + [(9, 1), (9, 1), (5, 2), (None, 3), (1, 4)], "k int, v int"
     )
     right = spark.createDataFrame([(7, "a"), (9, "b"), (9, "c"), (1, "d")], "rk int, label string")
-    got = salted_lookup(left, right, "k", "rk", "left", hot_rows=100, salts=8)
+    got = salted_lookup(left, right, "k", "rk", "left", hot_rows=100, salts=8, sample=1.0)
+    sampled = salted_lookup(left, right, "k", "rk", "left", hot_rows=100, salts=8, sample=0.5)
     plain = left.join(right, left["k"] == right["rk"], "left")
     rows = lambda df: sorted(tuple("" if x is None else str(x) for x in r) for r in df.select("k", "v", "rk", "label").collect())
-    assert rows(got) == rows(plain)
+    assert rows(got) == rows(plain) == rows(sampled)
     assert got.count() == 507

@@ -40,7 +40,12 @@ def test_fact_without_broadcast_uses_salted_shuffle_and_matches(spark, sf_dir):
     from conftest import AS_OF
     from support import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
-    settings = {"spark.strata.broadcastMaxBytes": "1", "spark.strata.hotKeyRows": "1000", "spark.strata.hotKeySalts": "16"}
+    settings = {
+        "spark.strata.broadcastMaxBytes": "1",
+        "spark.strata.hotKeyRows": "1000",
+        "spark.strata.hotKeySalts": "16",
+        "spark.strata.hotKeySample": "0.2",
+    }
     saved = {k: spark.conf.get(k, None) for k in settings}
     try:
         for k, v in settings.items():
