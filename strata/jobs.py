@@ -440,3 +440,9 @@ def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_line_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per business day of the landed files: late files and lines dated before the file's day."""
     return ingest.extract_line_lateness(Warehouse(spark, source_dir).extract_lines())
+
+
+def margin_at_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product number and year: revenue and cost of goods at the version cost valid on each order date."""
+    wh = Warehouse(spark, source_dir)
+    return analytics.margin_at_order_date(wh.silver("crm_sales_details"), wh.silver("crm_prd_info"))

@@ -467,3 +467,45 @@ def sales_by_category_month(fact: DataFrame, products: Keyed) -> DataFrame:
         _sum0("quantity").alias("total_quantity"),
         F.countDistinct("order_number").alias("orders"),
     )
+
+
+def margin_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product number and order year: revenue and cost of goods at the cost valid on each order date.
+
+    A version is valid from its start date to its derived end date (open
+    when current). Sales are first reduced to one row per (product number,
+    order date), so the range lookup joins versions to distinct days, not
+    lines; each number has only a few versions, so the equi-join on the
+    number followed by the date-range filter stays small. When several
+    versions are valid on a day (a number under two category codes), the
+    latest start wins, then the smallest version id. Quantity sold on days
+    without a valid version is reported as ``uncosted_quantity``; lines
+    without an order date are left out.
+    """
+    daily = (
+        sales.filter(F.col("sls_order_dt").isNotNull())
+        .groupBy(match_key("sls_prd_key").alias("product_number"), F.col("sls_order_dt").alias("order_date"))
+        .agg(_sum0("sls_sales").alias("revenue"), _sum0("sls_quantity").alias("quantity"))
+    )
+    versions = products.select(
+        match_key("prd_key").alias("product_number"), "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt"
+    )
+    valid = (F.col("order_date") >= F.col("prd_start_dt")) & (
+        F.col("prd_end_dt").isNull() | (F.col("order_date") <= F.col("prd_end_dt"))
+    )
+    latest_first = F.struct(F.datediff(F.lit(_dt.date(9999, 12, 31)), F.col("prd_start_dt")), F.col("prd_id"))
+    costs = (
+        daily.select("product_number", "order_date")
+        .join(versions, "product_number", "inner")
+        .filter(valid)
+        .groupBy("product_number", "order_date")
+        .agg(F.min_by("prd_cost", latest_first).alias("unit_cost"))
+    )
+    costed = daily.join(costs, ["product_number", "order_date"], "left")
+    per_year = costed.groupBy("product_number", F.year("order_date").alias("year")).agg(
+        _sum0("revenue").alias("revenue"),
+        _sum0("quantity").alias("quantity"),
+        F.coalesce(F.sum(F.when(F.col("unit_cost").isNull(), F.col("quantity"))), F.lit(0)).cast("long").alias("uncosted_quantity"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0)).cast("long").alias("cost_of_goods"),
+    )
+    return per_year.withColumn("margin", F.col("revenue") - F.col("cost_of_goods"))
