@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import as_date, month_diff, month_start, whole_years
 from strata.functions.text import match_key
-from strata.operators.joins import checked_join
+from strata.operators.joins import checked_join, lookup_join
 from strata.operators.keys import Keyed, checkpointed
 from strata.operators.ranking import strictly_worse_counts
 from strata.operators.topk import top_k_global, top_k_per_group
@@ -461,7 +461,8 @@ def sales_by_category_month(fact: DataFrame, products: Keyed) -> DataFrame:
     """
     cats = products.df.select("product_key", "category", "subcategory")
     lines = _dated(fact).select(month_start("order_date").alias("month"), "product_key", "order_number", "sales_amount", "quantity")
-    joined = checked_join(lines, cats, "product_key", "left", products.row_count)
+    cats = cats.withColumnRenamed("product_key", "_dim_product_key")
+    joined = lookup_join(lines, cats, "product_key", "_dim_product_key", "left", products.row_count)
     return joined.groupBy("month", "category", "subcategory").agg(
         _sum0("sales_amount").alias("total_sales"),
         _sum0("quantity").alias("total_quantity"),

@@ -34,7 +34,7 @@ def test_latest_row_per_customer_is_limited_before_the_shuffle(spark, sf_dir):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_fact_without_broadcast_uses_salted_shuffle_and_matches(spark, sf_dir):
+def test_fact_lookups_without_broadcast_use_salted_shuffle_and_match(spark, sf_dir):
     from strata.plans.reference import reference_sql
 
     from conftest import AS_OF
@@ -50,11 +50,11 @@ def test_fact_without_broadcast_uses_salted_shuffle_and_matches(spark, sf_dir):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        fact = jobs.fact_sales(spark, sf_dir)
-        plan = _plan(fact)
-        assert "xxhash64" in plan
-        expected = rows_of_sql(duck(sf_dir), reference_sql("fact_sales", AS_OF))
-        assert_same_rows(rows_of_spark(fact), expected)
+        for name in ("fact_sales", "check_fact_orphans", "sales_by_category_month"):
+            df = getattr(jobs, name)(spark, sf_dir)
+            assert "xxhash64" in _plan(df), name
+            expected = rows_of_sql(duck(sf_dir), reference_sql(name, AS_OF))
+            assert_same_rows(rows_of_spark(df), expected)
     finally:
         for k, v in saved.items():
             if v is None:
