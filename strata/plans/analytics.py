@@ -282,24 +282,45 @@ def order_size_distribution(sales: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs_bought_together(sales: DataFrame, min_orders: int = 2) -> DataFrame:
+PAIR_BLOCK_ITEMS = 256
+
+
+def product_pairs_bought_together(sales: DataFrame, min_orders: int = 2, block_items: int = PAIR_BLOCK_ITEMS) -> DataFrame:
     """Pairs of distinct products in the same order, with the number of orders containing both.
 
     Exact pruning first: a product in fewer than ``min_orders`` orders can be
     in no qualifying pair, and an order left with one product has no pair.
-    The remaining (order, product) rows are joined on the order; adaptive
-    execution splits a very large order's join partition across tasks.
+    The products of an order are then hashed into ``ceil(items / block_items)``
+    blocks, and the self-join runs per (order, block i, block j) with i <= j:
+    a huge order's pairs are produced by many tasks of about
+    ``block_items**2`` pairs each, while a normal order is one block. A pair
+    inside one block is taken as (smaller, larger); across blocks the two
+    products differ by construction, so every unordered pair is counted once.
     """
     items = sales.select("sls_ord_num", match_key("sls_prd_key").alias("product")).distinct()
     frequent = items.groupBy("product").agg(F.count(F.lit(1)).alias("_orders")).filter(
         F.col("_orders") >= min_orders
     )
     kept = items.join(frequent.select("product"), "product", "left_semi")
-    multi = kept.groupBy("sls_ord_num").agg(F.count(F.lit(1)).alias("_items")).filter(F.col("_items") >= 2)
-    basket = kept.join(multi.select("sls_ord_num"), "sls_ord_num", "left_semi")
-    a = basket.select("sls_ord_num", F.col("product").alias("product_a"))
-    b = basket.select("sls_ord_num", F.col("product").alias("product_b"))
-    pairs = a.join(b, "sls_ord_num", "inner").filter(F.col("product_a") < F.col("product_b"))
+    sizes = kept.groupBy("sls_ord_num").agg(F.count(F.lit(1)).alias("_items")).filter(F.col("_items") >= 2)
+    blocks = sizes.select("sls_ord_num", F.ceil(F.col("_items") / F.lit(block_items)).cast("int").alias("_blocks"))
+    basket = kept.join(blocks, "sls_ord_num", "inner").withColumn(
+        "_block", F.pmod(F.xxhash64("product"), F.col("_blocks")).cast("int")
+    )
+    others = F.sequence(F.lit(0), F.col("_blocks") - 1)
+    a = basket.select(
+        "sls_ord_num", F.col("product").alias("product_a"), F.col("_block").alias("_i"),
+        F.explode(F.filter(others, lambda j: j >= F.col("_block"))).alias("_j"),
+    )
+    b = basket.select(
+        "sls_ord_num", F.col("product").alias("product_b"), F.col("_block").alias("_j"),
+        F.explode(F.filter(others, lambda i: i <= F.col("_block"))).alias("_i"),
+    )
+    joined = a.join(b, ["sls_ord_num", "_i", "_j"], "inner")
+    distinct_pair = ((F.col("_i") < F.col("_j")) | (F.col("product_a") < F.col("product_b")))
+    pairs = joined.filter(distinct_pair).select(
+        F.least("product_a", "product_b").alias("product_a"), F.greatest("product_a", "product_b").alias("product_b")
+    )
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).filter(
         F.col("orders") >= min_orders
     )

@@ -117,3 +117,25 @@ def test_salted_lookup_equals_plain_join(spark):
     rows = lambda df: sorted(tuple("" if x is None else str(x) for x in r) for r in df.select("k", "v", "rk", "label").collect())
     assert rows(got) == rows(plain) == rows(sampled)
     assert got.count() == 507
+
+
+def test_basket_pairs_blocked_equal_brute_force(spark):
+    from itertools import combinations
+
+    from strata.plans.analytics import product_pairs_bought_together
+
+    # Made-up order lines: one large order, repeated lines, a product in a single order.
+    rows = [("BIG", f"P{i:02d}") for i in range(40)] + [("O1", "P01"), ("O1", "P02"), ("O1", "P02 "), ("O2", "p01"),
+            ("O2", "P02"), ("O2", "P03"), ("O3", "P05"), ("O3", "ONLY")]
+    df = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")
+    baskets = {}
+    for order, product in rows:
+        baskets.setdefault(order, set()).add(product.upper().rstrip(" "))
+    counts = {}
+    for products in baskets.values():
+        for pair in combinations(sorted(products), 2):
+            counts[pair] = counts.get(pair, 0) + 1
+    expected = sorted((a, b, n) for (a, b), n in counts.items() if n >= 2)
+    for block_items in (256, 7, 1):
+        got = sorted(tuple(r) for r in product_pairs_bought_together(df, block_items=block_items).collect())
+        assert got == expected, block_items
