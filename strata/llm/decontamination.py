@@ -123,7 +123,7 @@ def mark_contamination(
         F.array_sort(F.array_distinct(F.concat(*[F.col(p)["items"] for p in parts]))).alias("items"),
         covered(spans).alias("n_hit"),
     )
-    return out.select(*[F.col(f"`{c}`") for c in columns if c != into], result.alias(into))
+    return out.select(*[F.col(f"`{c}`") for c in columns if c.lower() != into.lower()], result.alias(into))
 
 
 def is_contaminated(hits: Column, per_hit: int = 20) -> Column:

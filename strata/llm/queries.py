@@ -5,8 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, line_dedup, pieces, quality_rules, secret_scan, simhash_dedup, substring_dedup
-from strata.llm import token_counts, toxicity
+from strata.llm import context_tree, decontamination, line_dedup, pieces, quality_rules, secret_scan, simhash_dedup
+from strata.llm import substring_dedup, token_counts, toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -116,3 +116,10 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(hits["items"], ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(hits).alias("contaminated"),
     )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under models learned from four folds in five."""
+    held_out = in_fold(5, 1)
+    docs = _texts(spark, folder)
+    return context_tree.score_texts(docs.withColumn("held_out", held_out), docs.filter(~held_out))

@@ -209,6 +209,6 @@ def remove_repeats(
     found = repeated_windows(docs, id_col, text_col, width)
     rows = docs.withColumn(key, F.xxhash64(text_col))
     same = (rows[id_col] == found["id"]) & (rows[key] == found["text_hash"])
-    others = [F.col(f"`{c}`") for c in docs.columns if c != into]
+    others = [rows[c] for c in docs.columns if c.lower() != into.lower()]
     joined = rows.join(found, same, "left")
     return joined.select(*others, cut_windows(rows[text_col], found["starts"], width).alias(into))

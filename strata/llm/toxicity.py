@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from strata.llm.text import slices, text_function
 
 GRAM = 5
-FEATURES = 1024
+FEATURES = 256
+LEAST = 3  # positive texts that must hold a feature
 MODELS = 3
 POSITIVES, UNLABELLED = 1_000, 4_000  # texts sampled for each classifier
-STEPS = 400
+STEPS = 300
+RIDGE = 1e-3
 _SLOTS = 20
 _TRAINED = "model int, gram binary, weight binary, bias double"
 
@@ -49,7 +51,7 @@ class Features:
     """Counts of the chosen grams per text. Few runs pass the slot table; those are looked up exactly."""
 
     def __init__(self, chosen: np.ndarray):
-        self.chosen = np.sort(chosen)
+        self.chosen = np.sort(chosen) if len(chosen) else np.zeros(1, np.uint64)
         self.maybe = np.zeros(1 << _SLOTS, bool)
         self.maybe[_slot(self.chosen)] = True
 
@@ -69,15 +71,27 @@ def _document_frequency(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *seen]), return_counts=True)
 
 
-def choose_features(positive: list[bytes], unlabelled: list[bytes], size: int = FEATURES) -> np.ndarray:
-    """The grams with the highest frequency among positives times log-odds against the unlabelled texts."""
+def _inside_word(gram: np.ndarray) -> np.ndarray:
+    """Whether no white space stands between other bytes, which would tie a feature to a word's neighbours."""
+    inner = [(gram >> np.uint64(8 * i)) & np.uint64(255) for i in range(1, GRAM - 1)]
+    return np.all([byte > 32 for byte in inner], axis=0)
+
+
+def choose_features(positive: list[bytes], unlabelled: list[bytes], prior: float, size: int = FEATURES) -> np.ndarray:
+    """The grams that are typical of positives: frequency times log-odds against clean texts.
+
+    A gram's frequency among clean texts is what its frequency among the
+    unlabelled texts leaves after the share that toxic texts explain.
+    """
     gram, n = _document_frequency(positive)
     other, m = _document_frequency(unlabelled)
     at = np.minimum(np.searchsorted(other, gram), max(0, len(other) - 1))
     among = np.where(other[at] == gram, m[at], 0) if len(other) else np.zeros(len(gram))
     share = n / max(1, len(positive))
-    gain = share * np.log((share + 1e-3) / (among / max(1, len(unlabelled)) + 1e-3))
-    return gram[np.argsort(-gain, kind="stable")[:size]]
+    clean = (np.maximum(among - prior * share * len(unlabelled), 0) + 2) / max(1, len(unlabelled))
+    typical = np.flatnonzero((n >= LEAST) & (share > 5 * clean) & _inside_word(gram))
+    gain = share * np.log(share / clean)
+    return gram[typical[np.argsort(-gain[typical], kind="stable")[:size]]]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -85,7 +99,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _dense(features: Features, texts: list[bytes]) -> np.ndarray:
-    out = np.zeros((len(texts), len(features.chosen)), np.float32)
+    out = np.zeros((len(texts), len(features.chosen)))
     row, column, value = features.counts(texts)
     out[row, column] = value
     return out
@@ -93,7 +107,7 @@ def _dense(features: Features, texts: list[bytes]) -> np.ndarray:
 
 def train(positive: list[bytes], unlabelled: list[bytes], prior: float, steps: int = STEPS) -> tuple:
     """Grams, their weights and the bias of a logistic model under the non-negative risk."""
-    features = Features(choose_features(positive, unlabelled))
+    features = Features(choose_features(positive, unlabelled, prior))
     x_p, x_u = _dense(features, positive), _dense(features, unlabelled)
     w, bias = np.zeros(x_p.shape[1]), float(np.log(prior / (1 - prior)))
     first, second = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
@@ -105,7 +119,7 @@ def train(positive: list[bytes], unlabelled: list[bytes], prior: float, steps: i
             g_p, g_u = up + down[1], down[0]
         else:  # the estimate fell below zero: step back instead of fitting the noise
             g_p, g_u = -down[1], -down[0]
-        gradient = np.append(x_p.T @ g_p + x_u.T @ g_u + 1e-4 * w, g_p.sum() + g_u.sum())
+        gradient = np.append(x_p.T @ g_p + x_u.T @ g_u + RIDGE * w, g_p.sum() + g_u.sum())
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         move = 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
