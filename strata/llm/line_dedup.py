@@ -1,7 +1,8 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
 Lines are normalised (A-Z in lower case, digits as one symbol, punctuation
-dropped) and fingerprinted: a hash of the normalised words, and their SimHash.
+dropped) and fingerprinted: a hash of the normalised words, and the SimHash of
+their pairs.
 Lines with equal hashes are one class. Classes are near-duplicates if their
 SimHashes differ in at most MAX_BITS bits and their normalised texts have an
 edit similarity of ``similarity`` or more; of every connected group of
@@ -21,10 +22,10 @@ count as one document; rows with a null id stay as they are and remove
 nothing. Null texts stay null.
 """
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ def normal_line(text: bytes) -> bytes:
     return b" ".join(text.translate(_NORMAL).split())
 
 
+def _word_pairs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hashes of each word with the one before it. Single words would let the commonest ones decide the SimHash."""
+    before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])
+    before[first] = 0
+    return mix(words + mix(before, seed=3))
+
+
 def _simhashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Bits set in more than half of the hashes of each run of words; ``first`` holds where the runs begin."""
     bits = np.unpackbits(words.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
@@ -69,7 +77,7 @@ def line_marks(text: Column | str) -> Column:
             words = mix(run_hashes(_BYTE_VALUES[data], starts, ends))
             line, first = np.unique(np.searchsorted(breaks, starts), return_index=True)
             own = run_hashes(words, first, np.append(first, len(words))[1:]) if len(first) else words
-            simhash = _simhashes(words, first) if len(first) else words
+            simhash = _simhashes(_word_pairs(words, first), first) if len(first) else words
             text_lines = np.cumsum([0, *(t.count(b"\n") + 1 for t in texts)])
             offsets = np.searchsorted(line, text_lines).astype(np.int32)
             at = line - np.repeat(text_lines[:-1], np.diff(offsets))
@@ -135,9 +143,17 @@ def _block_pairs(simhash: Column) -> Column:
 
 
 def _meeting(classes: DataFrame) -> DataFrame:
-    """(pair, bits, n, line, simhash) of the classes that share a block pair with another class."""
+    """(pair, bits, n, line, simhash) of the classes that may be near another one in their block pair.
+
+    Most chance meetings are of two classes, whose distance follows from the
+    smallest and the largest SimHash; they end here.
+    """
     dealt = classes.select("line", "simhash", F.inline(_block_pairs(F.col("simhash"))))
-    shared = dealt.groupBy("pair", "bits").agg(F.count("*").alias("n")).filter("n > 1")
+    met = dealt.groupBy("pair", "bits").agg(
+        F.count("*").alias("n"), F.min("simhash").alias("least"), F.max("simhash").alias("most")
+    )
+    near = F.bit_count(F.col("least").bitwiseXOR(F.col("most"))) <= MAX_BITS
+    shared = met.filter((F.col("n") > 2) | (F.col("n") == 2) & near).select("pair", "bits", "n")
     return dealt.join(shared, ["pair", "bits"])
 
 
@@ -154,34 +170,43 @@ def _sub_blocks(meeting: DataFrame) -> DataFrame:
 _GROUP_KEY = ["pair", "bits", "i", "j"]
 
 
+def _members(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Lines, SimHashes and all fields of each list's members."""
+    fields, offsets = lists.values, lists.offsets.to_numpy()
+    line, simhash = fields.field("line").to_numpy(), fields.field("simhash").to_numpy().view(np.uint64)
+    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+        yield line[a:b], simhash[a:b], fields[a:b]
+
+
 def _near_members(lists: pa.Array) -> pa.Array:
     """The members of each list that have another within MAX_BITS."""
-    out = []
-    for members in lists:
-        line, simhash = (members.values.field(k).to_numpy() for k in ("line", "simhash"))
-        near = np.bitwise_count(simhash.view(np.uint64)[:, None] ^ simhash.view(np.uint64)) <= MAX_BITS
-        out.append(line[near.sum(axis=1) > 1].tolist())
-    return pa.array(out, pa.list_(pa.int64()))
+    near = ((line, np.bitwise_count(simhash[:, None] ^ simhash) <= MAX_BITS) for line, simhash, _ in _members(lists))
+    return pa.array([line[pairs.sum(axis=1) > 1] for line, pairs in near], pa.list_(pa.int64()))
 
 
 def near_lines(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between classes whose lines are near-duplicates."""
     groups = _sub_blocks(_meeting(classes))
     member = F.struct("line", "simhash")
-    near = F.arrow_udf(_near_members, "array<bigint>")
+    near = F.arrow_udf(_near_members, "array<bigint>").asNondeterministic()
     close = groups.groupBy(*_GROUP_KEY).agg(F.collect_list(member).alias("members")).filter(F.size("members") > 1)
     close = checkpointed(close.select(*_GROUP_KEY, F.explode(near("members")).alias("line")))
     wanted = classes.join(close.select("line").distinct(), "line").select("line", "simhash", "id", "text_hash", "at")
     raw = docs.select("id", F.xxhash64("text").alias("text_hash"), "text")
     lines = raw.join(wanted, ["id", "text_hash"]).select("line", "simhash", F.split("text", "\n")[F.col("at")].alias("raw"))
 
-    def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("line").sort_values("line")
-        texts = [normal_line(t.encode()).decode() for t in rows["raw"]]
-        links = group_links(rows["line"].to_numpy(), rows["simhash"].to_numpy().view(np.uint64), texts, similarity)
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    def verify(lists: pa.Array) -> pa.Array:
+        found = []
+        for line, simhash, fields in _members(lists):
+            texts = [normal_line(t.encode()).decode() for t in fields.field("raw").to_pylist()]
+            found.append([{"a": a, "b": b} for a, b in group_links(line, simhash, texts, similarity)])
+        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    return close.join(lines, "line").groupBy(*_GROUP_KEY).applyInPandas(verify, "a bigint, b bigint").distinct()
+    verified = F.arrow_udf(verify, "array<struct<a:bigint,b:bigint>>").asNondeterministic()
+    members = close.join(lines.dropDuplicates(["line"]), "line").groupBy(*_GROUP_KEY).agg(
+        F.collect_list(F.struct("line", "simhash", "raw")).alias("members")
+    )
+    return members.select(F.inline(verified("members"))).distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float = SIMILARITY) -> DataFrame:
