@@ -36,7 +36,7 @@ from strata.llm.text import slices, struct_array, text_function
 from strata.llm.word_hashes import Words
 from strata.operators.keys import checkpointed
 
-DEPTH = 5
+DEPTH = 5  # at most 6: a run of depth + 1 bytes leaves the highest byte free
 SHARD_NODES = 16_000_000  # 12 bytes each
 FREQUENT = 1_000_000
 END = b"\xff"  # never part of UTF-8
@@ -49,7 +49,9 @@ _NODES = "last int, depth int, keys binary, ones binary, zeros_seen binary, ones
 def byte_runs(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
     """For each byte and the end of each text: it and the ``depth`` bytes before it, newest in the low byte.
 
-    Also returns where each text's runs begin, and the total.
+    The last context byte stands in the highest byte too, so that sorted runs,
+    and the nodes made from them, are grouped by it. Also returns where each
+    text's runs begin, and the total.
     """
     pad = END * depth
     data = np.frombuffer(pad + b"".join(t.lower() + pad for t in texts), np.uint8).astype(np.uint64)
@@ -57,6 +59,7 @@ def byte_runs(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.nd
     runs = np.zeros(size, np.uint64)
     for back in range(depth + 1):
         runs |= data[depth - back:depth - back + size] << np.uint64(8 * back)
+    runs |= (runs >> np.uint64(8)) << np.uint64(56)
     lengths = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(lengths + depth) - depth
     coded = np.ones(size, bool)
@@ -65,7 +68,8 @@ def byte_runs(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.nd
 
 
 def _low(values: np.ndarray, count: int) -> np.ndarray:
-    return values & np.uint64((1 << 8 * count) - 1)
+    """The newest ``count`` bytes of runs or nodes, with the grouping byte."""
+    return values & np.uint64((1 << 8 * count) - 1 | 255 << 56)
 
 
 def decisions(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,13 +210,13 @@ def fit_trees(runs: DataFrame, depth: int = DEPTH) -> list[ContextTrees]:
             for d, (key, one, *sums) in enumerate(levels, 1)
         ], columns=[c.split()[0] for c in _NODES.split(", ")])
 
-    last = F.shiftright("key", 8).bitwiseAND(F.lit(255))
+    last = F.shiftright("key", 8).bitwiseAND(F.lit(255)).cast("int")
     trees = runs.select("key", "n", last.alias("last")).groupBy("last").applyInPandas(build, _NODES)
-    by_last: dict[int, dict] = {}
+    parts: dict[int, dict[int, tuple]] = {d: {} for d in range(1, depth + 1)}
     zeros, ones, below = np.zeros(256), np.zeros(256), np.zeros(256)
     for row in trees.toLocalIterator():
         key = np.frombuffer(row["keys"], np.uint64)
-        by_last.setdefault(row["last"], {})[row["depth"]] = key, np.frombuffer(row["ones"], np.float32)
+        parts[row["depth"]][row["last"]] = key, np.frombuffer(row["ones"], np.float32)
         if row["depth"] == 1:
             node = (key & np.uint64(255)).astype(np.int64)
             for total, name in ((zeros, "zeros_seen"), (ones, "ones_seen"), (below, "weighted")):
@@ -221,27 +225,25 @@ def fit_trees(runs: DataFrame, depth: int = DEPTH) -> list[ContextTrees]:
     share = _weigh(_log_estimate(zeros, ones), below)[1]
 
     shards, size = [[]], 0
-    for last in sorted(by_last):
-        own = sum(len(key) for key, _ in by_last[last].values())
+    for last in range(256):
+        own = sum(len(level[last][0]) for level in parts.values() if last in level)
         if shards[-1] and size + own > SHARD_NODES:
             shards.append([])
             size = 0
         shards[-1].append(last)
         size += own
-    unseen = sorted(set(range(256)) - set(by_last))
-
-    def merged(members: list[int], d: int) -> tuple[np.ndarray, np.ndarray]:
-        key = np.concatenate([np.zeros(0, np.uint64), *(by_last[m][d][0] for m in members)])
-        one = np.concatenate([np.zeros(0, np.float32), *(by_last[m][d][1] for m in members)])
-        order = np.argsort(key)
-        key, one = key[order], one[order]
-        node = (key & np.uint64(255)).astype(np.int64)
-        return key, (share[node] * estimate[node] + (1 - share[node]) * one).astype(np.float32)
-
-    return [
-        ContextTrees([merged(members, d) for d in range(1, depth + 1)], estimate, members + (unseen if not i else []))
-        for i, members in enumerate(shards)
-    ]
+
+    def merged(members: list[int], level: dict[int, tuple]) -> tuple[np.ndarray, np.ndarray]:
+        """The members' nodes, in order since each member's are; they leave ``level``, which frees their memory."""
+        found = [level.pop(m) for m in members if m in level]
+        key = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in found)])
+        one = np.concatenate([np.zeros(0, np.float32), *(o for _, o in found)])
+        node = (key & np.uint64(255)).astype(np.uint8)
+        one *= (1 - share).astype(np.float32)[node]
+        one += (share * estimate).astype(np.float32)[node]
+        return key, one
+
+    return [ContextTrees([merged(members, parts[d]) for d in parts], estimate, members) for members in shards]
 
 
 def tree_score(text: Column | str, shared, depth: int = DEPTH) -> Column:

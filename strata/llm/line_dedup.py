@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components
 from strata.llm.text import struct_array, text_function, unused_name
 from strata.llm.word_hashes import mix, run_hashes, word_spans, _BYTE_VALUES
+from strata.operators.joins import checked_join
 from strata.operators.keys import checkpointed
 
 MAX_BITS = 3
@@ -153,8 +154,8 @@ def _meeting(classes: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("simhash").alias("least"), F.max("simhash").alias("most")
     )
     near = F.bit_count(F.col("least").bitwiseXOR(F.col("most"))) <= MAX_BITS
-    shared = met.filter((F.col("n") > 2) | (F.col("n") == 2) & near).select("pair", "bits", "n")
-    return dealt.join(shared, ["pair", "bits"])
+    shared = checkpointed(met.filter((F.col("n") > 2) | (F.col("n") == 2) & near).select("pair", "bits", "n"))
+    return checked_join(dealt, shared, ["pair", "bits"], "inner", right_rows=shared.count())
 
 
 def _sub_blocks(meeting: DataFrame) -> DataFrame:
