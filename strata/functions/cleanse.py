@@ -102,11 +102,15 @@ def resolve_gender(crm: str | Column, erp: str | Column) -> Column:
 
 
 def repair_sales(sales: str | Column, qty: str | Column, price: str | Column) -> Column:
-    """Quantity times absolute price when the amount is missing, not positive or inconsistent."""
+    """Quantity times absolute price when the amount is missing, not positive or inconsistent.
+
+    The product is taken as BIGINT. One that doesn't fit INT gives NULL, which
+    the consistency check then lists.
+    """
     s, q, p = col(sales), col(qty), col(price)
-    expected = q * F.abs(p)
+    expected = q.cast("bigint") * F.abs(p.cast("bigint"))
     bad = s.isNull() | (s <= 0) | (q.isNotNull() & p.isNotNull() & (s != expected))
-    return F.when(bad, expected).otherwise(s)
+    return F.when(bad, expected.try_cast("int")).otherwise(s)
 
 
 def repair_price(sales: str | Column, qty: str | Column, price: str | Column) -> Column:
@@ -116,7 +120,7 @@ def repair_price(sales: str | Column, qty: str | Column, price: str | Column) ->
     one projection. A zero or NULL quantity gives NULL.
     """
     s, q, p = col(sales), col(qty), col(price)
-    derived = F.call_function("div", s, F.nullif(q, F.lit(0))).cast("int")
+    derived = F.call_function("div", s, F.nullif(q, F.lit(0))).try_cast("int")
     return F.when(p.isNull() | (p <= 0), derived).otherwise(p)
 
 
@@ -130,5 +134,5 @@ def sales_inconsistent(sales: str | Column, qty: str | Column, price: str | Colu
     return (
         s.isNull() | q.isNull() | p.isNull()
         | (s <= 0) | (q <= 0) | (p <= 0)
-        | (s != q * p)
+        | (s != q.cast("bigint") * p)
     )

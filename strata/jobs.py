@@ -364,14 +364,18 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parse each landed file's earliest delivery; store good rows and quarantined lines; return good rows."""
+    """Parse each landed file's earliest delivery, add new good rows and quarantined lines to their tables.
+
+    Returns the good rows of this landing log. Lines that earlier runs loaded
+    stay stored, also when the log no longer holds their files.
+    """
     lines = Warehouse(spark, source_dir).extract_lines()
     store = _store(spark)
-    # Parsed once and written once; both tables are then cut from the stored lines.
+    # Parsed once and written once; both tables are then cut from the parsed lines.
     parsed = checkpointed(ingest.parsed_extract_lines(lines))
-    store.replace(quarantine_rows(parsed), pipeline.BRONZE, "sales_extract_quarantine")
-    stored = store.replace(good_rows(parsed), pipeline.BRONZE, "sales_extract_rows")
-    return stored
+    store.append_new(quarantine_rows(parsed), pipeline.BRONZE, "sales_extract_quarantine", ["file_name", "line_no"])
+    store.append_new(good_rows(parsed), pipeline.BRONZE, "sales_extract_rows", ["file_name", "line_no"])
+    return good_rows(parsed)
 
 
 def extract_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,10 +28,10 @@ def max_broadcast_bytes(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_MAX_BROADCAST_BYTES
 
 
-# Estimated bytes per value of each type, as in Spark's size estimates (strings taken as 20 bytes).
+# Estimated bytes per value of each type, as in Spark's size estimates (strings taken as 100 bytes).
 _TYPE_BYTES = {
     T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4, T.FloatType: 4,
-    T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.StringType: 20,
+    T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.StringType: 100,
 }
 
 
@@ -41,8 +41,8 @@ def row_width(schema: T.StructType) -> int:
 
 
 def at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads no more than ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
+    """True when ``df`` has at most ``rows`` rows. A count, unlike a limit, sends no rows to a single task."""
+    return df.count() <= rows
 
 
 def fits_broadcast(df: DataFrame, row_count: int | None = None) -> bool:
@@ -88,7 +88,7 @@ def salted_lookup(
     is still joined, and a missed hot key is merely less balanced. Right rows
     of hot keys are replicated once per salt, and each left row of a hot key
     picks one replica by a hash of its own columns, so a hot key's rows
-    spread over ``salts`` tasks. Other keys join with salt 0. Every left row
+    spread over ``salts`` tasks. Rows with a NULL key match nothing and spread too. Other keys join with salt 0. Every left row
     meets every right row of its key exactly once, so the result equals the
     plain join.
     """
@@ -112,7 +112,7 @@ def salted_lookup(
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
     salted_left = (
         left.join(hot, left[left_key] == hot["_hot_key"], "left")
-        .withColumn("_salt", F.when(F.col("_is_hot"), spread).otherwise(F.lit(0)))
+        .withColumn("_salt", F.when(F.col("_is_hot") | left[left_key].isNull(), spread).otherwise(F.lit(0)))
         .drop("_hot_key", "_is_hot")
     )
     replicas = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))

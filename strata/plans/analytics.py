@@ -501,8 +501,8 @@ def margin_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame:
     number followed by the date-range filter stays small. When several
     versions are valid on a day (a number under two category codes), the
     latest start wins, then the smallest version id. Quantity sold on days
-    without a valid version is reported as ``uncosted_quantity``; lines
-    without an order date are left out.
+    without a valid version and its revenue are reported as ``uncosted_quantity``
+    and ``uncosted_revenue`` and don't count towards the margin; lines without an order date are left out.
     """
     daily = (
         sales.filter(F.col("sls_order_dt").isNotNull())
@@ -528,6 +528,7 @@ def margin_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame:
         _sum0("revenue").alias("revenue"),
         _sum0("quantity").alias("quantity"),
         F.coalesce(F.sum(F.when(F.col("unit_cost").isNull(), F.col("quantity"))), F.lit(0)).cast("long").alias("uncosted_quantity"),
+        F.coalesce(F.sum(F.when(F.col("unit_cost").isNull(), F.col("revenue"))), F.lit(0)).cast("long").alias("uncosted_revenue"),
         F.coalesce(F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0)).cast("long").alias("cost_of_goods"),
     )
-    return per_year.withColumn("margin", F.col("revenue") - F.col("cost_of_goods"))
+    return per_year.withColumn("margin", F.col("revenue") - F.col("uncosted_revenue") - F.col("cost_of_goods"))

@@ -119,12 +119,15 @@ def quality_checks(store: TableStore, as_of: _dt.datetime) -> dict[str, DataFram
 
 
 def run_quality_checks(spark: SparkSession, store: TableStore, as_of: _dt.datetime) -> DataFrame:
-    """Run the checks, write each one's rows under ``<warehouse>/quality/<check>/`` and report row counts."""
+    """Run the checks, write each one's rows under ``<warehouse>/quality/<check>/`` and report row counts.
+
+    The report is stored as ``quality.check_report``.
+    """
     def run(name: str, result: DataFrame) -> Callable[[], int]:
         return lambda: spark.read.parquet(store.write_report(result, QUALITY, name)).count()
 
     rows = run_concurrently({name: run(name, result) for name, result in quality_checks(store, as_of).items()})
-    return _report(spark, rows, "check_name string, rows_returned bigint")
+    return store.replace(_report(spark, rows, "check_name string, rows_returned bigint"), QUALITY, "check_report")
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, store: TableStore, as_of: _dt.datetime) -> DataFrame:

@@ -5,8 +5,9 @@ SELECT
     CAST(sum(d.revenue) AS BIGINT) AS revenue,
     CAST(sum(d.quantity) AS BIGINT) AS quantity,
     CAST(coalesce(sum(CASE WHEN c.unit_cost IS NULL THEN d.quantity END), 0) AS BIGINT) AS uncosted_quantity,
+    CAST(coalesce(sum(CASE WHEN c.unit_cost IS NULL THEN d.revenue END), 0) AS BIGINT) AS uncosted_revenue,
     CAST(coalesce(sum(d.quantity * c.unit_cost), 0) AS BIGINT) AS cost_of_goods,
-    CAST(sum(d.revenue) AS BIGINT) - CAST(coalesce(sum(d.quantity * c.unit_cost), 0) AS BIGINT) AS margin
+    CAST(coalesce(sum(CASE WHEN c.unit_cost IS NOT NULL THEN d.revenue END), 0) AS BIGINT) - CAST(coalesce(sum(d.quantity * c.unit_cost), 0) AS BIGINT) AS margin
 FROM (
     SELECT upper(rtrim(sls_prd_key, ' ')) AS product_number, sls_order_dt AS order_date,
            coalesce(sum(sls_sales), 0) AS revenue, coalesce(sum(sls_quantity), 0) AS quantity

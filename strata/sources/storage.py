@@ -71,6 +71,18 @@ class TableStore:
         self._point(layer, table, path)
         return self.read(layer, table)
 
+    def append_new(self, df: DataFrame, layer: str, table: str, key: list[str]) -> None:
+        """Add the rows of ``df`` whose ``key`` the table doesn't hold yet; creates the table if needed.
+
+        Running it again, also after a stop halfway, adds only what is missing.
+        """
+        if not self.exists(layer, table):
+            self.replace(df, layer, table)
+            return
+        new = df.join(self.read(layer, table).select(*key), key, "left_anti").select(*df.columns)
+        new.write.mode("append").parquet(self.location(layer, table))
+        self.spark.catalog.refreshTable(self.table_name(layer, table))
+
     def _point(self, layer: str, table: str, path: str) -> None:
         name = _quote(self.table_name(layer, table))
         if self.spark.catalog.tableExists(self.table_name(layer, table)):

@@ -246,6 +246,6 @@ class ExtractStreams:
 
 
 def stream_base(warehouse: str, landing_path: str) -> str:
-    """A stable folder for one landing path's streams, so a restart resumes from its checkpoints."""
-    digest = hashlib.sha1(os.path.abspath(landing_path).encode()).hexdigest()[:16]
+    """A stable folder for one landing path, as given, so a restart from any working directory resumes."""
+    digest = hashlib.sha1(landing_path.encode()).hexdigest()[:16]
     return f"{warehouse.rstrip('/')}/streams/{digest}"
