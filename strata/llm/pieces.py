@@ -14,6 +14,7 @@ Null and empty texts have no pieces, only the begin and end ids.
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,19 @@ from strata.llm.text import text_function
 
 MARKER = "▁"
 CHUNK = re.compile(r" *[^ \n]+|\n| +")
-MAX_CHUNKS = 500_000
+MAX_CHUNKS = 150_000
+
+
+@cache
+def _model(path: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
 class ChunkTable:
     """Ids of every distinct chunk, as packed 32-bit integers."""
 
     def __init__(self, model_path: str, max_chunks: int = MAX_CHUNKS):
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        self.model = _model(model_path)
         self.max_chunks = max_chunks
         self.ids: dict[str, bytes] = {}
         pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
@@ -80,12 +86,11 @@ def _each_ids(ids: pa.Array) -> Iterator[np.ndarray]:
 def decode_pieces(ids: Column | str, model_path: str) -> Column:
     """Text of an id array, by the library's decode; null as empty."""
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        for batch in batches:
-            yield pa.array([model.decode(x.tolist()) if len(x) else "" for x in _each_ids(batch)], pa.string())
+    def run(batch: pa.Array) -> pa.Array:
+        model = _model(model_path)
+        return pa.array([model.decode(x.tolist()) if len(x) else "" for x in _each_ids(batch)], pa.string())
 
-    return F.arrow_udf(run, "string").asNondeterministic()(ids)
+    return F.arrow_udf(run, "string")(ids)
 
 
 def packed_ids(ids: Column | str) -> Column:
