@@ -395,6 +395,7 @@ def stream_sales_extracts_to_bronze(spark: SparkSession, source_dir: str) -> Dat
     """Stream landed lines into raw sales rows (each file's earliest delivery, once); return all rows so far."""
     streams = _streams(spark, source_dir)
     streams.run_raw()
+    streams.publish_raw(f"{pipeline.BRONZE}.sales_stream_{streams.base.rpartition('/')[2]}")
     return streams.raw_rows()
 
 

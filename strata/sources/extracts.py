@@ -34,14 +34,16 @@ _INTEGER = r"^-?[0-9]+\z"
 STATUS_GOOD, STATUS_BAD, STATUS_EMPTY, STATUS_HEADER = "good", "bad", "empty", "header"
 
 
-def select_earliest_delivery(lines: DataFrame) -> DataFrame:
+def select_earliest_delivery(lines: DataFrame, log: DataFrame | None = None) -> DataFrame:
     """Lines of each file's earliest delivery, one row per (file, line number).
 
+    ``log`` holds all deliveries of these files if ``lines`` are only a part of them.
+
     The earliest receipt per file is a partial aggregation (one row per file
     per task), and the lines are then semi-joined to it, so a very large file
     is never gathered into one task.
     """
-    firsts = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    firsts = (lines if log is None else log).groupBy("file_name").agg(F.min("received_at").alias("received_at"))
     chosen = checked_join(lines, firsts, ["file_name", "received_at"], "left_semi")
     return chosen.dropDuplicates(["file_name", "line_no"])
 

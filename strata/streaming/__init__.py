@@ -5,7 +5,6 @@ from strata.streaming.extracts import (
     cleanse_extract_rows,
     daily_line_totals,
     daily_order_counts,
-    first_deliveries,
     stream_base,
 )
 
@@ -14,6 +13,5 @@ __all__ = [
     "cleanse_extract_rows",
     "daily_line_totals",
     "daily_order_counts",
-    "first_deliveries",
     "stream_base",
 ]

@@ -1,12 +1,11 @@
 """Continuous ingestion of the landing log of daily sales files.
 
-Three chained streaming queries, each writing to a file sink whose
-checkpoint and commit log make it exactly-once across restarts:
+Three chained streaming queries, each with a durable checkpoint, so that a
+restart resumes where the last run stopped and repeats no line:
 
-1. ``raw`` reads landed lines in arrival order, keeps each file's earliest
-   delivery with a stateful selection keyed by file name, and classifies
-   every line (good, bad, header, empty). Good lines are the raw sales rows;
-   bad lines are the quarantine.
+1. ``raw`` reads landed lines, keeps those of each file's earliest delivery
+   and classifies every line (good, bad, header, empty). Good lines are the
+   raw sales rows; bad lines are the quarantine.
 2. ``cleansed`` applies the silver sales rules to the good lines.
 3. ``daily_lines`` and ``daily_orders`` read the cleansed sink as streams and
    keep per-order-date totals in Spark's state store: a streaming
@@ -15,32 +14,34 @@ checkpoint and commit log make it exactly-once across restarts:
    totals whenever they arrive. Each micro-batch writes the complete (small,
    one row per date) result under its batch id.
 
-Nothing is dropped for lateness: the selection state keeps, per file, the
-receipt time of its first delivery (so a redelivery is recognised however
-late it lands) and the line numbers already emitted (so a delivery listed
-twice, or split across micro-batches, is emitted once).
+Nothing is dropped for lateness. Every micro-batch looks up the earliest
+receipt of its files in the whole landing log, so the choice of a delivery
+depends neither on the order of the landed parts nor on how they are batched.
+It adds only lines that the output doesn't hold yet, so a delivery listed
+twice, a repeated micro-batch and a landing file that was rewritten with more
+lines each add every line once.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.functions.cleanse import repair_price, repair_sales
 from strata.functions.dates import parse_int_date
-from strata.sources.extracts import FIELD_NAMES, STATUS_GOOD, classify_lines
+from strata.sources.extracts import (
+    FIELD_NAMES,
+    STATUS_GOOD,
+    classify_lines,
+    good_rows,
+    quarantine_rows,
+    select_earliest_delivery,
+)
 from strata.sources.schemas import EXTRACT_LINES, EXTRACT_SALES, SILVER_EXTRACT_SALES
 
-SELECTION_STATE = T.StructType(
-    [T.StructField("first_received_at", T.TimestampNTZType()), T.StructField("emitted", T.ArrayType(T.IntegerType()))]
-)
 CLASSIFIED_COLUMNS = ("file_name", "line_no", "line", "received_at", "status", "reason", *FIELD_NAMES)
 CLASSIFIED = T.StructType(
     EXTRACT_LINES.fields
@@ -57,13 +58,23 @@ DAILY_ORDERS = T.StructType(
 
 
 def landing_glob(path: str) -> str:
-    """A glob that matches exactly one landed file, or every file of a landing folder."""
-    if os.path.isdir(path):
-        return path
+    """A glob that matches exactly ``path``; streams accept a single landed file only as a glob."""
     head, dot, tail = path.rpartition(".")
     return f"{head}[{dot}]{tail}" if dot else path
 
 
+def log_version(spark: SparkSession, path: str) -> str:
+    """Names the contents of a landing log kept as one file; empty for a folder of landed files.
+
+    A stream never reads a file name twice. A single file that is rewritten
+    with more lines therefore needs a new checkpoint.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    single = files.filter(F.substring_index("path", "/", -1) == path.rstrip("/").rpartition("/")[2])
+    found = single.select(F.unix_micros("modificationTime").alias("modified"), "length").first()
+    return f"-{found.modified}-{found.length}" if found else ""
+
+
 def read_landing(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(EXTRACT_LINES)
     if max_files_per_trigger:
@@ -71,29 +82,6 @@ def read_landing(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(landing_glob(path))
 
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the lines of a file's earliest delivery that were not emitted before."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        first, emitted = state.get
-        first = pd.Timestamp(first)
-        emitted = set(emitted or [])
-    else:
-        first, emitted = rows["received_at"].min(), set()
-    chosen = rows[rows["received_at"] == first].drop_duplicates("line_no")
-    chosen = chosen[~chosen["line_no"].isin(emitted)]
-    emitted.update(int(n) for n in chosen["line_no"])
-    state.update((first.to_pydatetime(), sorted(emitted)))
-    yield chosen[list(EXTRACT_LINES.fieldNames())]
-
-
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Streaming selection of each file's earliest delivery, one row per line."""
-    return lines.groupBy("file_name").applyInPandasWithState(
-        _first_delivery, EXTRACT_LINES, SELECTION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def cleanse_extract_rows(good: DataFrame) -> DataFrame:
     """Silver sales rules on parsed extract rows (dates parsed, amount and price repaired)."""
     return good.select(
@@ -152,9 +140,8 @@ DEFAULT_FILES_PER_TRIGGER = 100
 class ExtractStreams:
     """The three streams over one landing path, with their checkpoints and sinks under ``base``.
 
-    Micro-batches read at most ``max_files_per_trigger`` landed files, so the
-    lines one file contributes to a batch (one group of the stateful
-    selection) are bounded by the batch, not by the data.
+    Micro-batches read at most ``max_files_per_trigger`` landed files, which
+    bounds the work that a stopped run repeats. Results don't depend on it.
     """
 
     def __init__(
@@ -183,10 +170,30 @@ class ExtractStreams:
         )
         query.awaitTermination()
 
+    def _append_classified(self, df: DataFrame) -> None:
+        df.write.mode("append").partitionBy("status").parquet(self._paths("raw")[0])
+
     def run_raw(self) -> None:
-        lines = read_landing(self.spark, self.landing_path, self.max_files_per_trigger)
-        classified = classify_lines(first_deliveries(lines)).select(*CLASSIFIED_COLUMNS)
-        self._run(classified, "raw")
+        _, checkpoint = self._paths("raw")
+        self._append_classified(self.spark.createDataFrame([], CLASSIFIED))  # so that the first batch finds a folder
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            log = spark.read.schema(EXTRACT_LINES).parquet(self.landing_path)
+            same_files = log.join(batch.select("file_name").distinct(), "file_name", "left_semi")
+            key = ["file_name", "line_no"]
+            stored = spark.read.schema(CLASSIFIED).parquet(self._paths("raw")[0]).select(*key)
+            new = select_earliest_delivery(batch, same_files).join(stored, key, "left_anti")
+            self._append_classified(classify_lines(new).select(*CLASSIFIED_COLUMNS))
+
+        query = (
+            read_landing(self.spark, self.landing_path, self.max_files_per_trigger)
+            .writeStream.option("checkpointLocation", checkpoint + log_version(self.spark, self.landing_path))
+            .foreachBatch(write)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
     def run_cleansed(self) -> None:
         raw_output, _ = self._paths("raw")
@@ -229,11 +236,19 @@ class ExtractStreams:
 
     def raw_rows(self) -> DataFrame:
         """Raw sales rows of every good line ingested so far."""
-        good = self.classified().filter(F.col("status") == STATUS_GOOD)
-        return good.select("file_name", "line_no", *FIELD_NAMES)
+        return good_rows(self.classified())
 
     def quarantine(self) -> DataFrame:
-        return self.classified().filter(F.col("status") == "bad").select("file_name", "line_no", "line", "reason")
+        return quarantine_rows(self.classified())
+
+    def publish_raw(self, table: str) -> None:
+        """Make the good lines readable as the catalog table ``table``; a later run adds to it."""
+        layer, _, name = table.rpartition(".")
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.raw_rows().schema)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
+        location = f"{self._paths('raw')[0]}/status={STATUS_GOOD}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{layer}`.`{name}` ({columns}) USING parquet LOCATION '{location}'")
+        self.spark.catalog.refreshTable(table)
 
     def cleansed_rows(self) -> DataFrame:
         return self._read("cleansed", SILVER_EXTRACT_SALES)
@@ -248,4 +263,4 @@ class ExtractStreams:
 def stream_base(warehouse: str, landing_path: str) -> str:
     """A stable folder for one landing path, as given, so a restart from any working directory resumes."""
     digest = hashlib.sha1(landing_path.encode()).hexdigest()[:16]
-    return f"{warehouse.rstrip('/')}/streams/{digest}"
+    return f"{warehouse.rstrip('/')}/sales_streams/{digest}"

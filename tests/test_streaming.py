@@ -5,6 +5,8 @@ import tempfile
 import time
 
 import duckdb
+import pandas as pd
+import pytest
 
 from strata.plans.reference import reference_sql
 from strata.streaming.extracts import ExtractStreams
@@ -66,3 +68,42 @@ def test_stream_matches_batch_across_restart(spark, sf_dir):
     again = ExtractStreams(spark, landing, base, max_files_per_trigger=1)
     again.run_raw()
     assert again.raw_rows().count() == resumed.raw_rows().count()
+
+
+def _delivery(file_name, received, amounts):
+    """Made-up lines of one delivered file: a header, then one order line per amount."""
+    lines = ["header", *(f"SO{i},P-1,7,20240102,20240109,20240114,{a},1,{a}" for i, a in enumerate(amounts))]
+    return [(file_name, i, line, pd.Timestamp(received)) for i, line in enumerate(lines, 1)]
+
+
+def _write_landed(path, rows, modified):
+    frame = pd.DataFrame(rows, columns=["file_name", "line_no", "line", "received_at"]).astype({"line_no": "int32"})
+    frame.to_parquet(path, index=False, coerce_timestamps="us")
+    os.utime(path, (modified, modified))
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 100])
+def test_earliest_delivery_wins_whatever_the_order_of_landed_parts(spark, tmp_path, files_per_trigger):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    early = _delivery("a.csv", "2024-01-03", [10, 20])
+    _write_landed(landing / "1.parquet", _delivery("a.csv", "2024-02-01", [99, 99, 99]), 1_000)
+    _write_landed(landing / "2.parquet", early, 2_000)
+    _write_landed(landing / "3.parquet", early + _delivery("b.csv", "2024-01-04", [30]), 3_000)
+    streams = ExtractStreams(spark, str(landing), str(tmp_path / "streams"), files_per_trigger)
+    streams.run_raw()
+    found = sorted((r.file_name, r.line_no, r.sls_sales) for r in streams.raw_rows().collect())
+    assert found == [("a.csv", 2, 10), ("a.csv", 3, 20), ("b.csv", 2, 30)]
+
+
+def test_lines_added_to_a_rewritten_landing_file_are_read_once(spark, tmp_path):
+    landing = tmp_path / "lines.parquet"
+    first, second = _delivery("a.csv", "2024-01-03", [10]), _delivery("b.csv", "2024-01-04", [30, 40])
+    for rows, modified, expected in [(first, 1_000, [10]), (first + second, 2_000, [10, 30, 40])]:
+        _write_landed(landing, rows, modified)
+        streams = ExtractStreams(spark, str(landing), str(tmp_path / "streams"))
+        streams.run_raw()
+        streams.run_cleansed()
+        streams.publish_raw("bronze.streamed_test_rows")
+        assert sorted(r.sls_sales for r in streams.cleansed_rows().collect()) == expected
+        assert sorted(r.sls_sales for r in spark.table("bronze.streamed_test_rows").collect()) == expected
