@@ -18,6 +18,7 @@ import inspect
 from strata import jobs
 from strata.plans.warehouse import AS_OF_CONF
 from strata.session import build_session
+from strata.sources.readers import SOURCE_FORMAT_CONF
 from strata.sources.storage import WAREHOUSE_CONF
 
 
@@ -32,14 +33,15 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="strata", description="Run a warehouse job.")
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("source_dir", help="folder holding the extracts as <name>.parquet")
+    parser.add_argument("source_dir", help="folder holding the extracts as <name>.parquet or <name>.csv")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the extracts")
     parser.add_argument("--as-of", help="run time, YYYY-MM-DD HH:MM:SS (default: now)")
     parser.add_argument("--warehouse", help="root folder of stored layers and stream checkpoints")
     parser.add_argument("--output", help="write the job's result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
     args = parser.parse_args(argv)
 
-    extra = {}
+    extra = {SOURCE_FORMAT_CONF: args.format}
     if args.as_of:
         extra[AS_OF_CONF] = args.as_of
     if args.warehouse:

@@ -416,6 +416,23 @@ def stream_daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame
     return streams.current_daily_totals()
 
 
+# Wide gold tables -------------------------------------------------------------------------------
+
+
+def flat_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and publish ``gold.flat_sales``: every sales line with its customer's and product's attributes."""
+    wh = Warehouse(spark, source_dir)
+    flat = analytics.flat_sales(wh.fact_sales, wh.customers, wh.products)
+    return _store(spark).replace(flat, pipeline.GOLD, "flat_sales")
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and publish ``gold.sales_cube``: sales by year, country and category with every subtotal."""
+    wh = Warehouse(spark, source_dir)
+    cube = analytics.sales_cube(wh.fact_sales, wh.customers, wh.products)
+    return _store(spark).replace(cube, pipeline.GOLD, "sales_cube")
+
+
 # Models -----------------------------------------------------------------------------------------
 
 

@@ -197,12 +197,14 @@ def top_products_by_category(fact: DataFrame, products: Keyed, k: int = 5) -> Da
 
 def top_customers_by_revenue(fact: DataFrame, customers: Keyed, k: int = 10) -> DataFrame:
     """The k customers with the highest revenue, ties included."""
-    per_customer = fact.filter(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+    # Materialised once: finding the k-th value and selecting the rows both read the sums.
+    per_customer = checkpointed(fact.filter(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         _sum0("sales_amount").alias("total_sales")
-    )
+    ))
     top = top_k_global(per_customer, "total_sales", k, rank_col="sales_rank")
     attrs = customers.df.select("customer_key", "customer_number", "first_name", "last_name", "country")
-    named = top.join(attrs, "customer_key", "left")
+    wanted = checked_join(attrs, top.select("customer_key"), "customer_key", "left_semi")
+    named = checked_join(top, wanted, "customer_key", "left")
     return named.select(
         "customer_key", "customer_number", "first_name", "last_name", "country", "total_sales", "sales_rank"
     )
@@ -221,8 +223,8 @@ def sales_by_country_year(fact: DataFrame, customers: Keyed) -> DataFrame:
     per_order = _dated(fact).groupBy("customer_key", F.year("order_date").alias("year"), "order_number").agg(
         _sum0("sales_amount").alias("sales")
     )
-    countries = customers.df.select("customer_key", "country")
-    located = checked_join(per_order, countries, "customer_key", "left", customers.row_count)
+    countries = customers.df.select(F.col("customer_key").alias("_dim_customer_key"), "country")
+    located = lookup_join(per_order, countries, "customer_key", "_dim_customer_key", "left", customers.row_count)
     return located.groupBy("country", "year").agg(
         _sum0("sales").alias("total_sales"),
         F.countDistinct("customer_key").alias("customers"),
@@ -403,7 +405,9 @@ def rfm_scores(fact: DataFrame, as_of: _dt.datetime) -> DataFrame:
     ):
         worse, total = strictly_worse_counts(measures, value, "_worse", worse_is_larger)
         bucket = (F.lit(1) + F.floor(F.col("_worse") * 5 / F.lit(max(total, 1)))).cast("int")
-        scored = scored.join(worse.select(value, bucket.alias(score)), value, "left")
+        # Many customers share a frequency or an amount, so the value is a hot key.
+        scores = worse.select(F.col(value).alias(f"_{value}"), bucket.alias(score))
+        scored = lookup_join(scored, scores, value, f"_{value}", "left").drop(f"_{value}")
     return scored.select(
         "customer_key", F.col("recency_days").cast("int").alias("recency_days"), "frequency", "monetary",
         "r_score", "f_score", "m_score",
@@ -437,9 +441,9 @@ def frequent_products(sales: DataFrame, support: float = 0.01) -> DataFrame:
     shuffle carries one row per product per task, which is cheaper than a
     sketch and meets any error bound.
     """
-    per_product = sales.groupBy(match_key("sls_prd_key").alias("product")).agg(
+    per_product = checkpointed(sales.groupBy(match_key("sls_prd_key").alias("product")).agg(
         F.count(F.lit(1)).alias("approx_lines")
-    )
+    ))
     total = per_product.agg(F.coalesce(F.sum("approx_lines"), F.lit(0))).first()[0]
     return per_product.filter(F.col("approx_lines") >= F.lit(support * total))
 
@@ -504,7 +508,7 @@ def margin_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame:
     without a valid version and its revenue are reported as ``uncosted_quantity``
     and ``uncosted_revenue`` and don't count towards the margin; lines without an order date are left out.
     """
-    daily = (
+    daily = checkpointed(
         sales.filter(F.col("sls_order_dt").isNotNull())
         .groupBy(match_key("sls_prd_key").alias("product_number"), F.col("sls_order_dt").alias("order_date"))
         .agg(_sum0("sls_sales").alias("revenue"), _sum0("sls_quantity").alias("quantity"))
@@ -532,3 +536,36 @@ def margin_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0)).cast("long").alias("cost_of_goods"),
     )
     return per_year.withColumn("margin", F.col("revenue") - F.col("uncosted_revenue") - F.col("cost_of_goods"))
+
+
+def flat_sales(fact: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
+    """Every fact row with all attributes of its customer and product; a NULL key gives NULL attributes."""
+    flat = fact
+    for dimension, key in ((customers, "customer_key"), (products, "product_key")):
+        attributes = dimension.df.withColumnRenamed(key, f"_{key}")
+        flat = lookup_join(flat, attributes, key, f"_{key}", "left", dimension.row_count).drop(f"_{key}")
+    return flat
+
+
+def sales_cube(fact: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
+    """Sales by order year, customer country and product category, with every subtotal and the grand total.
+
+    An unknown year, country or category is a group of its own; the ``all_``
+    columns tell it from a total over the column. Lines are summed per order
+    and customer first, because the cube copies each of its rows eight times.
+    """
+    countries = customers.df.select(F.col("customer_key").alias("_customer_key"), "country")
+    categories = products.df.select(F.col("product_key").alias("_product_key"), "category")
+    located = lookup_join(fact, countries, "customer_key", "_customer_key", "left", customers.row_count)
+    lines = lookup_join(located, categories, "product_key", "_product_key", "left", products.row_count)
+    per_order = lines.groupBy(
+        F.year("order_date").alias("year"), "country", "category", "order_number", "customer_key"
+    ).agg(_sum0("sales_amount").alias("sales"), _sum0("quantity").alias("quantity"))
+    totalled = {"all_years": "year", "all_countries": "country", "all_categories": "category"}
+    return per_order.cube("year", "country", "category").agg(
+        *[(F.grouping(column) == 1).alias(name) for name, column in totalled.items()],
+        _sum0("sales").alias("total_sales"),
+        _sum0("quantity").alias("total_quantity"),
+        F.countDistinct("order_number").alias("orders"),
+        F.countDistinct("customer_key").alias("customers"),
+    )

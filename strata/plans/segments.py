@@ -45,7 +45,8 @@ def cluster_rows(df: DataFrame, features: tuple[str, ...], k: int, seed: int = 7
 
 def customer_clusters(fact: DataFrame, as_of: _dt.datetime, k: int = 4, seed: int = 7) -> DataFrame:
     """Per buying customer: recency, frequency, monetary and its segment (0 = highest spending)."""
-    measures = customer_measures(fact, as_of).select(
+    # Materialised once: scaling and clustering both read the measures.
+    measures = checkpointed(customer_measures(fact, as_of).select(
         "customer_key", F.col("recency_days").cast("int").alias("recency_days"), "frequency", "monetary"
-    )
+    ))
     return cluster_rows(measures, MEASURES, k, seed, rank_by="monetary")

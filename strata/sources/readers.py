@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 from strata.sources.schemas import BRONZE, EXTRACT_LINES
 
 
+SOURCE_FORMAT_CONF = "spark.strata.sourceFormat"
+
+
 class SchemaMismatch(ValueError):
     """A source does not have its declared columns and types."""
 
@@ -46,7 +49,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str |
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One of the six CRM/ERP extracts, as ``<source_dir>/<name>.parquet``."""
+    """One of the six CRM/ERP extracts, as ``<source_dir>/<name>.parquet``, or ``.csv`` if the session says so."""
+    if spark.conf.get(SOURCE_FORMAT_CONF, "parquet") == "csv":
+        return csv_bulk_load(spark, source_path(source_dir, name, "csv"), BRONZE[name])
     return read_table(spark, source_path(source_dir, name), BRONZE[name], name)
 
 
