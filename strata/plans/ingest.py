@@ -13,7 +13,6 @@ from strata.sources.extracts import (
     business_day,
     classify_lines,
     good_rows,
-    quarantine_rows,
     select_earliest_delivery,
 )
 
@@ -28,10 +27,6 @@ def ingest_sales_extracts(lines: DataFrame) -> DataFrame:
     return good_rows(parsed_extract_lines(lines))
 
 
-def quarantined_extract_lines(lines: DataFrame) -> DataFrame:
-    return quarantine_rows(parsed_extract_lines(lines))
-
-
 def extract_file_audit(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per landed file: business day, first arrival, deliveries, line counts and days late.
 

@@ -2,7 +2,7 @@
 
 from strata.sources.readers import SchemaMismatch, conform, csv_bulk_load, read_extract_lines, read_source, read_table
 from strata.sources.schemas import BRONZE, GOLD, SILVER, SOURCE_TABLES
-from strata.sources.storage import TableStore, full_refresh, publish_views, warehouse_dir
+from strata.sources.storage import TableStore, publish_views, warehouse_dir
 
 __all__ = [
     "BRONZE",
@@ -13,7 +13,6 @@ __all__ = [
     "TableStore",
     "conform",
     "csv_bulk_load",
-    "full_refresh",
     "publish_views",
     "read_extract_lines",
     "read_source",

@@ -111,11 +111,6 @@ class TableStore:
         return path
 
 
-def full_refresh(store: TableStore, df: DataFrame, layer: str, table: str) -> DataFrame:
-    """Replace ``layer.table`` with ``df`` (staged write, then catalog switch); returns the stored table."""
-    return store.replace(df, layer, table)
-
-
 def publish_views(spark: SparkSession, objects: dict[str, DataFrame]) -> None:
     """Make DataFrames queryable by name in SQL (session views), replacing earlier ones."""
     for name, df in objects.items():
