@@ -149,10 +149,10 @@ def ablations(failed_bits: DataFrame, policy: str, bits_col: str = "failed") ->
 def keep_good(docs: DataFrame, text_col: str = "text", policy: str = "strict-1") -> DataFrame:
     """The documents that pass the policy, with their columns unchanged.
 
-    The random part of the condition is always true. It keeps the optimizer
-    from pushing the filter below the projections that measure the text,
-    where it would measure everything a second time.
+    The verdict includes a row number, which is never negative. The optimizer
+    doesn't move a filter below a column that numbers rows; otherwise it would
+    write the measurements into the filter, once for every place that reads them.
     """
-    into = unused_name(docs, "_ledger")
-    kept = passes(F.col(into)["failed"], policy) & (F.rand() >= 0)
-    return rule_ledger(docs, text_col, into).filter(kept).drop(into)
+    into, kept = unused_name(docs, "_ledger"), unused_name(docs, "_kept")
+    verdict = (F.monotonically_increasing_id() >= 0) & passes(F.col(into)["failed"], policy)
+    return rule_ledger(docs, text_col, into).withColumn(kept, verdict).filter(kept).drop(into, kept)
