@@ -81,7 +81,7 @@ def _blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> I
     count = math.ceil(total / block_bytes) or 1
     for block in range(count):
         rows = items if count == 1 else items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == block)
-        yield [(row["id"], bytes(row["text"])) for row in rows.toLocalIterator()]
+        yield [(row["id"], bytes(row["text"])) for row in rows.collect()]
 
 
 def covered(spans: Column) -> Column:
