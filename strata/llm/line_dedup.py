@@ -1,29 +1,32 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
 Lines are normalised (A-Z in lower case, digits as one symbol, punctuation
-dropped) and fingerprinted: a hash of the normalised words, and the SimHash of
-their pairs.
-Lines with equal hashes are one class. Classes are near-duplicates if their
-SimHashes differ in at most MAX_BITS bits and their normalised texts have an
-edit similarity of ``similarity`` or more; of every connected group of
-classes one occurrence stays, the first by document id and position.
-
-With 64 bits cut into MAX_BITS + 2 blocks, two such SimHashes agree in at
-least two whole blocks, so classes are joined on pairs of blocks (about 26
-bits, few chance meetings). Only numbers take part in this join. Classes that
-meet another within MAX_BITS fetch their text, are dealt out again by block
-pair and are verified, skipping pairs that are already connected. A block
-pair with many members is split into sub-blocks whose combinations are
-verified in separate tasks, so no task gets an unbounded group and no pair
-is lost.
+dropped). Lines with equal words are one class. Classes are near-duplicates if
+their normalised texts have an edit similarity of ``similarity`` or more; of
+every connected group of classes one occurrence stays, the first by document
+id and position.
+
+An edit leaves other parts of the line as they were, so classes are compared if
+they share a part. The parts of a line are its beginning and its end, and SAMPLES
+runs of WINDOW words drawn by hash, so that similar lines draw the same ones.
+If two similar lines differ in a single stretch, the beginning or the end
+before or behind it is long enough to be shared, whatever the stretch holds. If
+edits are scattered, the lines meet in a drawn run with high probability.
+
+Where a shared part stands bounds the distance from below: text before and
+behind it can differ in length by no more than the edits allowed. This settles most
+chance meetings from numbers alone. Only the other classes fetch their text
+and are verified, skipping pairs that are already connected. A part with many
+members is split into sub-blocks whose combinations are verified in separate
+tasks, so no task gets an unbounded group and no pair is lost.
 
 Lines without any word are no duplicates and stay. Rows equal in id and text
 count as one document; rows with a null id stay as they are and remove
 nothing. Null texts stay null.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -36,56 +39,99 @@ from strata.llm.word_hashes import mix, run_hashes, word_spans, _BYTE_VALUES
 from strata.operators.joins import checked_join
 from strata.operators.keys import checkpointed
 
-MAX_BITS = 3
 SIMILARITY = 0.8
-GROUP = 1_000  # members of a block pair that one task compares at once
+WINDOW = 4
+SAMPLES = 8
+GROUP = 1_000  # members of a part that one task compares at once
 
 _DIGIT, _BREAK = ord("0"), ord("\n")
 _NORMAL = bytes(
     i if i >= 128 or i == _BREAK or chr(i).islower() else i + 32 if chr(i).isupper() else _DIGIT if chr(i).isdigit() else 32
     for i in range(256)
 )
-_MARKS = "array<struct<line:bigint,simhash:bigint,at:int>>"
+_DRAWS = np.random.default_rng(20_012).integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
+_PARTS = "array<struct<part:bigint,before:int>>"
+_PART = pa.struct([("part", pa.int64()), ("before", pa.int32())])
+_MARKS = f"array<struct<line:bigint,at:int,length:int,parts:{_PARTS}>>"
 
 
 def normal_line(text: bytes) -> bytes:
     return b" ".join(text.translate(_NORMAL).split())
 
 
-def _word_pairs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Hashes of each word with the one before it. Single words would let the commonest ones decide the SimHash."""
-    before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])
-    before[first] = 0
-    return mix(words + mix(before, seed=3))
+def _ends(values: np.ndarray, chars: np.ndarray, first: np.ndarray, length: np.ndarray, similarity: float) -> tuple:
+    """(parts, characters before them), four a line: its beginning and its end, in two sizes.
 
-
-def _simhashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Bits set in more than half of the hashes of each run of words; ``first`` holds where the runs begin."""
-    bits = np.unpackbits(words.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    counts = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
-    sizes = np.diff(np.append(first, len(words)))
-    return np.packbits(2 * counts > sizes[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
-
-
-def line_marks(text: Column | str) -> Column:
-    """For every line with a word: the hash of its normalised words, their SimHash, and the line's number from 0."""
+    Sizes go by levels of length, one level for each factor of 1 / similarity.
+    Similar lines are at most one level apart, so with its own level and the one
+    below, each line shares a level with the other.
+    """
+    similarity = min(max(similarity, 0.1), 0.95)
+    own = np.floor(np.log(length) / -math.log(similarity))
+    salts, before, after = [], [], []
+    for level in (own, own - 1):
+        least = np.ceil(similarity ** -level - 1e-9)
+        size = np.clip(np.ceil(similarity * least / 2 - 1e-9).astype(np.int64), 1, length)
+        for side, start in enumerate((np.zeros_like(size), length - size)):
+            salts.append(mix((2 * level + side + 2).astype(np.uint64)))
+            before.append(start)
+            after.append(start + size)
+    found = run_hashes(values, chars[first + before].ravel(), chars[first + after].ravel()).reshape(4, -1)
+    return mix(found + np.array(salts), seed=1).T, np.array(before).T
+
+
+def _drawn(windows: np.ndarray, line: np.ndarray, at: np.ndarray, lines: int) -> tuple:
+    """(parts, characters before them, whether there are any), SAMPLES a line: the windows of the least hashes."""
+    parts, before = np.zeros((lines, SAMPLES), np.uint64), np.zeros((lines, SAMPLES), np.int64)
+    held, first, sizes = np.unique(line, return_index=True, return_counts=True)
+    for i, factor in enumerate(_DRAWS if len(held) else ()):
+        drawn = windows * factor
+        least = np.minimum.reduceat(drawn, first)
+        where = np.flatnonzero(drawn == np.repeat(least, sizes))[::-1]
+        before[line[where], i] = at[where]  # the first of equal windows is written last
+        parts[held, i] = mix(least, seed=i + 2)
+    return parts, before, np.repeat(np.isin(np.arange(lines), held)[:, None], SAMPLES, axis=1)
+
+
+def mark_lines(lines: list[bytes], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Hash, length in characters, and parts of normalised lines that have a word."""
+    if not lines:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), pa.array([], pa.list_(_PART))
+    data = np.frombuffer(b"\n".join(lines) + b"\n", np.uint8)
+    values, chars = _BYTE_VALUES[data], np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    ends = np.flatnonzero(data[chars[:-1]] == _BREAK)
+    begins = np.append(0, ends[:-1] + 1)
+    starts, stops = word_spans(data)
+    words = mix(run_hashes(values, starts, stops))
+    line = np.searchsorted(chars[ends], starts)
+    first = np.searchsorted(line, np.arange(len(lines) + 1))
+    whole = np.flatnonzero(line[: max(0, len(line) - WINDOW + 1)] == line[WINDOW - 1:])
+    windows, held = mix(run_hashes(words, whole, whole + WINDOW)), line[whole]
+    parts, before = _ends(values, chars, begins, ends - begins, similarity)
+    more, more_before, there = _drawn(windows, held, np.searchsorted(chars, starts[whole]) - begins[held], len(lines))
+    there = np.concatenate([np.ones(parts.shape, bool), there], axis=1)
+    fields = {
+        "part": np.concatenate([parts, more], axis=1)[there].view(np.int64),
+        "before": np.concatenate([before, more_before], axis=1)[there].astype(np.int32),
+    }
+    offsets = np.append(0, np.cumsum(there.sum(axis=1))).astype(np.int32)
+    flat = struct_array(fields, {"part": pa.int64(), "before": pa.int32()})
+    return mix(run_hashes(words, first[:-1], first[1:])), ends - begins, pa.ListArray.from_arrays(pa.array(offsets), flat)
+
+
+def line_marks(text: Column | str, similarity: float = SIMILARITY) -> Column:
+    """For every line with a word: the hash of its normalised words, its number from 0, its length and its parts."""
 
     def prepare():
         def compute(texts: list[bytes]) -> pa.Array:
-            data = np.frombuffer(b"\n".join(texts).translate(_NORMAL), np.uint8)
-            starts, ends = word_spans(data)
-            breaks = np.flatnonzero(data == _BREAK)
-            words = mix(run_hashes(_BYTE_VALUES[data], starts, ends))
-            line, first = np.unique(np.searchsorted(breaks, starts), return_index=True)
-            own = run_hashes(words, first, np.append(first, len(words))[1:]) if len(first) else words
-            simhash = _simhashes(_word_pairs(words, first), first) if len(first) else words
-            text_lines = np.cumsum([0, *(t.count(b"\n") + 1 for t in texts)])
-            offsets = np.searchsorted(line, text_lines).astype(np.int32)
-            at = line - np.repeat(text_lines[:-1], np.diff(offsets))
+            found = [[(at, n) for at, line in enumerate(t.split(b"\n")) if (n := normal_line(line))] for t in texts]
+            line, length, parts = mark_lines([n for lines in found for _, n in lines], similarity)
+            at = np.array([at for lines in found for at, _ in lines], np.int32)
             marks = struct_array(
-                {"line": mix(own).view(np.int64), "simhash": simhash.view(np.int64), "at": at.astype(np.int32)},
-                {"line": pa.int64(), "simhash": pa.int64(), "at": pa.int32()},
+                {"line": line.view(np.int64), "at": at, "length": length.astype(np.int32), "parts": parts},
+                {"line": pa.int64(), "at": pa.int32(), "length": pa.int32()},
             )
+            offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), marks)
 
         return compute
@@ -112,100 +158,113 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def _shared_start(a: str, b: str) -> int:
+    """Length of the longest common prefix."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
 def similar(a: str, b: str, similarity: float) -> bool:
     """Whether 1 - distance / longer length reaches ``similarity``."""
     longer = max(len(a), len(b))
     allowed = (1 - similarity) * longer + 1e-9
-    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+    if abs(len(a) - len(b)) > allowed:
+        return False
+    start = _shared_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _shared_start(a[::-1], b[::-1])
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    return max(len(a), len(b)) <= allowed or edit_distance(a, b) <= allowed
+
+
+def _may_be_similar(before: np.ndarray, length: np.ndarray, i: int, similarity: float) -> np.ndarray:
+    """Whether members up to i can be similar to member i, given what stands before and behind the part they share."""
+    moved, longer = before[:i] - before[i], length[:i] - length[i]
+    return np.abs(moved) + np.abs(longer - moved) <= (1 - similarity) * np.maximum(length[:i], length[i]) + 1e-9
 
 
-def group_links(lines: np.ndarray, simhashes: np.ndarray, texts: list[str], similarity: float) -> list[tuple[int, int]]:
+def group_links(
+    lines: np.ndarray, before: np.ndarray, length: np.ndarray, texts: list[str], similarity: float
+) -> list[tuple[int, int]]:
     """Links that connect all similar members; pairs that are connected already aren't compared."""
     root = np.arange(len(lines))
     links = []
     for i in range(1, len(lines)):
-        near = np.bitwise_count(simhashes[:i] ^ simhashes[i]) <= MAX_BITS
-        for j in np.flatnonzero(near):
+        for j in np.flatnonzero(_may_be_similar(before, length, i, similarity)):
             if root[i] != root[j] and similar(texts[i], texts[j], similarity):
                 links.append((int(lines[i]), int(lines[j])))
                 root[root == root[i]] = root[j]
     return links
 
 
-def _block_pairs(simhash: Column) -> Column:
-    """The values of every two of MAX_BITS + 2 blocks of the SimHash, with the pair's number."""
-    edges = np.linspace(0, 64, MAX_BITS + 3).astype(int)
-    blocks = [(1 << int(b)) - (1 << int(a)) for a, b in zip(edges, edges[1:], strict=False)]
-    masks = [sum(pair) for pair in combinations(blocks, 2)]
-    return F.array(*[
-        F.struct(F.lit(i).cast("tinyint").alias("pair"), simhash.bitwiseAND(F.lit(m - 2**64 if m >> 63 else m)).alias("bits"))
-        for i, m in enumerate(masks)
-    ])
-
-
 def _meeting(classes: DataFrame) -> DataFrame:
-    """(pair, bits, n, line, simhash) of the classes that may be near another one in their block pair.
-
-    Most chance meetings are of two classes, whose distance follows from the
-    smallest and the largest SimHash; they end here.
-    """
-    dealt = classes.select("line", "simhash", F.inline(_block_pairs(F.col("simhash"))))
-    met = dealt.groupBy("pair", "bits").agg(
-        F.count("*").alias("n"), F.min("simhash").alias("least"), F.max("simhash").alias("most")
-    )
-    near = F.bit_count(F.col("least").bitwiseXOR(F.col("most"))) <= MAX_BITS
-    shared = checkpointed(met.filter((F.col("n") > 2) | (F.col("n") == 2) & near).select("pair", "bits", "n"))
-    return checked_join(dealt, shared, ["pair", "bits"], "inner", right_rows=shared.count())
+    """(part, n, line, before, length) of the classes that share a part with another one."""
+    dealt = classes.select("line", "length", F.inline("parts"))
+    met = dealt.groupBy("part").agg(F.count("*").alias("n"))
+    shared = checkpointed(met.filter("n > 1"))
+    return checked_join(dealt, shared, ["part"], "inner", right_rows=shared.count())
 
 
 def _sub_blocks(meeting: DataFrame) -> DataFrame:
-    """Deal large block pairs into sub-blocks: every two members meet in exactly one or more (i, j) groups."""
+    """Deal parts with many members into sub-blocks: every two members meet in exactly one or more (i, j) groups."""
     parts = F.ceil(F.col("n") / GROUP).cast("int")
     own = F.pmod(F.xxhash64("line"), parts).cast("int")
     others = F.sequence(F.lit(0), parts - 1)
     return meeting.withColumn("own", own).withColumn("other", F.explode(others)).select(
-        "pair", "bits", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "line", "simhash"
+        "part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "line", "before", "length"
     )
 
 
-_GROUP_KEY = ["pair", "bits", "i", "j"]
-
-
-def _members(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-    """Lines, SimHashes and all fields of each list's members."""
+def _members(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
+    """Lines, characters before the shared part, lengths and all fields of each list's members."""
     fields, offsets = lists.values, lists.offsets.to_numpy()
-    line, simhash = fields.field("line").to_numpy(), fields.field("simhash").to_numpy().view(np.uint64)
+    numbers = [fields.field(name).to_numpy() for name in ("line", "before", "length")]
     for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-        yield line[a:b], simhash[a:b], fields[a:b]
-
-
-def _near_members(lists: pa.Array) -> pa.Array:
-    """The members of each list that have another within MAX_BITS."""
-    near = ((line, np.bitwise_count(simhash[:, None] ^ simhash) <= MAX_BITS) for line, simhash, _ in _members(lists))
-    return pa.array([line[pairs.sum(axis=1) > 1] for line, pairs in near], pa.list_(pa.int64()))
+        yield *(x[a:b] for x in numbers), fields[a:b]
 
 
 def near_lines(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between classes whose lines are near-duplicates."""
-    groups = _sub_blocks(_meeting(classes))
-    member = F.struct("line", "simhash")
-    near = F.arrow_udf(_near_members, "array<bigint>").asNondeterministic()
-    close = groups.groupBy(*_GROUP_KEY).agg(F.collect_list(member).alias("members")).filter(F.size("members") > 1)
-    close = checkpointed(close.select(*_GROUP_KEY, F.explode(near("members")).alias("line")))
-    wanted = classes.join(close.select("line").distinct(), "line").select("line", "simhash", "id", "text_hash", "at")
+
+    def near(lists: pa.Array) -> pa.Array:
+        """The members of each list that may be similar to another, by line; ``before`` counts from the least one."""
+        found = []
+        for line, before, length, _ in _members(lists):
+            kept = np.zeros(len(line), bool)
+            for i in range(1, len(line)):
+                others = _may_be_similar(before, length, i, similarity)
+                kept[:i] |= others
+                kept[i] |= others.any()
+            kept = np.flatnonzero(kept)
+            kept = kept[np.argsort(line[kept])]
+            # Of two members it is known that they may be similar, wherever the part stands.
+            moved = before[kept] - before[kept].min() if len(kept) > 2 else np.zeros(len(kept), np.int32)
+            found.append([{"line": a, "before": b, "length": c} for a, b, c in zip(line[kept], moved, length[kept], strict=True)])
+        return pa.array(found, pa.list_(pa.struct([("line", pa.int64()), ("before", pa.int32()), ("length", pa.int32())])))
+
+    near_members = F.arrow_udf(near, "array<struct<line:bigint,before:int,length:int>>").asNondeterministic()
+    groups = _sub_blocks(_meeting(classes)).groupBy("part", "i", "j")
+    close = groups.agg(F.collect_list(F.struct("line", "before", "length")).alias("members")).filter(F.size("members") > 1)
+    # Similar lines share several parts; the same members in the same places need one look.
+    close = close.select(near_members("members").alias("members")).filter(F.size("members") > 1).distinct()
+    close = checkpointed(close.select(F.xxhash64("members").alias("group"), F.inline("members")))
+    wanted = classes.join(close.select("line").distinct(), "line").select("line", "id", "text_hash", "at")
     raw = docs.select("id", F.xxhash64("text").alias("text_hash"), "text")
-    lines = raw.join(wanted, ["id", "text_hash"]).select("line", "simhash", F.split("text", "\n")[F.col("at")].alias("raw"))
+    lines = raw.join(wanted, ["id", "text_hash"]).select("line", F.split("text", "\n")[F.col("at")].alias("raw"))
 
     def verify(lists: pa.Array) -> pa.Array:
         found = []
-        for line, simhash, fields in _members(lists):
+        for line, before, length, fields in _members(lists):
             texts = [normal_line(t.encode()).decode() for t in fields.field("raw").to_pylist()]
-            found.append([{"a": a, "b": b} for a, b in group_links(line, simhash, texts, similarity)])
+            found.append([{"a": a, "b": b} for a, b in group_links(line, before, length, texts, similarity)])
         return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     verified = F.arrow_udf(verify, "array<struct<a:bigint,b:bigint>>").asNondeterministic()
-    members = close.join(lines.dropDuplicates(["line"]), "line").groupBy(*_GROUP_KEY).agg(
-        F.collect_list(F.struct("line", "simhash", "raw")).alias("members")
+    members = close.join(lines.dropDuplicates(["line"]), "line").groupBy("group").agg(
+        F.collect_list(F.struct("line", "before", "length", "raw")).alias("members")
     )
     return members.select(F.inline(verified("members"))).distinct()
 
@@ -214,13 +273,13 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: floa
     """(id, text_hash, repeats): per document, the numbers of the lines that an earlier line stands for."""
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = checkpointed(
-        texts.select("id", F.xxhash64("text").alias("text_hash"), line_marks("text").alias("marks"))
+        texts.select("id", F.xxhash64("text").alias("text_hash"), line_marks("text", similarity).alias("marks"))
         .select("id", "text_hash", F.inline("marks"))
     )
     place = F.struct("id", "text_hash", "at")
     classes = checkpointed(
-        lines.groupBy("line").agg(F.min(place).alias("place"), F.min("simhash").alias("simhash"), F.count("*").alias("n"))
-        .select("line", "simhash", "n", "place.*")
+        lines.groupBy("line").agg(F.min(F.struct("id", "text_hash", "at", "length", "parts")).alias("first"), F.count("*").alias("n"))
+        .select("line", "n", "first.*")
     )
     group = connected_components(near_lines(texts, classes, similarity))
     grouped = classes.join(group, classes["line"] == group["node"]).select("line", "component", place.alias("place"))
