@@ -45,11 +45,16 @@ CLASSES = (
 )
 KINDS = ("assign", "access", "hex", *(c.kind for c in CLASSES))
 
+# Letters in the order of words (lower, Capitalised, camelCase or upper case), with numbers around them. Slashes are
+# common in base64 too, so a path needs such words between all of them. Nothing is tried twice: time stays linear.
+_WORD = r"[0-9]*+[A-Z]*+[a-z]*+(?:[A-Z][a-z]++)*+[A-Z]?+[0-9]*+[a-z]*+[0-9]*+"
+_NAME = rf"{_WORD}(?:[_=+-]++{_WORD})*+"
+
 #: Random-looking strings that are no secrets: UUIDs, dates and counters with separators, paths, documentation samples.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9_/=+-]+",
-    r".*/.*/.*/.*",
+    rf"{_NAME}(?:/{_NAME}){{3,}}+",
     r".*EXAMPLE.*",
 )
 
