@@ -131,25 +131,36 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """(id, fingerprint, component_id) per document; component_id is the smallest id reachable over links."""
+    """(id, fingerprint, component_id, component_fingerprint) per document.
+
+    component_id is the smallest id reachable over links, component_fingerprint the smallest fingerprint it has there.
+    """
     prints = checkpointed(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, size).alias("fingerprint")))
     firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     linked = connected_components(fingerprint_links(firsts, max_bits))
     classes = firsts.join(linked, firsts["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    ids = classes.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select("id", "fingerprint", "component_id")
+    smallest = classes.groupBy("component").agg(F.min(F.struct("first", "fingerprint")).alias("least"))
+    ids = classes.join(smallest, "component").select(
+        "fingerprint", F.col("least.first").alias("component_id"), F.col("least.fingerprint").alias("component_fingerprint")
+    )
+    return prints.join(ids, "fingerprint").select("id", "fingerprint", "component_id", "component_fingerprint")
 
 
-def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def keep_one_each(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE, max_bits: int = MAX_BITS
+) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates, columns unchanged.
 
-    Rows that repeat an id count once. Rows with a null id can't be ranked and stay.
+    Rows that repeat an id count once if their texts are near-duplicates too. Rows with a null id can't be ranked and stay.
     """
-    found = near_duplicates(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, **options)
-    key = unused_name(docs, "_kept_id")
-    kept = found.filter("id = component_id").select(F.col("id").alias(key)).distinct()
-    first = docs.join(kept, docs[id_col] == kept[key]).drop(key).dropDuplicates([id_col])
-    return first.unionByName(docs.filter(F.col(id_col).isNull()))
+    ranked = docs.filter(F.col(id_col).isNotNull())
+    found = near_duplicates(ranked, id_col, text_col, size, max_bits)
+    key, kept_print, own = (unused_name(docs, name) for name in ("_kept_id", "_kept_fingerprint", "_fingerprint"))
+    kept = found.filter("id = component_id AND fingerprint = component_fingerprint").select(
+        F.col("id").alias(key), F.col("fingerprint").alias(kept_print)
+    ).distinct()
+    rows = ranked.withColumn(own, fingerprint(text_col, size))
+    first = rows.join(kept, (rows[id_col] == kept[key]) & (rows[own] == kept[kept_print])).dropDuplicates([id_col, own])
+    return first.select(*docs.columns).unionByName(docs.filter(F.col(id_col).isNull()))
