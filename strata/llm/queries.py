@@ -1,12 +1,15 @@
 """The corpus jobs by table folder: each applies an operator, with production settings, to whole tables."""
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import context_tree, decontamination, line_dedup, pieces, quality_rules, secret_scan, simhash_dedup
-from strata.llm import substring_dedup, token_counts, toxicity
+from strata.llm import chat_format, context_tree, decontamination, line_dedup, pieces, quality_rules, secret_scan
+from strata.llm import simhash_dedup, source_divergence, substring_dedup, token_counts, toxicity, whitening
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -123,3 +126,72 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(5, 1)
     docs = _texts(spark, folder)
     return context_tree.score_texts(docs.withColumn("held_out", held_out), docs.filter(~held_out))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Divergence in word use between the sources of each language, and the terms typical of each source."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+GRID = 64
+GRID_OFFSET = 1_000_000
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Leading whitened components of every embedding, on a grid of 1/64.
+
+    Embeddings that are null or hold null or non-finite entries are left out.
+    """
+    entries = F.col("embedding")
+    finite = F.forall(entries, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    points = _table(spark, folder, "embeddings").filter(finite).select(
+        "vec_id", F.transform(entries, lambda c: F.floor(c.cast("double") * GRID) + GRID_OFFSET).alias("point")
+    )
+    whitened, fitted, error = whitening.whiten(points, "point")
+    explained = F.array(*(F.lit(float(v / fitted.total_variance)) for v in fitted.variances)).cast("array<double>")
+    sums = F.array(*map(F.lit, fitted.sums)).cast("array<bigint>")
+    squares = F.zip_with("point", sums, lambda x, s: (fitted.count * x - s) * (fitted.count * x - s))
+    return whitened.select(
+        "vec_id",
+        F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, square: total + square).alias("deviation"),
+        F.posexplode("whitened").alias("at", "whitened"),
+    ).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of formatted chats; the parts of a long chat follow each other."""
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def finished(chats: list[dict]) -> pa.RecordBatch:
+        rows = [{k: v.hexdigest() if k.endswith("sha256") else v for k, v in chat.items()} for chat in chats]
+        return pa.RecordBatch.from_pydict({name: [row[name] for row in rows] for name in names})
+
+    chats: list[dict] = []
+    for batch in batches:
+        for conv_id, chat in zip(batch["conv_id"].to_pylist(), batch["formatted"], strict=True):
+            part, text = chat["part"].as_py(), chat["text"].as_py()
+            if part == 0:
+                chats.append(dict(zip(names, (conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0), strict=True)))
+            current = chats[-1]
+            turns = chat_format.read_turns(text)
+            current["n_turns"] += len(turns)
+            current["turns_sha256"].update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
+            learned = chat_format.learned_text(text, chat["learned"].as_py())
+            current["loss_chars"] += len(learned)
+            current["loss_sha256"].update(learned.encode())
+            current["formatted_chars"] += len(text)
+        if len(chats) > 1:
+            yield finished(chats[:-1])
+            del chats[:-1]
+    if chats:
+        yield finished(chats)
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Digests of every chat's turns and learned text, as read back from its formatted text."""
+    return chat_format.format_chats(turns).mapInArrow(
+        _read_back, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    )

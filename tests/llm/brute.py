@@ -113,3 +113,43 @@ def contamination(text, items, n=13):
 
 def word_counts(texts):
     return Counter(w for t in texts for w in WORD.findall(t))
+
+
+def source_divergence(docs, min_docs, top_terms):
+    """Rows of the source audit, term by term; docs are (lang, source, text) with nulls as empty text."""
+    counts, found_in, groups = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
+    for lang, source, text in docs:
+        words = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text)
+        words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words]
+        counts[lang, source].update(words)
+        found_in[lang].update(set(words))
+        groups[lang].add(source)
+    rows = []
+    for lang, sources in groups.items():
+        kept = [t for t, n in found_in[lang].items() if n >= min_docs]
+
+        def shares(count):
+            total = sum(count[t] for t in kept)
+            return {t: 1 + 10**9 * (count[t] + 2) // (total + 2 * len(kept)) for t in kept}
+
+        def diverge(p, q):
+            return {t: (p[t] - q[t]) ** 2 // (p[t] + q[t]) for t in kept}
+
+        whole = shares(sum((counts[lang, s] for s in sources), Counter()))
+        by_source = {s: shares(counts[lang, s]) for s in sources}
+        for source, p in by_source.items():
+            pairs = {s: sum(diverge(p, q).values()) for s, q in by_source.items() if s != source}
+            typical = {t: v for t, v in diverge(p, whole).items() if counts[lang, source][t] and p[t] > whole[t]}
+            for part, values, most in (("pair", pairs, None), ("term", typical, top_terms)):
+                ranked = sorted(values.items(), key=lambda item: (-item[1], item[0].encode()))[:most]
+                rows += [(lang, source, part, item, value, rank) for rank, (item, value) in enumerate(ranked, 1)]
+    return rows
+
+
+def whitened(vectors, components):
+    """Distinct vectors by eigenvectors of their covariance, and each component's variance."""
+    distinct = np.unique(np.array(vectors, float), axis=0)
+    centred = distinct - distinct.mean(axis=0)
+    variances, axes = np.linalg.eigh(centred.T @ centred / len(distinct))
+    variances, axes = variances[::-1][:components], axes[:, ::-1][:, :components]
+    return (np.array(vectors, float) - distinct.mean(axis=0)) @ axes / np.sqrt(variances), variances
