@@ -151,11 +151,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     explained = F.array(*(F.lit(float(v / fitted.total_variance)) for v in fitted.variances)).cast("array<double>")
     sums = F.array(*map(F.lit, fitted.sums)).cast("array<bigint>")
     squares = F.zip_with("point", sums, lambda x, s: (fitted.count * x - s) * (fitted.count * x - s))
-    return whitened.select(
-        "vec_id",
-        F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, square: total + square).alias("deviation"),
-        F.posexplode("whitened").alias("at", "whitened"),
-    ).select(
+    # Added before the components become rows, so that it is computed once per embedding.
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, square: total + square)
+    rows = whitened.withColumn("deviation", deviation)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation",
         "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
     )
