@@ -11,10 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.keys import checkpointed
 from strata.plans import analytics, forecast, ingest, pipeline, quality, segments, silver
-from strata.plans.warehouse import Warehouse
-from strata.sources.extracts import good_rows, quarantine_rows
+from strata.plans.warehouse import Warehouse, resolve_as_of
 from strata.sources.storage import TableStore, warehouse_dir
 from strata.streaming.extracts import ExtractStreams, stream_base
 
@@ -322,36 +320,39 @@ def _store(spark: SparkSession) -> TableStore:
     return TableStore(spark, warehouse_dir(spark))
 
 
+def _star(spark: SparkSession, source_dir: str, any_source: bool = False) -> pipeline.Star:
+    """The stored star, built first if there is none or, unless ``any_source``, if it comes from another folder."""
+    store = _store(spark)
+    source = pipeline.built_from(store, pipeline.GOLD)
+    if not source or not (any_source or source.startswith(f"{source_dir}#")):
+        pipeline.ensure_gold(spark, source_dir, store, resolve_as_of(spark))
+    return pipeline.stored_star(store)
+
+
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the six raw tables from the extracts; one row per table with its row count."""
     return pipeline.load_bronze(spark, source_dir, _store(spark))
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the raw layer, then the six cleansed tables from it; one row per cleansed table."""
-    wh = Warehouse(spark, source_dir)
+    """Refresh the six cleansed tables from the stored raw layer, which is loaded first if the extracts have changed."""
     store = _store(spark)
-    pipeline.load_bronze(spark, source_dir, store)
-    return pipeline.load_silver(spark, store, wh.as_of)
+    pipeline.ensure_bronze(spark, source_dir, store)
+    return pipeline.load_silver(spark, store, resolve_as_of(spark))
 
 
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh raw and cleansed layers, then store and publish the star; one row per gold object."""
-    wh = Warehouse(spark, source_dir)
+    """Store and publish the star from the stored cleansed layer (built first if out of date); one row per gold object."""
     store = _store(spark)
-    pipeline.load_bronze(spark, source_dir, store)
-    pipeline.load_silver(spark, store, wh.as_of)
+    pipeline.ensure_silver(spark, source_dir, store, resolve_as_of(spark))
     return pipeline.build_gold(spark, store)
 
 
 def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse, run the nineteen checks, write their rows and report the counts."""
-    wh = Warehouse(spark, source_dir)
-    store = _store(spark)
-    pipeline.load_bronze(spark, source_dir, store)
-    pipeline.load_silver(spark, store, wh.as_of)
-    pipeline.build_gold(spark, store)
-    return pipeline.run_quality_checks(spark, store, wh.as_of)
+    """Run the nineteen checks on the stored warehouse (built first if out of date), write their rows, report the counts."""
+    store, as_of = _store(spark), resolve_as_of(spark)
+    pipeline.ensure_gold(spark, source_dir, store, as_of)
+    return pipeline.run_quality_checks(spark, store, as_of)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,18 +365,23 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parse each landed file's earliest delivery, add new good rows and quarantined lines to their tables.
+    """Add each landed file's first delivery to the raw sales rows and the quarantine; returns this log's good rows.
+
+    Lines that earlier runs loaded stay stored, also when the log no longer
+    holds their files.
+    """
+    return ingest.load_landed_files(Warehouse(spark, source_dir).extract_lines(), _store(spark))
+
+
+def append_daily_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the landed files and add their lines to the stored sales fact, under the stored dimensions' keys.
 
-    Returns the good rows of this landing log. Lines that earlier runs loaded
-    stay stored, also when the log no longer holds their files.
+    Returns the fact's rows that come from landed files. The star is built first
+    only if none is stored.
     """
-    lines = Warehouse(spark, source_dir).extract_lines()
     store = _store(spark)
-    # Parsed once and written once; both tables are then cut from the parsed lines.
-    parsed = checkpointed(ingest.parsed_extract_lines(lines))
-    store.append_new(quarantine_rows(parsed), pipeline.BRONZE, "sales_extract_quarantine", ["file_name", "line_no"])
-    store.append_new(good_rows(parsed), pipeline.BRONZE, "sales_extract_rows", ["file_name", "line_no"])
-    return good_rows(parsed)
+    ingest_sales_extracts(spark, source_dir)
+    return ingest.append_to_fact(store, _star(spark, source_dir, any_source=True))
 
 
 def extract_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,18 +1,23 @@
 """Joins whose broadcast side has a checked size, and lookups that survive hot keys.
 
 A side is broadcast only when its size is proven below a limit: either its
-exact row count is already known (a stored dimension), or reading at most
-``limit + 1`` rows shows it is within the limit. Otherwise the join
-shuffles. For lookups (few right rows per key) whose left side may hold a
-hot key, ``salted_lookup`` spreads each hot key over several tasks.
+exact row count is already known (a stored dimension), or a count shows it is
+within the limit. Otherwise the join shuffles. For lookups (few right rows per
+key) whose left side may hold a hot key, ``salted_lookup`` spreads each hot key
+over several tasks; ``lookups`` chains several and finds the hot keys of all
+their columns in one pass.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.keys import checkpointed
+
 MAX_BROADCAST_BYTES_CONF = "spark.strata.broadcastMaxBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS_CONF = "spark.strata.hotKeyRows"
@@ -69,6 +74,35 @@ def _conf_int(df: DataFrame, name: str, default: int) -> int:
     return int(value) if value else default
 
 
+def hot_keys(
+    left: DataFrame, columns: list[str], hot_rows: int | None = None, sample: float | None = None
+) -> dict[str, DataFrame]:
+    """Per column, the keys with about ``hot_rows`` rows or more, as ``_hot_key`` and ``_is_hot``.
+
+    One partial aggregation over a seeded ``sample`` of the keys, stored, so that
+    the joins that read it don't repeat it. Sampling only decides which keys are
+    spread; a missed hot key is merely less balanced.
+    """
+    hot_rows = hot_rows or _conf_int(left, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
+    if sample is None:
+        configured = left.sparkSession.conf.get(HOT_KEY_SAMPLE_CONF, None)
+        sample = float(configured) if configured else DEFAULT_HOT_KEY_SAMPLE
+    keys = left.select(*columns)
+    if sample < 1.0:
+        keys = keys.sample(fraction=sample, seed=17)
+    cells = F.array(*(F.struct(F.lit(i).alias("_column"), F.col(c).cast("string").alias("_key")) for i, c in enumerate(columns)))
+    found = checkpointed(
+        keys.select(F.inline(cells)).filter(F.col("_key").isNotNull()).groupBy("_column", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") >= max(1.0, hot_rows * min(sample, 1.0)))
+    )
+    return {
+        c: found.filter(F.col("_column") == i).select(
+            F.col("_key").cast(left.schema[c].dataType).alias("_hot_key"), F.lit(True).alias("_is_hot")
+        )
+        for i, c in enumerate(columns)
+    }
+
+
 def salted_lookup(
     left: DataFrame,
     right: DataFrame,
@@ -78,34 +112,21 @@ def salted_lookup(
     hot_rows: int | None = None,
     salts: int | None = None,
     sample: float | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle join of a large ``left`` to a lookup ``right`` that stays balanced when a key is hot.
 
-    Keys with about ``hot_rows`` left rows or more are found by counting a
-    seeded ``sample`` of the left keys (a partial aggregation); there are at
-    most ``rows / hot_rows`` of them, which is checked before they are
-    broadcast. Sampling only decides which keys are spread: every left row
-    is still joined, and a missed hot key is merely less balanced. Right rows
-    of hot keys are replicated once per salt, and each left row of a hot key
-    picks one replica by a hash of its own columns, so a hot key's rows
-    spread over ``salts`` tasks. Rows with a NULL key match nothing and spread too. Other keys join with salt 0. Every left row
-    meets every right row of its key exactly once, so the result equals the
-    plain join.
+    ``hot`` lists the hot keys if ``hot_keys`` has found them already. There are
+    at most ``rows / hot_rows`` of them, which is checked before they are
+    broadcast. Right rows of hot keys are replicated once per salt, and each left
+    row of a hot key picks one replica by a hash of its own columns, so a hot
+    key's rows spread over ``salts`` tasks. Rows with a NULL key match nothing and
+    spread too. Other keys join with salt 0. Every left row meets every right row
+    of its key exactly once, so the result equals the plain join.
     """
-    hot_rows = hot_rows or _conf_int(left, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
     salts = salts or _conf_int(left, SALTS_CONF, DEFAULT_SALTS)
-    if sample is None:
-        configured = left.sparkSession.conf.get(HOT_KEY_SAMPLE_CONF, None)
-        sample = float(configured) if configured else DEFAULT_HOT_KEY_SAMPLE
-    keys = left.select(F.col(left_key).alias("_hot_key"))
-    if sample < 1.0:
-        keys = keys.sample(fraction=sample, seed=17)
-    hot = (
-        keys.groupBy("_hot_key")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter((F.col("_rows") >= max(1.0, hot_rows * min(sample, 1.0))) & F.col("_hot_key").isNotNull())
-        .select("_hot_key", F.lit(True).alias("_is_hot"))
-    )
+    if hot is None:
+        hot = hot_keys(left, [left_key], hot_rows, sample)[left_key]
     if not fits_broadcast(hot):
         return left.join(right, left[left_key] == right[right_key], how)
     hot = F.broadcast(hot)
@@ -125,6 +146,27 @@ def salted_lookup(
     return salted_left.join(salted_right, cond, how).drop("_salt", "_right_salt")
 
 
+class Lookup(NamedTuple):
+    """A lookup table, the columns it is matched by, and its row count where known."""
+
+    right: DataFrame
+    left_key: str
+    right_key: str
+    right_rows: int | None = None
+
+
+def lookups(left: DataFrame, wanted: list[Lookup], how: str = "left") -> DataFrame:
+    """Join several lookup tables in turn: broadcast those proven small, salted shuffle joins for the others."""
+    large = [w.left_key for w in wanted if not fits_broadcast(w.right, w.right_rows)]
+    hot = hot_keys(left, large) if large else {}
+    for right, left_key, right_key, _ in wanted:
+        if left_key in hot:
+            left = salted_lookup(left, right, left_key, right_key, how, hot=hot[left_key])
+        else:
+            left = left.join(F.broadcast(right), left[left_key] == right[right_key], how)
+    return left
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
@@ -134,6 +176,4 @@ def lookup_join(
     right_rows: int | None = None,
 ) -> DataFrame:
     """Broadcast ``right`` when its size is proven small; otherwise a salted shuffle join."""
-    if fits_broadcast(right, right_rows):
-        return left.join(F.broadcast(right), left[left_key] == right[right_key], how)
-    return salted_lookup(left, right, left_key, right_key, how)
+    return lookups(left, [Lookup(right, left_key, right_key, right_rows)], how)

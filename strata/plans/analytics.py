@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import as_date, month_diff, month_start, whole_years
 from strata.functions.text import match_key
-from strata.operators.joins import checked_join, lookup_join
+from strata.operators.joins import Lookup, checked_join, lookup_join, lookups
 from strata.operators.keys import Keyed, checkpointed
 from strata.operators.ranking import strictly_worse_counts
 from strata.operators.topk import top_k_global, top_k_per_group
@@ -540,11 +540,9 @@ def margin_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def flat_sales(fact: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
     """Every fact row with all attributes of its customer and product; a NULL key gives NULL attributes."""
-    flat = fact
-    for dimension, key in ((customers, "customer_key"), (products, "product_key")):
-        attributes = dimension.df.withColumnRenamed(key, f"_{key}")
-        flat = lookup_join(flat, attributes, key, f"_{key}", "left", dimension.row_count).drop(f"_{key}")
-    return flat
+    dimensions = (("customer_key", customers), ("product_key", products))
+    wanted = [Lookup(d.df.withColumnRenamed(key, f"_{key}"), key, f"_{key}", d.row_count) for key, d in dimensions]
+    return lookups(fact, wanted).drop("_customer_key", "_product_key")
 
 
 def sales_cube(fact: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
@@ -556,8 +554,10 @@ def sales_cube(fact: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
     """
     countries = customers.df.select(F.col("customer_key").alias("_customer_key"), "country")
     categories = products.df.select(F.col("product_key").alias("_product_key"), "category")
-    located = lookup_join(fact, countries, "customer_key", "_customer_key", "left", customers.row_count)
-    lines = lookup_join(located, categories, "product_key", "_product_key", "left", products.row_count)
+    lines = lookups(fact, [
+        Lookup(countries, "customer_key", "_customer_key", customers.row_count),
+        Lookup(categories, "product_key", "_product_key", products.row_count),
+    ])
     per_order = lines.groupBy(
         F.year("order_date").alias("year"), "country", "category", "order_number", "customer_key"
     ).agg(_sum0("sales_amount").alias("sales"), _sum0("quantity").alias("quantity"))

@@ -20,12 +20,14 @@ Scale notes:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import resolve_gender
 from strata.functions.text import match_key
-from strata.operators.joins import checked_join, lookup_join
+from strata.operators.joins import Lookup, checked_join, lookups
 from strata.operators.keys import Keyed, asc_nulls_first, with_dense_key
 
 _JOIN_KEY = "_strata_join_key"
@@ -124,34 +126,42 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
     return product_surrogate_key(current_products(products, categories))
 
 
+def _product_keys(products: Keyed) -> Lookup:
+    """The two-column key projection of the current versions, matched by product number."""
+    keys = products.df.select(match_key("product_number").alias("_prd_number"), "product_key")
+    return Lookup(keys, "_prd_match", "_prd_number", products.row_count)
+
+
+def _customer_keys(customers: Keyed) -> Lookup:
+    keys = customers.df.select(F.col("customer_id").alias("_cust_match"), "customer_key")
+    return Lookup(keys, "sls_cust_id", "_cust_match", customers.row_count)
+
+
 def lookup_product_key(sales: DataFrame, products: Keyed) -> DataFrame:
     """Add ``product_key`` of the current product version(s) with the sale's product number.
 
     Not an as-of lookup: the current version is used whatever the order date.
-    The dimension side is the two-column key projection, broadcast only when
-    its exact size fits.
     """
-    keys = products.df.select(match_key("product_number").alias("_prd_number"), "product_key")
     lines = sales.withColumn("_prd_match", match_key("sls_prd_key"))
-    joined = lookup_join(lines, keys, "_prd_match", "_prd_number", "left", right_rows=products.row_count)
-    return joined.drop("_prd_match", "_prd_number")
+    return lookups(lines, [_product_keys(products)]).drop("_prd_match", "_prd_number")
 
 
 def lookup_customer_key(sales: DataFrame, customers: Keyed) -> DataFrame:
     """Add ``customer_key`` of the dimension row(s) with the sale's customer id."""
-    keys = customers.df.select(F.col("customer_id").alias("_cust_match"), "customer_key")
-    joined = lookup_join(sales, keys, "sls_cust_id", "_cust_match", "left", right_rows=customers.row_count)
-    return joined.drop("_cust_match")
+    return lookups(sales, [_customer_keys(customers)]).drop("_cust_match")
 
 
-def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame:
+def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed, keep: Sequence[str] = ()) -> DataFrame:
     """Order lines with product and customer natural keys swapped for surrogate keys.
 
     Every match is kept; a line without a match keeps one row with a NULL key.
-    The current product version is used whatever the order date.
+    The current product version is used whatever the order date. ``keep`` names
+    columns of ``sales`` to put in front.
     """
-    with_customer = lookup_customer_key(lookup_product_key(sales, products), customers)
-    return with_customer.select(
+    lines = sales.withColumn("_prd_match", match_key("sls_prd_key"))
+    keyed = lookups(lines, [_product_keys(products), _customer_keys(customers)])
+    return keyed.select(
+        *keep,
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",

@@ -1,20 +1,31 @@
-"""Batch ingestion of the landing log of daily sales files, and its audit."""
+"""Batch ingestion of the landing log of daily sales files, its audit, and the landed lines' way into the sales fact."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from strata.functions.cleanse import repair_price, repair_sales
 from strata.functions.dates import parse_int_date
 from strata.operators.keys import checkpointed
+from strata.plans import gold
+from strata.plans.pipeline import BRONZE, GOLD, Star
 from strata.sources.extracts import (
     STATUS_BAD,
     STATUS_GOOD,
     business_day,
     classify_lines,
     good_rows,
+    quarantine_rows,
     select_earliest_delivery,
 )
+from strata.sources.schemas import EXTRACT_SALES
+from strata.sources.schemas import GOLD as GOLD_SCHEMAS
+from strata.sources.storage import TableStore
+
+LANDED_FILES, LANDED_ROWS, QUARANTINE = "sales_extract_files", "sales_extract_rows", "sales_extract_quarantine"
+LINE_KEY = ["file_name", "line_no"]
 
 
 def parsed_extract_lines(lines: DataFrame) -> DataFrame:
@@ -27,6 +38,66 @@ def ingest_sales_extracts(lines: DataFrame) -> DataFrame:
     return good_rows(parsed_extract_lines(lines))
 
 
+def cleanse_extract_rows(good: DataFrame) -> DataFrame:
+    """Silver sales rules on parsed extract rows (dates parsed, amount and price repaired)."""
+    return good.select(
+        "file_name",
+        "line_no",
+        "sls_ord_num",
+        "sls_prd_key",
+        "sls_cust_id",
+        parse_int_date("sls_order_dt").alias("sls_order_dt"),
+        parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
+        parse_int_date("sls_due_dt").alias("sls_due_dt"),
+        repair_sales("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
+        "sls_quantity",
+        repair_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
+    )
+
+
+def load_landed_files(lines: DataFrame, store: TableStore) -> DataFrame:
+    """Add the landed files to the raw sales rows and the quarantine, each file once.
+
+    Which delivery of a file counts is stored before its lines are, so later
+    deliveries add nothing, also when the landing log no longer holds the first
+    one, and a stopped run is completed by the next. Returns the good lines of
+    this log.
+    """
+    # Parsed once and written once; both tables are then cut from the parsed lines.
+    parsed = checkpointed(parsed_extract_lines(lines))
+    deliveries = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    store.append_new(deliveries, BRONZE, LANDED_FILES, ["file_name"])
+    counted = parsed.join(store.read(BRONZE, LANDED_FILES), ["file_name", "received_at"], "left_semi")
+    store.append_new(quarantine_rows(counted), BRONZE, QUARANTINE, LINE_KEY)
+    store.append_new(good_rows(counted), BRONZE, LANDED_ROWS, LINE_KEY)
+    return good_rows(parsed)
+
+
+def _with_landed_lines(store: TableStore) -> DataFrame:
+    """The stored fact with the file and line of rows that come from landed files.
+
+    These two columns are in the added files only; the catalog table leaves them out.
+    """
+    columns = [f for f in EXTRACT_SALES.fields if f.name in LINE_KEY] + GOLD_SCHEMAS["fact_sales"].fields
+    return store.spark.read.schema(StructType(columns)).parquet(store.location(GOLD, "fact_sales"))
+
+
+def append_to_fact(store: TableStore, star: Star) -> DataFrame:
+    """Add the raw rows of landed files that the stored fact doesn't hold yet; returns all of them in the fact.
+
+    The rows lie in the folder of the stored fact. When the star is built anew
+    that folder is replaced, and the next run adds all landed lines again with
+    the new keys. All rows of a line are written to one file, which appears as a
+    whole, so a run after a stop adds exactly what is missing.
+    """
+    landed = _with_landed_lines(store).filter(F.col("file_name").isNotNull())
+    new = store.read(BRONZE, LANDED_ROWS).join(landed, LINE_KEY, "left_anti")
+    rows = gold.fact_sales(cleanse_extract_rows(new), star.products, star.customers, keep=LINE_KEY)
+    rows.repartition(*LINE_KEY).write.mode("append").parquet(store.location(GOLD, "fact_sales"))
+    store.spark.catalog.refreshTable(store.table_name(GOLD, "fact_sales"))
+    return _with_landed_lines(store).filter(F.col("file_name").isNotNull())
+
+
 def extract_file_audit(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per landed file: business day, first arrival, deliveries, line counts and days late.
 

@@ -8,7 +8,9 @@ a stopped refresh from the start reproduces an uninterrupted run.
 
 The cleansed layer is built from the stored raw layer, and the fact from the
 stored dimensions, so every later reader (and every quality check) sees the
-same rows and the same surrogate keys.
+same rows and the same surrogate keys. Each layer notes which extracts and run
+time it was built from; a job that starts higher up uses the stored layers below
+it and only builds those that are missing or no longer match.
 """
 
 from __future__ import annotations
@@ -16,18 +18,21 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.keys import Keyed
 from strata.plans import gold, quality, silver
-from strata.sources.readers import read_source
+from strata.sources.readers import read_source, sources_version
 from strata.sources.schemas import SOURCE_TABLES
 from strata.sources.storage import TableStore
 
 BRONZE, SILVER, GOLD, QUALITY = "bronze", "silver", "gold", "quality"
 GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
+# The table of each layer that carries the note of what the layer was built from.
+NOTED = {BRONZE: "crm_sales_details", SILVER: "crm_sales_details", GOLD: "fact_sales"}
 
 
 def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = 4) -> list[tuple[str, int]]:
@@ -41,6 +46,16 @@ def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = 4) -> l
         return [(name, futures[name].result()) for name in tasks]
 
 
+def built_from(store: TableStore, layer: str) -> str:
+    return store.tagged(layer, NOTED[layer], "built_from")
+
+
+def _note(store: TableStore, layer: str, source: str) -> None:
+    """Note what a layer was built from; an empty note while it is being replaced."""
+    if store.exists(layer, NOTED[layer]):
+        store.tag(layer, NOTED[layer], "built_from", source)
+
+
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small run report (one row per table or check) built from counts."""
     return spark.createDataFrame(rows, schema)
@@ -53,7 +68,10 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore) -> Data
     def load(name: str) -> Callable[[], int]:
         return lambda: store.replace(sources[name], BRONZE, name).count()
 
+    version = sources_version(spark, source_dir)
+    _note(store, BRONZE, "")
     rows = run_concurrently({name: load(name) for name in SOURCE_TABLES})
+    _note(store, BRONZE, version)
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
@@ -63,12 +81,15 @@ def load_silver(spark: SparkSession, store: TableStore, as_of: _dt.datetime) ->
     def load(name: str) -> Callable[[], int]:
         return lambda: store.replace(silver.BUILDERS[name](store.read(BRONZE, name), as_of), SILVER, name).count()
 
+    _note(store, SILVER, "")
     rows = run_concurrently({name: load(name) for name in SOURCE_TABLES})
+    _note(store, SILVER, f"{built_from(store, BRONZE)} {as_of}")
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
 def build_gold(spark: SparkSession, store: TableStore) -> DataFrame:
     """Build, store and publish ``gold.dim_customers``, ``gold.dim_products`` and ``gold.fact_sales``."""
+    _note(store, GOLD, "")
     customers = gold.dim_customers(
         store.read(SILVER, "crm_cust_info"), store.read(SILVER, "erp_cust_az12"), store.read(SILVER, "erp_loc_a101")
     )
@@ -77,6 +98,7 @@ def build_gold(spark: SparkSession, store: TableStore) -> DataFrame:
     stored_products = Keyed(store.replace(products.df, GOLD, "dim_products"), products.row_count)
     fact = gold.fact_sales(store.read(SILVER, "crm_sales_details"), stored_products, stored_customers)
     stored_fact = store.replace(fact, GOLD, "fact_sales")
+    _note(store, GOLD, built_from(store, SILVER))
     rows = [
         ("dim_customers", stored_customers.df.count()),
         ("dim_products", stored_products.df.count()),
@@ -85,6 +107,42 @@ def build_gold(spark: SparkSession, store: TableStore) -> DataFrame:
     return _report(spark, rows, "object_name string, row_count bigint")
 
 
+def ensure_bronze(spark: SparkSession, source_dir: str, store: TableStore) -> None:
+    """Load the raw layer unless it holds the present extracts."""
+    if built_from(store, BRONZE) != sources_version(spark, source_dir):
+        load_bronze(spark, source_dir, store)
+
+
+def ensure_silver(spark: SparkSession, source_dir: str, store: TableStore, as_of: _dt.datetime) -> None:
+    """Build the cleansed layer unless it holds the present extracts as of ``as_of``."""
+    ensure_bronze(spark, source_dir, store)
+    if built_from(store, SILVER) != f"{built_from(store, BRONZE)} {as_of}":
+        load_silver(spark, store, as_of)
+
+
+def ensure_gold(spark: SparkSession, source_dir: str, store: TableStore, as_of: _dt.datetime) -> None:
+    """Build the star unless it holds the present extracts as of ``as_of``."""
+    ensure_silver(spark, source_dir, store, as_of)
+    if built_from(store, GOLD) != built_from(store, SILVER):
+        build_gold(spark, store)
+
+
+class Star(NamedTuple):
+    """The stored dimensions, with their row counts, and the stored fact."""
+
+    customers: Keyed
+    products: Keyed
+    fact: DataFrame
+
+
+def stored_star(store: TableStore) -> Star | None:
+    """The star as last stored; None if there is none, or if a build of it stopped halfway."""
+    if not built_from(store, GOLD):
+        return None
+    customers, products, fact = (store.read(GOLD, name) for name in GOLD_OBJECTS)
+    return Star(Keyed(customers, customers.count()), Keyed(products, products.count()), fact)
+
+
 def quality_checks(store: TableStore, as_of: _dt.datetime) -> dict[str, DataFrame]:
     """The nineteen checks over the stored layers, by name."""
 

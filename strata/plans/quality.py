@@ -22,7 +22,7 @@ from strata.functions.cleanse import NOT_AVAILABLE, repair_price, repair_sales,
 from strata.functions.dates import as_date, int_date_fails
 from strata.functions.text import match_key
 from strata.operators.checks import distinct_values, key_counts, later_than, leading_spaces, outside_range
-from strata.operators.joins import fits_broadcast, lookup_join
+from strata.operators.joins import Lookup, fits_broadcast, lookups
 from strata.operators.keys import Keyed
 from strata.plans.gold import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 
@@ -129,8 +129,9 @@ def check_fact_orphans(fact: DataFrame, customers: Keyed | DataFrame, products:
     prod_rows = products.row_count if isinstance(products, Keyed) else None
     dim_c = cust.select(F.col("customer_key").alias("dim_customer_key"), *CUSTOMER_COLUMNS)
     dim_p = prod.select(F.col("product_key").alias("dim_product_key"), *PRODUCT_COLUMNS)
-    joined = lookup_join(fact, dim_c, "customer_key", "dim_customer_key", "left", cust_rows)
-    joined = lookup_join(joined, dim_p, "product_key", "dim_product_key", "left", prod_rows)
+    joined = lookups(fact, [
+        Lookup(dim_c, "customer_key", "dim_customer_key", cust_rows), Lookup(dim_p, "product_key", "dim_product_key", prod_rows)
+    ])
     orphan = F.col("dim_customer_key").isNull() | F.col("dim_product_key").isNull()
     return joined.filter(orphan).select(
         *fact.columns, "dim_customer_key", *CUSTOMER_COLUMNS, "dim_product_key", *PRODUCT_COLUMNS

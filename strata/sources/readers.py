@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources.schemas import BRONZE, EXTRACT_LINES
@@ -55,6 +56,14 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_table(spark, source_path(source_dir, name), BRONZE[name], name)
 
 
+def sources_version(spark: SparkSession, source_dir: str) -> str:
+    """Names the present contents of the six extracts: the folder, and a digest of file names, sizes and times."""
+    fmt = spark.conf.get(SOURCE_FORMAT_CONF, "parquet")
+    files = spark.read.format("binaryFile").load([source_path(source_dir, name, fmt) for name in BRONZE])
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))).first()[0]
+    return f"{source_dir}#{digest}"
+
+
 def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landing log of daily sales files, one row per raw line."""
     return read_table(spark, source_path(source_dir, "sales_extract_lines"), EXTRACT_LINES, "sales_extract_lines")

@@ -94,6 +94,19 @@ class TableStore:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, table))
 
+    def tag(self, layer: str, table: str, name: str, value: str) -> None:
+        """Note something about a stored table, such as what it was built from."""
+        self.spark.sql(
+            f"ALTER TABLE {_quote(self.table_name(layer, table))} SET TBLPROPERTIES ('strata.{name}' = :value)", {"value": value}
+        )
+
+    def tagged(self, layer: str, table: str, name: str) -> str:
+        """What ``tag`` noted, or an empty string."""
+        if not self.exists(layer, table):
+            return ""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(self.table_name(layer, table))}").collect()
+        return next((row.value for row in rows if row.key == f"strata.{name}"), "")
+
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.table_name(layer, table))
 

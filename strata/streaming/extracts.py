@@ -30,8 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.cleanse import repair_price, repair_sales
-from strata.functions.dates import parse_int_date
+from strata.plans.ingest import cleanse_extract_rows
 from strata.sources.extracts import (
     FIELD_NAMES,
     STATUS_GOOD,
@@ -82,23 +81,6 @@ def read_landing(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(landing_glob(path))
 
 
-def cleanse_extract_rows(good: DataFrame) -> DataFrame:
-    """Silver sales rules on parsed extract rows (dates parsed, amount and price repaired)."""
-    return good.select(
-        "file_name",
-        "line_no",
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
-        parse_int_date("sls_order_dt").alias("sls_order_dt"),
-        parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
-        parse_int_date("sls_due_dt").alias("sls_due_dt"),
-        repair_sales("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-        "sls_quantity",
-        repair_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-    )
-
-
 def daily_line_totals(cleansed: DataFrame) -> DataFrame:
     """Streaming aggregation of lines, quantity and sales per order date (state: one row per date)."""
     return cleansed.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
