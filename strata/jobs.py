@@ -9,10 +9,16 @@ folder (``spark.strata.warehouseDir``, else inside ``spark.sql.warehouse.dir``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.plans import analytics, forecast, ingest, pipeline, quality, segments, silver
-from strata.plans.warehouse import Warehouse, resolve_as_of
+from strata.operators.profile import profile_columns
+from strata.plans import analytics, catalog, forecast, ingest, next_buyers, pipeline, quality, recommend, reports
+from strata.plans import segments, silver
+from strata.plans.warehouse import Warehouse, prediction_start, resolve_as_of
+from strata.sources.schemas import SOURCE_TABLES
 from strata.sources.storage import TableStore, warehouse_dir
 from strata.streaming.extracts import ExtractStreams, stream_base
 
@@ -334,6 +340,19 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_bronze(spark, source_dir, _store(spark))
 
 
+def load_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the six raw tables from CSV files; one row per column with its rows, filled rows and distinct values."""
+    store = _store(spark)
+    pipeline.load_bronze(spark, source_dir, store, "csv")
+    profiles = [
+        profile_columns(store.read(pipeline.BRONZE, name)).select(
+            F.lit(name).alias("table_name"), "column_name", "row_count", "filled", "distinct_values"
+        )
+        for name in SOURCE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the six cleansed tables from the stored raw layer, which is loaded first if the extracts have changed."""
     store = _store(spark)
@@ -439,6 +458,20 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark).replace(cube, pipeline.GOLD, "sales_cube")
 
 
+# Work on the stored star ------------------------------------------------------------------------
+
+
+def refresh_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build sixteen reports from the stored star and store each as ``gold.<name>``; one row per report."""
+    return reports.refresh_reports(_store(spark), _star(spark, source_dir), resolve_as_of(spark))
+
+
+def gold_data_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the stored star: type, meaning, NULLs, distinct values and range."""
+    star = _star(spark, source_dir)
+    return catalog.gold_data_catalog({"dim_customers": star.customers.df, "dim_products": star.products.df, "fact_sales": star.fact})
+
+
 # Models -----------------------------------------------------------------------------------------
 
 
@@ -447,6 +480,16 @@ def forecast_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_monthly_sales(Warehouse(spark, source_dir).fact_sales)
 
 
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for every buying customer, learned from what all customers buy."""
+    return recommend.recommend_products(Warehouse(spark, source_dir).fact_sales)
+
+
+def predict_quarter_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance that each customer orders in the three months from the run date, or from ``spark.strata.predictFrom``."""
+    return next_buyers.predict_buyers(Warehouse(spark, source_dir).fact_sales, prediction_start(spark))
+
+
 def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buying customers grouped into four k-means segments on recency, frequency and spending."""
     wh = Warehouse(spark, source_dir)

@@ -35,7 +35,7 @@ GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 NOTED = {BRONZE: "crm_sales_details", SILVER: "crm_sales_details", GOLD: "fact_sales"}
 
 
-def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = 4) -> list[tuple[str, int]]:
+def run_concurrently[Result](tasks: dict[str, Callable[[], Result]], workers: int = 4) -> list[tuple[str, Result]]:
     """Run independent table loads as concurrent Spark jobs; results in the order given.
 
     Each task submits its own jobs; the first failure is raised after the
@@ -61,14 +61,14 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def load_bronze(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+def load_bronze(spark: SparkSession, source_dir: str, store: TableStore, fmt: str | None = None) -> DataFrame:
     """Copy the six extracts, checked against their declared schemas, into ``bronze.<name>``."""
-    sources = {name: read_source(spark, source_dir, name) for name in SOURCE_TABLES}
+    sources = {name: read_source(spark, source_dir, name, fmt) for name in SOURCE_TABLES}
 
     def load(name: str) -> Callable[[], int]:
         return lambda: store.replace(sources[name], BRONZE, name).count()
 
-    version = sources_version(spark, source_dir)
+    version = sources_version(spark, source_dir, fmt)
     _note(store, BRONZE, "")
     rows = run_concurrently({name: load(name) for name in SOURCE_TABLES})
     _note(store, BRONZE, version)

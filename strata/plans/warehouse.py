@@ -21,6 +21,8 @@ from strata.sources.readers import read_extract_lines, read_source
 
 AS_OF_CONF = "spark.strata.asOf"
 AS_OF_ENV = "STRATA_AS_OF"
+PREDICT_FROM_CONF = "spark.strata.predictFrom"
+PREDICT_FROM_ENV = "STRATA_PREDICT_FROM"
 
 
 def resolve_as_of(spark: SparkSession, as_of: _dt.datetime | str | None = None) -> _dt.datetime:
@@ -37,6 +39,13 @@ def resolve_as_of(spark: SparkSession, as_of: _dt.datetime | str | None = None)
     return as_of
 
 
+def prediction_start(spark: SparkSession) -> _dt.date:
+    """First day of a prediction: the session setting ``spark.strata.predictFrom``, else the environment variable
+    ``STRATA_PREDICT_FROM``, else the run date. An earlier day lets a prediction be judged by what came after."""
+    day = spark.conf.get(PREDICT_FROM_CONF, None) or os.environ.get(PREDICT_FROM_ENV)
+    return _dt.date.fromisoformat(day) if day else resolve_as_of(spark).date()
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, source_dir: str, as_of: _dt.datetime | str | None = None):
         self.spark = spark

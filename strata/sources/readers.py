@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,16 +49,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str |
     return conform(spark.read.parquet(path), schema, name or path)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One of the six CRM/ERP extracts, as ``<source_dir>/<name>.parquet``, or ``.csv`` if the session says so."""
-    if spark.conf.get(SOURCE_FORMAT_CONF, "parquet") == "csv":
+def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """One of the six CRM/ERP extracts, as ``<source_dir>/<name>.parquet``, or ``.csv`` if ``fmt`` or the session says so."""
+    if (fmt or spark.conf.get(SOURCE_FORMAT_CONF, "parquet")) == "csv":
         return csv_bulk_load(spark, source_path(source_dir, name, "csv"), BRONZE[name])
     return read_table(spark, source_path(source_dir, name), BRONZE[name], name)
 
 
-def sources_version(spark: SparkSession, source_dir: str) -> str:
+def sources_version(spark: SparkSession, source_dir: str, fmt: str | None = None) -> str:
     """Names the present contents of the six extracts: the folder, and a digest of file names, sizes and times."""
-    fmt = spark.conf.get(SOURCE_FORMAT_CONF, "parquet")
+    fmt = fmt or spark.conf.get(SOURCE_FORMAT_CONF, "parquet")
     files = spark.read.format("binaryFile").load([source_path(source_dir, name, fmt) for name in BRONZE])
     digest = files.agg(F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))).first()[0]
     return f"{source_dir}#{digest}"
@@ -69,15 +69,41 @@ def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_path(source_dir, "sales_extract_lines"), EXTRACT_LINES, "sales_extract_lines")
 
 
+# What a field of each type looks like. Times may have a T or a space before the time of day, which may be short of
+# seconds or carry fractions; an offset is read over, as the warehouse keeps local times.
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_FIELD_FORMS = {
+    T.IntegerType: r"[+-]?[0-9]+",
+    T.LongType: r"[+-]?[0-9]+",
+    T.DateType: _DATE,
+    T.TimestampNTZType: _DATE + r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?",
+}
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text field as its declared type; a value that doesn't fit fails the query."""
+    text = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return text
+    plain = text
+    if isinstance(field.dataType, T.TimestampNTZType):
+        plain = F.regexp_extract(text, rf"^({_DATE}[^Z+-]*)", 1)
+    value = F.when(text.rlike(rf"\A(?:{_FIELD_FORMS[type(field.dataType)]})\z"), plain.try_cast(field.dataType))
+    problem = F.concat(F.lit(f"malformed {field.dataType.simpleString()} in {field.name}: "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(problem)).otherwise(value).alias(field.name)
+
+
 def csv_bulk_load(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read comma-delimited files by position into ``schema``, skipping the header.
 
     Empty fields become NULL, spaces are kept and quotes are ordinary
-    characters. A malformed row fails the load. ``multiLine`` stays off so
-    large files split across tasks.
+    characters. Dates and times are in any ISO form. A row with another number of
+    fields, or a value that doesn't fit its type, fails the load. ``multiLine``
+    stays off so large files split across tasks.
     """
-    return (
-        spark.read.schema(schema)
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    rows = (
+        spark.read.schema(texts)
         .options(
             header=True,
             sep=",",
@@ -87,8 +113,8 @@ def csv_bulk_load(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             enforceSchema=True,
-            timestampNTZFormat="yyyy-MM-dd[ HH:mm:ss]",
-            dateFormat="yyyy-MM-dd",
+            maxColumns=len(texts) + 1,
         )
         .csv(path)
     )
+    return rows.select(*map(_typed, schema.fields))

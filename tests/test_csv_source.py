@@ -38,3 +38,30 @@ def test_raw_layer_loads_from_csv_and_a_bad_value_keeps_the_table(spark, csv_dir
     with pytest.raises(Exception, match="(?i)malformed"):
         jobs.load_bronze(spark, str(csv_dir))
     assert spark.table("bronze.erp_cust_az12").first().cid == "NASKC1"
+
+
+def test_column_figures_and_iso_times(spark, csv_dir):
+    times = {
+        "2011-07-01": dt.datetime(2011, 7, 1), "2011-07-01T00:00:00": dt.datetime(2011, 7, 1),
+        "2011-07-01 10:00:00.123456": dt.datetime(2011, 7, 1, 10, 0, 0, 123456), "2011-07-01T10:05": dt.datetime(2011, 7, 1, 10, 5),
+        "2011-07-01T10:00:00Z": dt.datetime(2011, 7, 1, 10),
+        "2011-07-01T10:00:00.25+02:00": dt.datetime(2011, 7, 1, 10, 0, 0, 250000), "": None,
+    }
+    lines = [f"{i},K, N\\\"a ,,r,{time},\n" for i, time in enumerate(times)]
+    (csv_dir / "crm_prd_info.csv").write_text("any,header\n" + "".join(lines))
+    figures = {(r.table_name, r.column_name): tuple(r)[2:] for r in jobs.load_csv_extracts(spark, str(csv_dir)).collect()}
+    found = {r.prd_id: r for r in spark.table("bronze.crm_prd_info").collect()}
+    assert [found[i].prd_start_dt for i in range(len(times))] == list(times.values())
+    assert {r.prd_nm for r in found.values()} == {' N\\"a '}
+    assert figures["crm_prd_info", "prd_start_dt"] == (7, 6, 5)
+    assert figures["crm_prd_info", "prd_end_dt"] == (7, 0, 0)
+    assert figures["crm_cust_info", "cst_id"] == (2, 2, 1)
+
+
+@pytest.mark.parametrize("bad", ["1,K,N,1.5,R,,", "1,K,N,5,R,2011-13-01,", "1,K,N,5,R,soon,", "1,K,N,5,R,", "99999999999999999999,K,N,5,R,,"])
+def test_a_value_or_row_that_does_not_fit_fails_the_load(spark, csv_dir, bad):
+    jobs.load_csv_extracts(spark, str(csv_dir))
+    (csv_dir / "crm_prd_info.csv").write_text(f"a,b,c,d,e,f,g\n2,K,N,5,R,,\n{bad}\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        jobs.load_csv_extracts(spark, str(csv_dir))
+    assert spark.table("bronze.crm_prd_info").first().prd_id == 7
