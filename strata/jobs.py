@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.profile import profile_columns
-from strata.plans import analytics, catalog, forecast, ingest, next_buyers, pipeline, quality, recommend, reports
+from strata.plans import analytics, catalog, forecast, ingest, near_numbers, next_buyers, pipeline, quality, recommend, reports
 from strata.plans import segments, silver
+from strata.plans.product_history import ProductHistory
 from strata.plans.warehouse import Warehouse, prediction_start, resolve_as_of
 from strata.sources.schemas import SOURCE_TABLES
 from strata.sources.storage import TableStore, warehouse_dir
@@ -191,6 +192,12 @@ def unmatched_erp_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.unmatched_erp_customers(wh.silver("crm_cust_info"), wh.silver("erp_cust_az12"), wh.silver("erp_loc_a101"))
 
 
+def nearest_customer_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customers meant by ERP rows whose customer number is one character off."""
+    wh = Warehouse(spark, source_dir)
+    return near_numbers.nearest_customer_numbers(wh.silver("crm_cust_info"), wh.silver("erp_cust_az12"), wh.silver("erp_loc_a101"))
+
+
 def customer_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return quality.customer_source_coverage(wh.silver("crm_cust_info"), wh.silver("erp_cust_az12"), wh.silver("erp_loc_a101"))
@@ -380,6 +387,12 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.refresh_warehouse(spark, source_dir, _store(spark), wh.as_of)
 
 
+def merge_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the product versions delivered in ``source_dir``, which names the delivery, into ``silver.product_history``."""
+    versions = Warehouse(spark, source_dir).bronze("crm_prd_info")
+    return ProductHistory(_store(spark)).merge(source_dir, versions)
+
+
 # Landing log of daily sales files -----------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
@@ -78,24 +78,27 @@ def derive_end_date(bronze: DataFrame) -> DataFrame:
     return versions.select(*bronze.columns, end)
 
 
-def silver_products(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    """Split category code from product number, decode lines, derive end dates.
-
-    A version ends one day before the next version of the same product starts;
-    the last version is open. The source end date is not used.
-    """
-    versions = product_versions(bronze)
-    return versions.select(
-        "prd_id",
+def cleansed_product_columns() -> list[Column]:
+    """The cleansed columns of rows that ``product_versions`` has ordered."""
+    return [
+        F.col("prd_id"),
         C.derive_category_id("prd_key").alias("cat_id"),
         C.derive_product_number("prd_key").alias("prd_key"),
-        "prd_nm",
+        F.col("prd_nm"),
         C.default_null_cost("prd_cost").alias("prd_cost"),
         C.decode_product_line("prd_line").alias("prd_line"),
         datetime_to_date("prd_start_dt").alias("prd_start_dt"),
         F.date_sub(datetime_to_date("next_prd_start_dt"), 1).alias("prd_end_dt"),
-        load_stamp(as_of),
-    )
+    ]
+
+
+def silver_products(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Split category code from product number, decode lines, derive end dates.
+
+    A version ends one day before the next version of the same product starts;
+    the last version is open. The source end date is not used.
+    """
+    return product_versions(bronze).select(*cleansed_product_columns(), load_stamp(as_of))
 
 
 def silver_sales(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
