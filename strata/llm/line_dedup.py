@@ -6,19 +6,24 @@ their normalised texts have an edit similarity of ``similarity`` or more; of
 every connected group of classes one occurrence stays, the first by document
 id and position.
 
-An edit leaves other parts of the line as they were, so classes are compared if
-they share a part. The parts of a line are its beginning and its end, and SAMPLES
-runs of WINDOW words drawn by hash, so that similar lines draw the same ones.
-If two similar lines differ in a single stretch, the beginning or the end
-before or behind it is long enough to be shared, whatever the stretch holds. If
-edits are scattered, the lines meet in a drawn run with high probability.
-
-Where a shared part stands bounds the distance from below: text before and
-behind it can differ in length by no more than the edits allowed. This settles most
-chance meetings from numbers alone. Only the other classes fetch their text
-and are verified, skipping pairs that are already connected. A part with many
-members is split into sub-blocks whose combinations are verified in separate
-tasks, so no task gets an unbounded group and no pair is lost.
+Every class has a SimHash of its words. Similar lines differ in up to a third of
+its bits, too many to find them by blocks of equal bits, so the pigeonhole
+principle is applied to the text: a few edits leave some part of a line as it
+was, and classes are compared if they share a part. The parts of a line are its
+beginning and its end, and SAMPLES runs of WINDOW words drawn by hash, so that
+similar lines draw the same ones. If two similar lines differ in a single
+stretch, the beginning or the end before or behind it is long enough to be
+shared, whatever the stretch holds. If edits are scattered, the lines meet in a
+drawn run with high probability.
+
+Chance meetings are settled from numbers alone: by where the shared part
+stands, as text before and behind it can differ in length by no more than the
+edits allowed, and, unless lines are short, by SimHashes more than MAX_BITS
+apart. Only the
+other classes fetch their text and are verified, nearest SimHashes first, and
+skipping pairs that are already connected. A part with many members is split
+into sub-blocks whose combinations are verified in separate tasks, so no task
+gets an unbounded group and no pair is lost.
 
 Lines without any word are no duplicates and stay. Rows equal in id and text
 count as one document; rows with a null id stay as they are and remove
@@ -27,6 +32,7 @@ nothing. Null texts stay null.
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +48,12 @@ from strata.operators.keys import checkpointed
 SIMILARITY = 0.8
 WINDOW = 4
 SAMPLES = 8
+MAX_BITS = 22  # between SimHashes of similar lines of SHORT characters or more; the words of shorter lines may all be edited
+SHORT = 250
+ANCHOR, SEEN_AHEAD = 10, 60  # equal characters by which an alignment goes on after a difference, and how far it looks
+LONG = 5_000  # characters from which lines are compared one by one
+TOGETHER = 20_000  # characters of shorter lines compared with another at once
+PAIRS = 1_000_000  # pairs whose numbers are compared at once
 GROUP = 1_000  # members of a part that one task compares at once
 
 _DIGIT, _BREAK = ord("0"), ord("\n")
@@ -52,7 +64,11 @@ _NORMAL = bytes(
 _DRAWS = np.random.default_rng(20_012).integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 _PARTS = "array<struct<part:bigint,before:int>>"
 _PART = pa.struct([("part", pa.int64()), ("before", pa.int32())])
-_MARKS = f"array<struct<line:bigint,at:int,length:int,parts:{_PARTS}>>"
+_MARKS = f"array<struct<line:bigint,at:int,length:int,simhash:bigint,parts:{_PARTS}>>"
+_MEMBER = {"line": pa.int64(), "before": pa.int32(), "length": pa.int32(), "simhash": pa.int64()}
+# The bits of a byte, spread over the eight bytes of an integer, so that up to 255 of them can be added at once.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+_ADDED = 255
 
 
 def normal_line(text: bytes) -> bytes:
@@ -93,10 +109,21 @@ def _drawn(windows: np.ndarray, line: np.ndarray, at: np.ndarray, lines: int) ->
     return parts, before, np.repeat(np.isin(np.arange(lines), held)[:, None], SAMPLES, axis=1)
 
 
-def mark_lines(lines: list[bytes], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Hash, length in characters, and parts of normalised lines that have a word."""
+def simhashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """SimHash of every line from its words' hashes; line k has the words from first[k] to first[k + 1], at least one."""
+    sizes = np.diff(first)
+    pieces = -(-sizes // _ADDED)
+    start = np.cumsum(pieces) - pieces
+    cuts = np.repeat(first[:-1], pieces) + _ADDED * (np.arange(pieces.sum()) - np.repeat(start, pieces))
+    sums = np.add.reduceat(_SPREAD[words.view(np.uint8).reshape(-1, 8)], cuts, axis=0).view(np.uint8)
+    set_ = np.add.reduceat(sums, start, axis=0, dtype=np.int64)
+    return np.packbits(2 * set_ > sizes[:, None], axis=1).view(np.uint64).ravel()
+
+
+def mark_lines(lines: list[bytes], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Hash, length in characters, SimHash and parts of normalised lines that have a word."""
     if not lines:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), pa.array([], pa.list_(_PART))
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64), pa.array([], pa.list_(_PART))
     data = np.frombuffer(b"\n".join(lines) + b"\n", np.uint8)
     values, chars = _BYTE_VALUES[data], np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     ends = np.flatnonzero(data[chars[:-1]] == _BREAK)
@@ -116,20 +143,21 @@ def mark_lines(lines: list[bytes], similarity: float = SIMILARITY) -> tuple[np.n
     }
     offsets = np.append(0, np.cumsum(there.sum(axis=1))).astype(np.int32)
     flat = struct_array(fields, {"part": pa.int64(), "before": pa.int32()})
-    return mix(run_hashes(words, first[:-1], first[1:])), ends - begins, pa.ListArray.from_arrays(pa.array(offsets), flat)
+    whole_line = mix(run_hashes(words, first[:-1], first[1:]))
+    return whole_line, ends - begins, simhashes(words, first), pa.ListArray.from_arrays(pa.array(offsets), flat)
 
 
 def line_marks(text: Column | str, similarity: float = SIMILARITY) -> Column:
-    """For every line with a word: the hash of its normalised words, its number from 0, its length and its parts."""
+    """For every line with a word: the hash of its normalised words, its number from 0, its length, SimHash and parts."""
 
     def prepare():
         def compute(texts: list[bytes]) -> pa.Array:
             found = [[(at, n) for at, line in enumerate(t.split(b"\n")) if (n := normal_line(line))] for t in texts]
-            line, length, parts = mark_lines([n for lines in found for _, n in lines], similarity)
+            line, length, simhash, parts = mark_lines([n for lines in found for _, n in lines], similarity)
             at = np.array([at for lines in found for at, _ in lines], np.int32)
             marks = struct_array(
-                {"line": line.view(np.int64), "at": at, "length": length.astype(np.int32), "parts": parts},
-                {"line": pa.int64(), "at": pa.int32(), "length": pa.int32()},
+                {"line": line.view(np.int64), "at": at, "length": length.astype(np.int32), "simhash": simhash.view(np.int64), "parts": parts},
+                {"line": pa.int64(), "at": pa.int32(), "length": pa.int32(), "simhash": pa.int64()},
             )
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), marks)
@@ -139,70 +167,181 @@ def line_marks(text: Column | str, similarity: float = SIMILARITY) -> Column:
     return text_function(prepare, _MARKS)(text)
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, with a column of the table as the bits of two integers (Myers)."""
+def edit_distance(a: str, b: str, most: float = math.inf) -> int:
+    """Levenshtein distance, with a column of the table as the bits of two integers (Myers).
+
+    Stops when it can't stay within ``most`` any more; the result then only exceeds that.
+    """
     if not a:
         return len(b)
-    where: dict[str, int] = {}
-    for i, char in enumerate(a):
-        where[char] = where.get(char, 0) | 1 << i
+    where = _places(a)
     full, last = (1 << len(a)) - 1, 1 << len(a) - 1
     up, down, distance = full, 0, len(a)
-    for char in b:
+    # Every further character lowers the distance by one at most.
+    most += len(b)
+    for done, char in enumerate(b, 1):
         match = where.get(char, 0)
         diagonal = (((match & up) + up) ^ up) | match | down
         grows, falls = down | ~(diagonal | up) & full, up & diagonal
         distance += bool(grows & last) - bool(falls & last)
+        if distance + done > most:
+            return distance + len(b) - done
         grows, falls = grows << 1 | 1, falls << 1
         up, down = (falls | ~(diagonal | grows)) & full, grows & diagonal & full
     return distance
 
 
-def _shared_start(a: str, b: str) -> int:
-    """Length of the longest common prefix."""
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
-    return low
-
-
-def similar(a: str, b: str, similarity: float) -> bool:
-    """Whether 1 - distance / longer length reaches ``similarity``."""
-    longer = max(len(a), len(b))
-    allowed = (1 - similarity) * longer + 1e-9
-    if abs(len(a) - len(b)) > allowed:
-        return False
-    start = _shared_start(a, b)
-    a, b = a[start:], b[start:]
-    end = _shared_start(a[::-1], b[::-1])
-    a, b = a[: len(a) - end], b[: len(b) - end]
-    return max(len(a), len(b)) <= allowed or edit_distance(a, b) <= allowed
+def _shared_start(a: str, b: str, i: int = 0, j: int = 0) -> int:
+    """How far a from i on and b from j on are equal."""
+    start, size, most = i, 16, min(len(a) - i, len(b) - j)
+    while i - start + size <= most and a[i:i + size] == b[j:j + size]:
+        i, j, size = i + size, j + size, 2 * size
+    while size:
+        if i - start + size <= most and a[i:i + size] == b[j:j + size]:
+            i, j = i + size, j + size
+        size //= 2
+    return i - start
+
+
+def _edits_suffice(a: str, b: str, most: float) -> bool:
+    """Whether a simple alignment needs at most ``most`` edits: equal stretches, and the nearest ones after a difference."""
+    i = j = edits = 0
+    while edits <= most:
+        shared = _shared_start(a, b, i, j)
+        i, j = i + shared, j + shared
+        if i == len(a) or j == len(b):
+            return edits + max(len(a) - i, len(b) - j) <= most
+        for skipped in range(0, min(SEEN_AHEAD, len(b) - j), 3):
+            at = a.find(b[j + skipped:j + skipped + ANCHOR], i, i + skipped + SEEN_AHEAD)
+            if at >= 0:
+                break
+        else:
+            return edits + max(len(a) - i, len(b) - j) <= most
+        edits += max(at - i, skipped)
+        i, j = at, j + skipped
+    return False
+
+
+def _places(text: str) -> dict[str, int]:
+    """For each character, the places where it stands, as bits."""
+    where: dict[str, int] = {}
+    for i, char in enumerate(text):
+        where[char] = where.get(char, 0) | 1 << i
+    return where
 
 
-def _may_be_similar(before: np.ndarray, length: np.ndarray, i: int, similarity: float) -> np.ndarray:
-    """Whether members up to i can be similar to member i, given what stands before and behind the part they share."""
-    moved, longer = before[:i] - before[i], length[:i] - length[i]
-    return np.abs(moved) + np.abs(longer - moved) <= (1 - similarity) * np.maximum(length[:i], length[i]) + 1e-9
+def edit_distances(texts: list[tuple[int, dict[str, int]]], b: str, most: list[float]) -> list[int]:
+    """Levenshtein distances of several texts, given as length and ``_places``, to ``b``.
 
+    Stops when none can stay within its ``most``; the results then only exceed these.
 
-def group_links(
-    lines: np.ndarray, before: np.ndarray, length: np.ndarray, texts: list[str], similarity: float
-) -> list[tuple[int, int]]:
+    As ``edit_distance``, with the texts side by side in the same integers and a
+    free bit behind each, which takes up what would spill into the next.
+    """
+    where: dict[str, int] = {}
+    full, first, offsets = 0, 0, []
+    at = 0
+    for length, places in texts:
+        offsets.append(at)
+        full |= ((1 << length) - 1) << at
+        first |= 1 << at
+        for char, bits in places.items():
+            where[char] = where.get(char, 0) | bits << at
+        at += length + 1
+    up, down = full, 0
+    step = max(16, len(b) // 12)
+    distances = [length for length, _ in texts]
+    for done in range(0, len(b), step):
+        for char in b[done:done + step]:
+            match = where.get(char, 0)
+            diagonal = (((match & up) + up) ^ up) | match | down
+            grows, falls = (down | ~(diagonal | up) & full) << 1 | first, (up & diagonal) << 1
+            up, down = (falls | ~(diagonal | grows)) & full, grows & diagonal & full
+        done = min(done + step, len(b))
+        # This column of the table climbs from ``done`` by the steps up and down.
+        distances = [
+            done + (up >> at & (1 << length) - 1).bit_count() - (down >> at & (1 << length) - 1).bit_count()
+            for at, (length, _) in zip(offsets, texts, strict=True)
+        ]
+        # Every further character lowers a distance by one at most.
+        if all(distance - (len(b) - done) > limit for distance, limit in zip(distances, most, strict=True)):
+            return [distance + len(b) for distance in distances]
+    return distances
+
+
+def _allowed(a: str, b: str, similarity: float) -> float:
+    """The edits within which 1 - distance / longer length reaches ``similarity``."""
+    return (1 - similarity) * max(len(a), len(b)) + 1e-9
+
+
+def _bits_apart(simhashes: np.ndarray, other: np.ndarray | np.int64) -> np.ndarray:
+    return np.bitwise_count((simhashes ^ other).view(np.uint64))
+
+
+def _may_be_similar(members: dict[str, np.ndarray], a: np.ndarray | slice, b: np.ndarray | int, similarity: float) -> np.ndarray:
+    """Whether members a can be similar to members b, by SimHash and by what stands before and behind the part they share."""
+    before, length, simhash = (members[name] for name in ("before", "length", "simhash"))
+    near = (_bits_apart(simhash[a], simhash[b]) <= MAX_BITS) | (length[a] < SHORT)
+    moved, longer = before[a] - before[b], length[a] - length[b]
+    return near & (np.abs(moved) + np.abs(longer - moved) <= (1 - similarity) * np.maximum(length[a], length[b]) + 1e-9)
+
+
+def _with_partner(members: dict[str, np.ndarray], first: np.ndarray, similarity: float) -> np.ndarray:
+    """Which members may be similar to another one of their list; list k has those from first[k] to first[k + 1]."""
+    size = np.diff(first)
+    start = np.repeat(first[:-1], size)
+    earlier = np.arange(len(start)) - start
+    pairs = np.append(0, np.cumsum(earlier))
+    found = np.zeros(len(start), bool)
+    at = 0
+    while at < len(start):
+        end = max(at + 1, int(np.searchsorted(pairs, pairs[at] + PAIRS, "right")) - 1)
+        b = np.repeat(np.arange(at, end), earlier[at:end])
+        a = start[b] + np.arange(len(b)) - (pairs[b] - pairs[at])
+        near = _may_be_similar(members, a, b, similarity)
+        found[a[near]] = found[b[near]] = True
+        at = end
+    return found
+
+
+def group_links(members: dict[str, np.ndarray], texts: list[str], similarity: float) -> list[tuple[int, int]]:
     """Links that connect all similar members; pairs that are connected already aren't compared."""
+    lines, simhash = members["line"], members["simhash"]
     root = np.arange(len(lines))
     links = []
+    places = cache(lambda j: (len(texts[j]), _places(texts[j])))
+
+    def link(i: int, j: int) -> None:
+        links.append((int(lines[i]), int(lines[j])))
+        root[root == root[i]] = root[j]
+
     for i in range(1, len(lines)):
-        for j in np.flatnonzero(_may_be_similar(before, length, i, similarity)):
-            if root[i] != root[j] and similar(texts[i], texts[j], similarity):
-                links.append((int(lines[i]), int(lines[j])))
-                root[root == root[i]] = root[j]
+        text, open_ = texts[i], []
+        others = np.flatnonzero(_may_be_similar(members, slice(i), i, similarity))
+        for j in others[np.argsort(_bits_apart(simhash[others], simhash[i]), kind="stable")].tolist():
+            if root[i] != root[j]:
+                if _edits_suffice(texts[j], text, _allowed(texts[j], text, similarity)):
+                    link(i, j)
+                else:
+                    open_.append(j)
+        while open_ := [j for j in open_ if root[i] != root[j]]:
+            some = [open_.pop()]
+            size = len(texts[some[0]])
+            if size > LONG:
+                distances = [edit_distance(texts[some[0]], text, _allowed(texts[some[0]], text, similarity))]
+            else:
+                while open_ and (size := size + len(texts[open_[-1]])) < TOGETHER:
+                    some.append(open_.pop())
+                distances = edit_distances([places(j) for j in some], text, [_allowed(texts[j], text, similarity) for j in some])
+            for j, distance in zip(some, distances, strict=True):
+                if root[i] != root[j] and distance <= _allowed(texts[j], text, similarity):
+                    link(i, j)
     return links
 
 
 def _meeting(classes: DataFrame) -> DataFrame:
-    """(part, n, line, before, length) of the classes that share a part with another one."""
-    dealt = classes.select("line", "length", F.inline("parts"))
+    """(part, n, line, before, length, simhash) of the classes that share a part with another one."""
+    dealt = classes.select("line", "length", "simhash", F.inline("parts"))
     met = dealt.groupBy("part").agg(F.count("*").alias("n"))
     shared = checkpointed(met.filter("n > 1"))
     return checked_join(dealt, shared, ["part"], "inner", right_rows=shared.count())
@@ -214,16 +353,16 @@ def _sub_blocks(meeting: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("line"), parts).cast("int")
     others = F.sequence(F.lit(0), parts - 1)
     return meeting.withColumn("own", own).withColumn("other", F.explode(others)).select(
-        "part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "line", "before", "length"
+        "part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), *_MEMBER
     )
 
 
-def _members(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
-    """Lines, characters before the shared part, lengths and all fields of each list's members."""
+def _members(lists: pa.Array) -> Iterator[tuple[dict[str, np.ndarray], pa.Array]]:
+    """The numbers of each list's members, and all their fields."""
     fields, offsets = lists.values, lists.offsets.to_numpy()
-    numbers = [fields.field(name).to_numpy() for name in ("line", "before", "length")]
+    numbers = {name: fields.field(name).to_numpy() for name in _MEMBER}
     for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-        yield *(x[a:b] for x in numbers), fields[a:b]
+        yield {name: values[a:b] for name, values in numbers.items()}, fields[a:b]
 
 
 def near_lines(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
@@ -231,23 +370,24 @@ def near_lines(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFr
 
     def near(lists: pa.Array) -> pa.Array:
         """The members of each list that may be similar to another, by line; ``before`` counts from the least one."""
-        found = []
-        for line, before, length, _ in _members(lists):
-            kept = np.zeros(len(line), bool)
-            for i in range(1, len(line)):
-                others = _may_be_similar(before, length, i, similarity)
-                kept[:i] |= others
-                kept[i] |= others.any()
-            kept = np.flatnonzero(kept)
-            kept = kept[np.argsort(line[kept])]
-            # Of two members it is known that they may be similar, wherever the part stands.
-            moved = before[kept] - before[kept].min() if len(kept) > 2 else np.zeros(len(kept), np.int32)
-            found.append([{"line": a, "before": b, "length": c} for a, b, c in zip(line[kept], moved, length[kept], strict=True)])
-        return pa.array(found, pa.list_(pa.struct([("line", pa.int64()), ("before", pa.int32()), ("length", pa.int32())])))
-
-    near_members = F.arrow_udf(near, "array<struct<line:bigint,before:int,length:int>>").asNondeterministic()
+        first = lists.offsets.to_numpy()
+        members = {name: lists.values.field(name).to_numpy()[first[0]:first[-1]] for name in _MEMBER}
+        group = np.repeat(np.arange(len(lists)), np.diff(first))
+        kept = np.flatnonzero(_with_partner(members, first - first[0], similarity))
+        kept = kept[np.lexsort((members["line"][kept], group[kept]))]
+        sizes = np.bincount(group[kept], minlength=len(lists))
+        members = {name: values[kept] for name, values in members.items()}
+        # Of two members it is known that they may be similar, wherever the part stands.
+        held = np.flatnonzero(sizes)
+        least = np.minimum.reduceat(members["before"], (np.cumsum(sizes) - sizes)[held]) if len(held) else members["before"]
+        members["before"] = np.where(np.repeat(sizes[held] > 2, sizes[held]), members["before"] - np.repeat(least, sizes[held]), 0)
+        fields = [pa.array(members[name]).cast(kind) for name, kind in _MEMBER.items()]
+        offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names=list(_MEMBER)))
+
+    near_members = F.arrow_udf(near, "array<struct<line:bigint,before:int,length:int,simhash:bigint>>").asNondeterministic()
     groups = _sub_blocks(_meeting(classes)).groupBy("part", "i", "j")
-    close = groups.agg(F.collect_list(F.struct("line", "before", "length")).alias("members")).filter(F.size("members") > 1)
+    close = groups.agg(F.collect_list(F.struct(*_MEMBER)).alias("members")).filter(F.size("members") > 1)
     # Similar lines share several parts; the same members in the same places need one look.
     close = close.select(near_members("members").alias("members")).filter(F.size("members") > 1).distinct()
     close = checkpointed(close.select(F.xxhash64("members").alias("group"), F.inline("members")))
@@ -257,14 +397,14 @@ def near_lines(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFr
 
     def verify(lists: pa.Array) -> pa.Array:
         found = []
-        for line, before, length, fields in _members(lists):
+        for members, fields in _members(lists):
             texts = [normal_line(t.encode()).decode() for t in fields.field("raw").to_pylist()]
-            found.append([{"a": a, "b": b} for a, b in group_links(line, before, length, texts, similarity)])
+            found.append([{"a": a, "b": b} for a, b in group_links(members, texts, similarity)])
         return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     verified = F.arrow_udf(verify, "array<struct<a:bigint,b:bigint>>").asNondeterministic()
     members = close.join(lines.dropDuplicates(["line"]), "line").groupBy("group").agg(
-        F.collect_list(F.struct("line", "before", "length", "raw")).alias("members")
+        F.collect_list(F.struct(*_MEMBER, "raw")).alias("members")
     )
     return members.select(F.inline(verified("members"))).distinct()
 
@@ -278,7 +418,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: floa
     )
     place = F.struct("id", "text_hash", "at")
     classes = checkpointed(
-        lines.groupBy("line").agg(F.min(F.struct("id", "text_hash", "at", "length", "parts")).alias("first"), F.count("*").alias("n"))
+        lines.groupBy("line").agg(F.min(F.struct("id", "text_hash", "at", "length", "simhash", "parts")).alias("first"), F.count("*").alias("n"))
         .select("line", "n", "first.*")
     )
     group = connected_components(near_lines(texts, classes, similarity))

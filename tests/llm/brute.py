@@ -153,3 +153,24 @@ def whitened(vectors, components):
     variances, axes = np.linalg.eigh(centred.T @ centred / len(distinct))
     variances, axes = variances[::-1][:components], axes[:, ::-1][:, :components]
     return (np.array(vectors, float) - distinct.mean(axis=0)) @ axes / np.sqrt(variances), variances
+
+
+def edit_distance(a, b):
+    above = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row = [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        above = row
+    return above[-1]
+
+
+def first_of_similar(lines, similarity):
+    """For every line the number of the first line that a chain of similar lines leads to."""
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if group[i] != group[j] and 1 - edit_distance(a, b) / max(len(a), len(b)) >= similarity:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
