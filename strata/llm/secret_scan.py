@@ -13,7 +13,9 @@ so the patterns run only on texts that can match. Null texts are empty.
 
 import math
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -112,11 +114,14 @@ class SecretScanner:
 
     def random(self, text: str, known: list[Span]) -> list[Span]:
         found = []
+        starts = sorted(start for start, _, _ in known)
+        # The furthest end of all known spans up to each one.
+        reach = [0, *accumulate((end for _, _, end in sorted(known)), max)]
         for entropy_class, pattern in self.classes:
             for m in pattern.finditer(text):
                 for a, b in random_runs(m[0], entropy_class.window, entropy_class.bits):
                     start, end = m.start() + a, m.start() + b
-                    inside = any(s <= start and end <= e for s, _, e in known)
+                    inside = end <= reach[bisect_right(starts, start)]
                     if not inside and not (self.allowed and self.allowed.fullmatch(text, start, end)):
                         found.append((start, entropy_class.kind, end))
         return found
