@@ -4,19 +4,21 @@ Every byte is coded as eight binary decisions. A decision has a context tree
 over the preceding DEPTH bytes; each node of it counts zeros and ones, which
 gives the Krichevsky-Trofimov estimate. Weighting mixes, from the leaves to
 the root, a node's own estimate with that of its children, in proportion to how
-well each explained the training texts, so every depth contributes. The
+well each explained the learned texts, so every depth contributes. The
 code length of a byte is minus the logarithm of its mixed probability. Where a
 context was never followed further, its last known node stands for the rest.
 
 The counts of all byte runs of length DEPTH + 1 carry the whole model. Tasks
-count them per slice, Spark adds them up, and the trees are built in parallel
-by the last context byte, above which the trees share only the root. The
-finished model is broadcast in shards of at most SHARD_NODES nodes, each
-covering some last bytes; a text's score is the sum over the shards.
+count them per slice and Spark adds them up. The trees are cut below two context
+bytes: the parts are built in separate tasks, which mix the estimates from there
+down for every run, and only the sums of the nodes above, at most 256 for each
+last byte, are gathered to finish the mixture.
 
-The word model gives each word the frequency (c + 1/2) / (N + (V + 1) / 2). Its
-counts grow with the corpus, so only the most frequent words, at most
-FREQUENT, are broadcast; the rest are joined by a shuffle.
+The word model gives each word the frequency (c + 1/2) / (N + (V + 1) / 2).
+
+Either model thus gives every symbol, a byte run or a word, one number to add
+up, in a table that grows with the corpus. The COMMON most frequent symbols are
+broadcast; the others are joined to the texts they occur in by a shuffle.
 
 A-Z are lower-cased. A text ends with an end symbol in either model, so null
 and empty texts have one token and the probability of that symbol. Words are
@@ -27,8 +29,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,22 +38,21 @@ from strata.llm.text import slices, struct_array, text_function
 from strata.llm.word_hashes import Words
 from strata.operators.keys import checkpointed
 
-DEPTH = 5  # at most 6: a run of depth + 1 bytes leaves the highest byte free
-SHARD_NODES = 16_000_000  # 12 bytes each
-FREQUENT = 1_000_000
+DEPTH = 5  # 2 to 7: a run of depth + 1 bytes is one integer
+COMMON = 2_000_000  # symbols of each model that are broadcast, about 20 bytes each
+TREE_GROUPS = 1024  # tasks that build the trees, unless there are fewer pairs of context bytes
 END = b"\xff"  # never part of UTF-8
 END_WORD = 0
-CACHE_BITS = 21
+_CUT = 2  # context bytes above the parts of the trees
+_SLOT_BITS = 21
 
-_NODES = "last int, depth int, keys binary, ones binary, zeros_seen binary, ones_seen binary, weighted binary"
+_BUILT = "key bigint, seen bigint, ones array<float>, zeros_seen double, ones_seen double, weighted double"
 
 
 def byte_runs(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
     """For each byte and the end of each text: it and the ``depth`` bytes before it, newest in the low byte.
 
-    The last context byte stands in the highest byte too, so that sorted runs,
-    and the nodes made from them, are grouped by it. Also returns where each
-    text's runs begin, and the total.
+    Also returns where each text's runs begin, and the total.
     """
     pad = END * depth
     data = np.frombuffer(pad + b"".join(t.lower() + pad for t in texts), np.uint8).astype(np.uint64)
@@ -59,7 +60,6 @@ def byte_runs(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.nd
     runs = np.zeros(size, np.uint64)
     for back in range(depth + 1):
         runs |= data[depth - back:depth - back + size] << np.uint64(8 * back)
-    runs |= (runs >> np.uint64(8)) << np.uint64(56)
     lengths = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(lengths + depth) - depth
     coded = np.ones(size, bool)
@@ -68,8 +68,8 @@ def byte_runs(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.nd
 
 
 def _low(values: np.ndarray, count: int) -> np.ndarray:
-    """The newest ``count`` bytes of runs or nodes, with the grouping byte."""
-    return values & np.uint64((1 << 8 * count) - 1 | 255 << 56)
+    """The newest ``count`` bytes of runs or nodes."""
+    return values & np.uint64((1 << 8 * count) - 1)
 
 
 def decisions(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,18 +97,28 @@ def _weigh(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return weighted, np.exp(own - math.log(2) - weighted)
 
 
-def build_trees(runs: np.ndarray, counts: np.ndarray, depth: int = DEPTH) -> list[tuple]:
-    """Per depth from 1 on: (keys, mixed probability of a one, zeros, ones, weighted log-probability)."""
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return (ones + 0.5) / (zeros + ones + 1)
+
+
+def mix_parts(runs: np.ndarray, counts: np.ndarray, depth: int = DEPTH, top: int = _CUT) -> tuple[np.ndarray, tuple]:
+    """The trees' parts from ``top`` context bytes down, built from the runs that have a count.
+
+    Returns the mixed probability of a one for each of the eight decisions of
+    every run, NaN where its context isn't known to that depth; and the topmost
+    nodes as (keys, zeros, ones, weighted log-probability).
+    """
     keys, bits = decisions(runs)
-    weights = np.broadcast_to(counts.astype(float), keys.shape)
+    learned = counts > 0
+    weights = np.broadcast_to(counts[learned].astype(float), (len(keys), learned.sum()))
     levels = []
-    for d in range(depth, 0, -1):
+    for d in range(depth, top - 1, -1):
         if d == depth:
-            key, at = np.unique(keys, return_inverse=True)
-            at = at.ravel()
-            zeros = np.bincount(at, np.where(bits, 0, weights).ravel(), len(key))
-            ones = np.bincount(at, np.where(bits, weights, 0).ravel(), len(key))
-            weighted, share, parent = _log_estimate(zeros, ones), np.ones(len(key)), None
+            key, at = np.unique(keys[:, learned], return_inverse=True)
+            at, one = at.ravel(), bits[:, learned]
+            zeros = np.bincount(at, np.where(one, 0, weights).ravel(), len(key))
+            ones = np.bincount(at, np.where(one, weights, 0).ravel(), len(key))
+            weighted, share = _log_estimate(zeros, ones), np.ones(len(key))
         else:
             below = levels[-1]
             key, parent = np.unique(_low(below["key"], d + 1), return_inverse=True)
@@ -116,228 +126,216 @@ def build_trees(runs: np.ndarray, counts: np.ndarray, depth: int = DEPTH) -> lis
             weighted, share = _weigh(_log_estimate(zeros, ones), rest)
             below["parent"] = parent
         levels.append({"key": key, "zeros": zeros, "ones": ones, "weighted": weighted, "share": share})
-    levels.reverse()
-    mixed, left = np.zeros(len(levels[0]["key"])), np.ones(len(levels[0]["key"]))
-    out = []
-    for i, level in enumerate(levels):
-        if i:
+    mixed, left = np.zeros(len(key)), np.ones(len(key))
+    for level in reversed(levels):
+        if level is not levels[-1]:
             mixed, left = mixed[level["parent"]], left[level["parent"]]
-        estimate = (level["ones"] + 0.5) / (level["zeros"] + level["ones"] + 1)
-        out.append((level["key"], mixed + left * estimate, level["zeros"], level["ones"], level["weighted"]))
+        estimate = _estimate(level["zeros"], level["ones"])
+        level["one"] = mixed + left * estimate
         mixed, left = mixed + left * level["share"] * estimate, left * (1 - level["share"])
-    return out
-
-
-class ContextTrees:
-    """Mixed probabilities by node, for the runs whose last context byte is in this shard."""
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], root: np.ndarray, last_bytes: list[int]):
-        self.levels, self.root = levels, root
-        self.covers = np.isin(np.arange(256), last_bytes)
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
-        """Log-probability of each run's newest byte after the others; 0 outside the shard."""
+    found, open_ = np.full(keys.size, np.nan), np.arange(keys.size)
+    for d, level in zip(range(depth, top - 1, -1), levels, strict=True):
+        if len(level["key"]):
+            wanted = _low(keys.ravel()[open_], d + 1)
+            at = np.minimum(np.searchsorted(level["key"], wanted), len(level["key"]) - 1)
+            known = level["key"][at] == wanted
+            found[open_[known]] = level["one"][at[known]]
+            open_ = open_[~known]
+    return found.reshape(keys.shape), (key, zeros, ones, weighted)
+
+
+class TreeTops:
+    """The root and the nodes of one context byte, from the sums (3, 65536) of the nodes below them: zeros, ones, weighted."""
+
+    def __init__(self, sums: np.ndarray):
+        zeros, ones, below = sums
+        weighted, share = _weigh(_log_estimate(zeros, ones), below)
+        estimate, seen = _estimate(zeros, ones), zeros + ones > 0
+        zeros, ones, below = (x.reshape(256, 256).sum(axis=0) for x in (zeros, ones, weighted))
+        root, root_share = (np.tile(x, 256) for x in (_estimate(zeros, ones), _weigh(_log_estimate(zeros, ones), below)[1]))
+        self.mixed = root_share * root + (1 - root_share) * share * estimate
+        self.left = (1 - root_share) * (1 - share)
+        self.alone = np.where(seen, root_share * root + (1 - root_share) * estimate, root)
+
+    def log10(self, runs: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        """Log-probability of each run's newest byte after the others, given what ``mix_parts`` found for it."""
         keys, bits = decisions(runs)
-        keys = keys.ravel()
-        one = self.root[(keys & np.uint64(255)).astype(np.int64)].copy()
-        open_ = np.arange(len(keys))
-        for d in range(len(self.levels), 0, -1):
-            known, ones = self.levels[d - 1]
-            wanted = _low(keys[open_], d + 1)
-            at = np.minimum(np.searchsorted(known, wanted), max(0, len(known) - 1))
-            found = known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
-            one[open_[found]] = ones[at[found]]
-            open_ = open_[~found]
-        one = one.reshape(bits.shape)
-        total = np.log10(np.where(bits, one, 1 - one)).sum(axis=0)
-        return np.where(self.covers[(runs >> np.uint64(8) & np.uint64(255)).astype(np.int64)], total, 0.0)
-
-
-class CachedScores:
-    """Scores of runs, remembered in a table of fixed size."""
-
-    def __init__(self, trees: ContextTrees):
-        self.trees = trees
-        self.runs = np.full(1 << CACHE_BITS, np.iinfo(np.uint64).max, np.uint64)
-        self.scores = np.zeros(1 << CACHE_BITS)
-
-    def __call__(self, runs: np.ndarray) -> np.ndarray:
-        slot = (runs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CACHE_BITS)
-        out = self.scores[slot]
-        missed = np.flatnonzero(self.runs[slot] != runs)
-        new, at = np.unique(runs[missed], return_inverse=True)
-        scores = np.concatenate([np.zeros(0), *(self.trees.log10(new[i:i + 200_000]) for i in range(0, len(new), 200_000))])
-        out[missed] = scores[at]
-        slot = (new * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CACHE_BITS)
-        self.runs[slot] = new
-        self.scores[slot] = scores
-        # Of several new runs with one slot, the last is stored in both arrays.
-        return out
+        node = _low(keys, 2).astype(np.int64)
+        one = np.where(np.isnan(ones), self.alone[node], self.mixed[node] + self.left[node] * ones)
+        return np.log10(np.where(bits, one, 1 - one)).sum(axis=0)
 
 
-def _lower_words(texts: list[bytes]) -> Words:
-    return Words([t.lower() for t in texts])
+def _lower_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and ends of all texts, and where each text's begin."""
+    words = Words([t.lower() for t in texts])
+    return np.insert(words.hashes, words.first[1:], END_WORD), words.first + np.arange(len(words.first))
 
 
-def count_corpus(texts: DataFrame, text_col: str = "text", depth: int = DEPTH) -> DataFrame:
-    """(word, key, n): how often each word hash and each byte run occurs in the texts."""
+def count_symbols(docs: DataFrame, learn: Column, text_col: str = "text", depth: int = DEPTH) -> DataFrame:
+    """(word, key, n, seen): how often each word hash and each byte run occurs in the texts to learn from, and in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
-                words = np.append(_lower_words(part).hashes, np.full(len(part), END_WORD, np.uint64))
-                for word, values in ((True, words), (False, byte_runs(part, depth)[0])):
-                    key, n = np.unique(values, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(key), word)), pa.array(key.view(np.int64)), pa.array(n)], ["word", "key", "n"]
-                    )
+            for learned in (True, False):
+                for part in slices(batch.filter(pc.equal(batch["learn"], learned))["text"]):
+                    for word, symbols in ((True, _lower_words(part)[0]), (False, byte_runs(part, depth)[0])):
+                        key, n = np.unique(symbols, return_counts=True)
+                        yield pa.RecordBatch.from_pydict(
+                            {"word": np.full(len(key), word), "key": key.view(np.int64), "n": n * learned, "seen": n}
+                        )
 
-    counted = texts.select(text_col).mapInArrow(count, "word boolean, key bigint, n bigint")
-    return counted.groupBy("word", "key").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    counted = texts.mapInArrow(count, "word boolean, key bigint, n bigint, seen bigint")
+    return counted.groupBy("word", "key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
-def fit_trees(runs: DataFrame, depth: int = DEPTH) -> list[ContextTrees]:
-    """The model from run counts (key, n), in shards. Without training texts every decision is even."""
+def run_values(runs: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """(key, seen, value): the log10 probability of every run's newest byte. Without learned texts every decision is even."""
 
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
+    def build(rows: pa.Table) -> pa.Table:
         run = rows["key"].to_numpy().view(np.uint64)
-        levels = build_trees(run, rows["n"].to_numpy(), depth)
-        last = int(run[0] >> np.uint64(8) & np.uint64(255))
-        empty = b""
-        return pd.DataFrame([
-            (last, d, key.tobytes(), one.astype(np.float32).tobytes(),
-             *((x.tobytes() for x in sums) if d == 1 else (empty, empty, empty)))
-            for d, (key, one, *sums) in enumerate(levels, 1)
-        ], columns=[c.split()[0] for c in _NODES.split(", ")])
-
-    last = F.shiftright("key", 8).bitwiseAND(F.lit(255)).cast("int")
-    trees = runs.select("key", "n", last.alias("last")).groupBy("last").applyInPandas(build, _NODES)
-    parts: dict[int, dict[int, tuple]] = {d: {} for d in range(1, depth + 1)}
-    zeros, ones, below = np.zeros(256), np.zeros(256), np.zeros(256)
-    for row in trees.toLocalIterator():
-        key = np.frombuffer(row["keys"], np.uint64)
-        parts[row["depth"]][row["last"]] = key, np.frombuffer(row["ones"], np.float32)
-        if row["depth"] == 1:
-            node = (key & np.uint64(255)).astype(np.int64)
-            for total, name in ((zeros, "zeros_seen"), (ones, "ones_seen"), (below, "weighted")):
-                total[node] += np.frombuffer(row[name])
-    estimate = (ones + 0.5) / (zeros + ones + 1)
-    share = _weigh(_log_estimate(zeros, ones), below)[1]
-
-    shards, size = [[]], 0
-    for last in range(256):
-        own = sum(len(level[last][0]) for level in parts.values() if last in level)
-        if shards[-1] and size + own > SHARD_NODES:
-            shards.append([])
-            size = 0
-        shards[-1].append(last)
-        size += own
-
-    def merged(members: list[int], level: dict[int, tuple]) -> tuple[np.ndarray, np.ndarray]:
-        """The members' nodes, in order since each member's are; they leave ``level``, which frees their memory."""
-        found = [level.pop(m) for m in members if m in level]
-        key = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in found)])
-        one = np.concatenate([np.zeros(0, np.float32), *(o for _, o in found)])
-        node = (key & np.uint64(255)).astype(np.uint8)
-        one *= (1 - share).astype(np.float32)[node]
-        one += (share * estimate).astype(np.float32)[node]
-        return key, one
-
-    return [ContextTrees([merged(members, parts[d]) for d in parts], estimate, members) for members in shards]
-
-
-def tree_score(text: Column | str, shared, depth: int = DEPTH) -> Column:
-    """Log10 probability of the text under a broadcast shard of the model."""
-
-    def prepare():
-        score = CachedScores(shared.value)
-
-        def compute(texts: list[bytes]) -> pa.Array:
-            runs, begins = byte_runs(texts, depth)
-            total = np.concatenate([[0.0], np.cumsum(score(runs))])
-            return pa.array(total[begins[1:]] - total[begins[:-1]])
-
-        return compute
-
-    return text_function(prepare, "double")(text)
+        ones, (key, *sums) = mix_parts(run, rows["n"].to_numpy(), depth)
+        flat = pa.array(ones.T.ravel().astype(np.float32))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, 8, dtype=np.int32)), flat)
+        names = ["key", "seen", "ones", "zeros_seen", "ones_seen", "weighted"]
+        none = pa.nulls(len(run), pa.float64())
+        values = pa.table([rows["key"], rows["seen"], lists, none, none, none], names)
+        nodes = [pa.array(key.view(np.int64)), pa.nulls(len(key), pa.int64()), pa.nulls(len(key), lists.type), *(pa.array(x.astype(float)) for x in sums)]
+        return pa.concat_tables([values, pa.table(nodes, names)])
+
+    context = F.shiftright("key", 8).bitwiseAND(F.lit(256**_CUT - 1))
+    group = F.pmod(F.xxhash64(context), F.lit(TREE_GROUPS)).alias("group")
+    built = checkpointed(runs.select("key", "n", "seen", group).groupBy("group").applyInArrow(build, _BUILT))
+    nodes = built.filter("ones IS NULL").groupBy(F.col("key").bitwiseAND(F.lit(65535)).alias("node"))
+    sums = np.zeros((3, 65536))
+    for node, *found in nodes.agg(F.sum("zeros_seen"), F.sum("ones_seen"), F.sum("weighted")).collect():
+        sums[:, node] = found
+    tops = TreeTops(sums)
+
+    def finish(keys: pa.Array, ones: pa.Array) -> pa.Array:
+        found = ones.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, 8).T
+        return pa.array(tops.log10(keys.to_numpy().view(np.uint64), found))
+
+    value = F.arrow_udf(finish, "double")
+    return built.filter("ones IS NOT NULL").select("key", "seen", value("key", "ones").alias("value"))
+
+
+class Values:
+    """Numbers by key. Most keys, the most frequent among them, are found in a table of slots, the others by search."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, seen: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        often = np.argsort(seen[order], kind="stable")
+        self.slots[self._slot(self.keys[often])] = often  # the last one written stays
+
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """The value of every key; NaN for those not held."""
+        if not len(self.keys):
+            return np.full(len(keys), np.nan)
+        at = self.slots[self._slot(keys)]
+        other = np.flatnonzero(self.keys[at] != keys)
+        at[other] = np.minimum(np.searchsorted(self.keys, keys[other]), len(self.keys) - 1)
+        out = self.values[at]
+        out[other[self.keys[at[other]] != keys[other]]] = np.nan
+        return out
 
 
-def _frequent(words: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """The least power of two that at most FREQUENT words reach, and those words with their counts."""
-    sizes = words.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.desc("power")).collect()
+def _common(symbols: DataFrame, most: int) -> tuple[int, Values]:
+    """The least power of two such that at most ``most`` symbols are seen as often, and the values of those."""
+    sizes = symbols.groupBy(F.floor(F.log2("seen")).cast("int").alias("power")).count().orderBy(F.desc("power")).collect()
     total, least = 0, 2**62
     for power, count in sizes:
         total += count
-        if total > FREQUENT:
+        if total > most:
             break
         least = 2**power
-    rows = words.filter(F.col("n") >= least).select("key", "n").toArrow()
-    key, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(key)
-    return least, key[order], n[order]
+    rows = symbols.filter(F.col("seen") >= least).select("key", "value", "seen").toArrow()
+    key, value, seen = (rows[name].to_numpy() for name in ("key", "value", "seen"))
+    return least, Values(key.view(np.uint64), value, seen)
+
+
+def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    total = np.concatenate([[0], np.cumsum(values)])[first]
+    return total[1:] - total[:-1]
 
 
-def word_part(text: Column | str, shared) -> Column:
-    """Struct of n_tokens, n_frequent, log_sum over the frequent words, and the hashes of the others."""
-    returns = "struct<n_tokens:bigint,n_frequent:bigint,log_sum:double,others:array<bigint>>"
-    types = {"n_tokens": pa.int64(), "n_frequent": pa.int64(), "log_sum": pa.float64()}
+def common_part(text: Column | str, shared, depth: int = DEPTH) -> Column:
+    """Per text: n_tokens, n_known, the sums of the common words' and runs' values, and the other words and runs."""
+    numbers = {"n_tokens": pa.int64(), "n_known": pa.int64(), "words": pa.float64(), "runs": pa.float64()}
+    returns = "struct<n_tokens:bigint,n_known:bigint,words:double,runs:double,other_words:array<bigint>,other_runs:array<bigint>>"
 
     def prepare():
-        known, counts = shared.value
-        logs = np.log10(counts + 0.5)
+        word_values, values_of_runs = shared.value
+
+        def split(keys: np.ndarray, first: np.ndarray, values: Values) -> tuple:
+            value = values(keys)
+            other = np.isnan(value)
+            offsets = np.concatenate([[0], np.cumsum(other)])[first].astype(np.int32)
+            rest = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[other].view(np.int64)))
+            return _sums(value > 0, first), _sums(np.where(other, 0.0, value), first), rest
 
         def compute(texts: list[bytes]) -> pa.Array:
-            words = _lower_words(texts)
-            hashes = np.insert(words.hashes, words.first[1:], END_WORD)
-            first = words.first + np.arange(len(words.first))
-            at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-            found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            frequent = np.concatenate([[0], np.cumsum(found)])[first]
-            total = np.concatenate([[0.0], np.cumsum(np.where(found, logs[at], 0.0) if len(known) else 0.0 * hashes)])[first]
-            others = pa.ListArray.from_arrays(
-                pa.array((first - frequent).astype(np.int32)), pa.array(hashes[~found].view(np.int64))
-            )
-            numbers = {"n_tokens": np.diff(first), "n_frequent": np.diff(frequent), "log_sum": np.diff(total), "others": others}
-            return struct_array(numbers, types)
+            words, first = _lower_words(texts)
+            known, word_sum, other_words = split(words, first, word_values)
+            _, run_sum, other_runs = split(*byte_runs(texts, depth), values_of_runs)
+            found = {"n_tokens": np.diff(first), "n_known": known, "words": word_sum, "runs": run_sum}
+            return struct_array(found | {"other_words": other_words, "other_runs": other_runs}, numbers)
 
         return compute
 
     return text_function(prepare, returns)(text)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text", depth: int = DEPTH) -> DataFrame:
-    """Score every row of ``docs`` by models learned from the texts of ``training``.
+def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", depth: int = DEPTH, common: int = COMMON) -> DataFrame:
+    """Score every row of ``docs`` by models learned from the rows for which ``learn`` is true.
 
     Returns the other columns of ``docs`` with n_tokens, n_known, train_tokens,
-    base_score (word model) and score (context trees), both as log10.
+    base_score (word model) and score (context trees), both as log10. Columns
+    of ``docs`` with one of these names are replaced.
     """
-    context = docs.sparkSession.sparkContext
-    counts = checkpointed(count_corpus(training, text_col, depth))
+    counts = checkpointed(count_symbols(docs, learn, text_col, depth))
     words = counts.filter("word")
-    n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least, *frequent = _frequent(words)
-    shared = context.broadcast(frequent)
-    trees = [tree_score(text_col, context.broadcast(shard), depth) for shard in fit_trees(counts.filter("NOT word"), depth)]
-
-    others = [c for c in docs.columns if c != text_col]
+    n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    # Positive exactly for learned words.
+    words = words.select("key", "seen", F.log10(F.col("n") + 0.5).alias("value"))
+    runs = checkpointed(run_values(counts.filter("NOT word"), depth))
+    (least_word, common_words), (least_run, common_runs) = _common(words, common), _common(runs, common)
+    shared = docs.sparkSession.sparkContext.broadcast((common_words, common_runs))
+
+    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col and c.lower() not in added]
     rows = checkpointed(docs.select(
-        F.struct(*others).alias("row"), word_part(text_col, shared).alias("words"), sum(trees[1:], trees[0]).alias("score"),
-        F.monotonically_increasing_id().alias("at"),
+        F.struct(*others).alias("row"), common_part(text_col, shared, depth).alias("common"), F.monotonically_increasing_id().alias("at")
     ))
-    rare = words.filter(F.col("n") < least)
-    joined = (
-        rows.select("at", F.explode("words.others").alias("key")).groupBy("at", "key").agg(F.count("*").alias("times"))
-        .join(rare, "key")
-        .groupBy("at").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 0.5)).alias("rare_sum"))
+    rare = words.filter(F.col("seen") < least_word).withColumn("word", F.lit(True)).unionByName(
+        runs.filter(F.col("seen") < least_run).withColumn("word", F.lit(False))
+    )
+    met = rows.select("at", F.lit(True).alias("word"), F.explode("common.other_words").alias("key")).unionByName(
+        rows.select("at", F.lit(False).alias("word"), F.explode("common.other_runs").alias("key"))
     )
-    n_rare, rare_sum = F.coalesce("n_rare", F.lit(0)), F.coalesce("rare_sum", F.lit(0.0))
-    unseen = F.col("words.n_tokens") - F.col("words.n_frequent") - n_rare
-    known = F.col("words.log_sum") + rare_sum + unseen * math.log10(0.5)
+    value, word = F.col("value"), F.col("word")
+    joined = met.join(rare, ["word", "key"]).groupBy("at").agg(
+        F.count_if(word & (value > 0)).alias("n_known"),
+        F.sum(F.when(word, value).otherwise(0)).alias("words"),
+        F.sum(F.when(word, 0).otherwise(value)).alias("runs"),
+    )
+
+    def total(name: str) -> Column:
+        return F.col(f"common.{name}") + F.coalesce(joined[name], F.lit(0))
+
+    n_tokens = F.col("common.n_tokens")
     return rows.join(joined, "at", "left").select(
         "row.*",
-        F.col("words.n_tokens").alias("n_tokens"),
-        (F.col("words.n_frequent") + n_rare).alias("n_known"),
+        n_tokens.alias("n_tokens"),
+        total("n_known").alias("n_known"),
         F.lit(n_train).cast("bigint").alias("train_tokens"),
-        (known - F.col("words.n_tokens") * math.log10(n_train + 0.5 * (n_distinct + 1))).alias("base_score"),
-        F.col("score"),
+        (total("words") - n_tokens * math.log10(n_train + 0.5 * (n_distinct + 1))).alias("base_score"),
+        total("runs").alias("score"),
     )

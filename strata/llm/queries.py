@@ -125,7 +125,7 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under models learned from four folds in five."""
     held_out = in_fold(5, 1)
     docs = _texts(spark, folder)
-    return context_tree.score_texts(docs.withColumn("held_out", held_out), docs.filter(~held_out))
+    return context_tree.score_texts(docs.withColumn("held_out", held_out), ~held_out)
 
 
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:

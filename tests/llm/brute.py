@@ -1,8 +1,10 @@
 """Plain single-process versions of what the corpus operators compute."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import xxhash
@@ -111,8 +113,57 @@ def contamination(text, items, n=13):
     return len(words), len(hit), sorted(found)
 
 
-def word_counts(texts):
-    return Counter(w for t in texts for w in WORD.findall(t))
+def word_scores(texts, learned):
+    """(tokens, known tokens, log10 probability) of every text under the smoothed word frequencies of the learned ones."""
+    tokens = [[*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t)), None] for t in texts]
+    counts = Counter(w for own, learn in zip(tokens, learned, strict=True) if learn for w in own)
+    total = counts.total() + 0.5 * (len(counts) + 1)
+    return [(len(own), sum(w in counts for w in own), sum(math.log10((counts[w] + 0.5) / total) for w in own)) for own in tokens]
+
+
+def tree_scores(texts, learned, depth):
+    """Log10 probabilities under a context-tree-weighted model, node by node."""
+    counts = defaultdict(lambda: [0, 0])
+
+    def coded(text):
+        """(context, newest first, decisions before, decision) of every bit."""
+        data = b"\xff" * depth + text.lower().encode() + b"\xff"
+        for i in range(depth, len(data)):
+            bits = f"{data[i]:08b}"
+            for k in range(8):
+                yield data[i - depth:i][::-1], bits[:k], int(bits[k])
+
+    for text, learn in zip(texts, learned, strict=True):
+        for context, before, bit in coded(text) if learn else ():
+            for d in range(depth + 1):
+                counts[context[:d], before][bit] += 1
+    children = defaultdict(list)
+    for context, before in counts:
+        if context:
+            children[context[:-1], before].append((context, before))
+
+    @cache
+    def weighed(node):
+        zeros, ones = counts[node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(node[0]) == depth:
+            return own, 1.0
+        both = np.logaddexp(own, sum(weighed(child)[0] for child in children[node])) - math.log(2)
+        return both, math.exp(own - math.log(2) - both)
+
+    def one(context, before, d=0):
+        zeros, ones = counts.get((context[:d], before), (0, 0))
+        estimate = (ones + 0.5) / (zeros + ones + 1)
+        if d == depth or (context[:d + 1], before) not in counts:
+            return estimate
+        share = weighed((context[:d], before))[1]
+        return share * estimate + (1 - share) * one(context, before, d + 1)
+
+    scores = []
+    for text in texts:
+        found = [(one(context, before), bit) for context, before, bit in coded(text)]
+        scores.append(sum(math.log10(p if bit else 1 - p) for p, bit in found))
+    return scores
 
 
 def source_divergence(docs, min_docs, top_terms):
