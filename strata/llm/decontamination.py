@@ -7,8 +7,9 @@ unknown to the benchmark; only runs of known words as long as a window are
 looked up, and a lookup compares the words themselves, so hits are exact.
 
 The broadcast is bounded: items are dealt into blocks of at most
-``block_bytes`` of text, and a larger benchmark is scanned block by block
-with the hits joined, so any size of benchmark gives whole results.
+``block_bytes`` of text, and a larger benchmark is scanned block by block, one
+job after another, with the hits joined, so any size of benchmark gives whole
+results.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters,
 with A-Z in lower case. Null and empty texts, on either side, have no words.
@@ -18,12 +19,15 @@ Items with a null id still hit but are not listed.
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.text import text_function, unused_name
+from strata.operators.keys import checkpointed
 
 WINDOW = 13
 BLOCK_BYTES = 16 * 1024 * 1024
@@ -105,25 +109,47 @@ def mark_contamination(
     block_bytes: int = BLOCK_BYTES,
     into: str = "contamination",
 ) -> DataFrame:
-    """Add column ``into``: a struct of n_words, spans (hit word ranges), items (ids with a hit) and n_hit."""
-    columns = docs.columns
-    out, parts = docs, []
-    for items in _blocks(benchmark, item_id, item_text, block_bytes):
+    """Add column ``into``: a struct of n_words, spans (hit word ranges), items (ids with a hit) and n_hit.
+
+    A column that already has this name is replaced.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() != into.lower()]
+
+    def hits(items: list[tuple]) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(Windows(items, n))
 
-        def prepare(shared=shared):
+        def prepare():
             return lambda texts: pa.array([shared.value.hits(t) for t in texts], _HITS)
 
-        parts.append(unused_name(out, "_hits"))
-        out = out.withColumn(parts[-1], text_function(prepare, _HITS_SQL)(text_col))
-    spans = F.array_sort(F.concat(*[F.col(p)["spans"] for p in parts]))
+        return text_function(prepare, _HITS_SQL)(text_col)
+
+    blocks = _blocks(benchmark, item_id, item_text, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    found = unused_name(docs, "_hits")
+    spans, items = F.col(f"{found}.spans"), F.col(f"{found}.items")
+    if second is None:
+        out = docs.withColumn(found, hits(first))
+    else:
+        row = unused_name(docs, "_row")
+        rows = checkpointed(docs.withColumn(row, F.monotonically_increasing_id()))
+        # A job for each block, so that a task holds one; only the rows that are hit are kept.
+        more = [
+            checkpointed(rows.select(row, hits(block).alias(found)).filter(F.size(spans) > 0)) for block in chain([second], blocks)
+        ]
+        others = reduce(DataFrame.unionByName, more).groupBy(row).agg(
+            F.flatten(F.collect_list(spans)).alias("more_spans"), F.flatten(F.collect_list(items)).alias("more_items")
+        )
+        others = others.select(row, F.struct("more_spans", "more_items").alias(f"{found}_more"))
+        out = rows.withColumn(found, hits(first)).join(others, row, "left")
+        spans = F.concat(spans, F.coalesce(F.col(f"{found}_more.more_spans"), F.array()))
+        items = F.concat(items, F.coalesce(F.col(f"{found}_more.more_items"), F.array()))
     result = F.struct(
-        F.col(parts[0])["n_words"].alias("n_words"),
-        spans.alias("spans"),
-        F.array_sort(F.array_distinct(F.concat(*[F.col(p)["items"] for p in parts]))).alias("items"),
+        F.col(f"{found}.n_words").alias("n_words"),
+        F.array_sort(spans).alias("spans"),
+        F.array_sort(F.array_distinct(items)).alias("items"),
         covered(spans).alias("n_hit"),
     )
-    return out.select(*[F.col(f"`{c}`") for c in columns if c.lower() != into.lower()], result.alias(into))
+    return out.select(*columns, result.alias(into))
 
 
 def is_contaminated(hits: Column, per_hit: int = 20) -> Column:
