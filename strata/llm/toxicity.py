@@ -17,7 +17,7 @@ features and get the score of the bias.
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.text import slices, text_function
@@ -27,6 +27,7 @@ FEATURES = 256
 LEAST = 3  # positive texts that must hold a feature
 MODELS = 3
 POSITIVES, UNLABELLED = 1_000, 4_000  # texts sampled for each classifier
+SAMPLE_BYTES = 32 * 1024 * 1024  # of positives, and of unlabelled texts, for each classifier
 STEPS = 300
 RIDGE = 1e-3
 _SLOTS = 20
@@ -133,13 +134,18 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
     return ids.withColumn("model", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(MODELS)).cast("int"))
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic") -> list:
+def fit(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic",
+    sample_bytes: int = SAMPLE_BYTES,
+) -> list:
     """Train MODELS classifiers on ``docs``, whose rows are all unlabelled but for the toxic ones of ``labels``.
 
     Both tables hold only rows that may be learned from. At most
-    MODELS * (POSITIVES + UNLABELLED) texts are read for training. The prior is
-    the share of toxic rows among the labels. Without any positive text the
-    result is empty.
+    MODELS * (POSITIVES + UNLABELLED) texts are read for training, and of either
+    kind no further text once a classifier's sample has ``sample_bytes``. The
+    prior is the share of toxic rows among the labels, at most one half, as the
+    labels may have been chosen for being suspicious. Without any positive text
+    the result is empty.
     """
     toxic = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(toxic_col).alias("toxic"))
     share = toxic.agg(F.avg("toxic")).first()[0]
@@ -158,7 +164,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         gram, weight, bias = train(list(raw[positive]), list(raw[~positive]), prior)
         return pd.DataFrame({"model": rows["model"][:1], "gram": [gram.tobytes()], "weight": [weight.tobytes()], "bias": [bias]})
 
-    models = texts.join(F.broadcast(chosen), "id").groupBy("model").applyInPandas(each, _TRAINED).collect()
+    earlier = Window.partitionBy("model", "positive").orderBy(F.xxhash64("id"), "id", F.xxhash64("text"))
+    size = F.coalesce(F.sum(F.octet_length("text")).over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sample = texts.join(F.broadcast(chosen), "id").withColumn("size", size).filter(F.col("size") < sample_bytes)
+    models = sample.groupBy("model").applyInPandas(each, _TRAINED).collect()
     return [(np.frombuffer(m["gram"], np.uint64), np.frombuffer(m["weight"]), m["bias"]) for m in sorted(models)]
 
 
