@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.profile import profile_columns
-from strata.plans import analytics, catalog, forecast, ingest, near_numbers, next_buyers, pipeline, quality, recommend, reports
+from strata.plans import analytics, catalog, duplicate_customers, forecast, ingest, near_numbers, next_buyers, pipeline, quality, recommend, reports
 from strata.plans import segments, silver
 from strata.plans.product_history import ProductHistory
 from strata.plans.warehouse import Warehouse, prediction_start, resolve_as_of
@@ -515,6 +515,17 @@ def product_margin_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_margin_by_year(wh.fact_sales, wh.products)
 
 
+def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year and category: how volume, prices, new and lost products changed sales since the year before."""
+    wh = Warehouse(spark, source_dir)
+    return analytics.sales_change_drivers(wh.fact_sales, wh.products)
+
+
+def find_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who are probably registered more than once, with the group each belongs to."""
+    return duplicate_customers.find_duplicate_customers(Warehouse(spark, source_dir).dim_customers)
+
+
 def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, quantity and orders per product category and subcategory."""
     wh = Warehouse(spark, source_dir)

@@ -569,3 +569,52 @@ def sales_cube(fact: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
         F.countDistinct("order_number").alias("orders"),
         F.countDistinct("customer_key").alias("customers"),
     )
+
+
+def sales_change_drivers(fact: DataFrame, products: Keyed) -> DataFrame:
+    """Why each category's sales differ from the year before: volume, prices, new products and lost ones.
+
+    Only years whose previous year also has sales are compared. For a product
+    sold in both years, the change in quantity counts at the old price, and the
+    rest is the price effect; without an old quantity there is no old price, and
+    the whole change is. Lines are summed per product and year first; each sum
+    then stands in two comparisons, as a year and as the year before.
+    """
+    yearly = _dated(fact).filter("product_key IS NOT NULL").groupBy("product_key", F.year("order_date").alias("in_year")).agg(
+        _sum0("sales_amount").alias("amount"), _sum0("quantity").alias("units")
+    )
+    nothing = F.lit(None).cast("long")
+    sides = F.array(
+        F.struct(F.col("in_year").alias("year"), F.col("amount").alias("s"), F.col("units").alias("q"), nothing.alias("s0"), nothing.alias("q0")),
+        F.struct((F.col("in_year") + 1).alias("year"), nothing.alias("s"), nothing.alias("q"), F.col("amount").alias("s0"), F.col("units").alias("q0")),
+    )
+    compared = yearly.select("product_key", F.inline(sides)).groupBy("product_key", "year").agg(
+        *(F.max(c).alias(c) for c in ("s", "q", "s0", "q0"))
+    )
+    categories = products.df.select(F.col("product_key").alias("_product_key"), "category")
+    filed = lookup_join(compared, categories, "product_key", "_product_key", right_rows=products.row_count)
+    sold, sold_before = F.col("s").isNotNull(), F.col("s0").isNotNull()
+    both = sold & sold_before
+    at_old_price = F.col("s0").cast("double") / F.when(F.col("q0") > 0, F.col("q0"))
+    volume = F.coalesce((F.col("q") - F.col("q0")) * at_old_price, F.lit(0.0))
+    price = F.coalesce(F.col("s") - F.col("q") * at_old_price, (F.col("s") - F.col("s0")).cast("double"))
+
+    def total(value: F.Column, where: F.Column, zero: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(where, value)), zero)
+
+    none = F.lit(0).cast("long")
+    changes = filed.groupBy("year", "category").agg(
+        total(F.col("s"), sold, none).alias("sales"),
+        total(F.col("s0"), sold_before, none).alias("prev_sales"),
+        total(F.col("s"), ~sold_before, none).alias("new_products"),
+        total(-F.col("s0"), ~sold, none).alias("lost_products"),
+        total(volume, both, F.lit(0.0)).alias("volume_effect"),
+        total(price, both, F.lit(0.0)).alias("price_effect"),
+        F.max(sold).alias("_sold"), F.max(sold_before).alias("_sold_before"),
+    )
+    # One row per category and year is left; a window over a year's categories tells whether both years have sales.
+    year = Window.partitionBy("year")
+    return (
+        changes.withColumn("_both", F.max("_sold").over(year) & F.max("_sold_before").over(year))
+        .filter("_both").drop("_sold", "_sold_before", "_both")
+    )

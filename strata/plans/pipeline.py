@@ -16,7 +16,7 @@ it and only builds those that are missing or no longer match.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -30,7 +30,13 @@ from strata.sources.schemas import SOURCE_TABLES
 from strata.sources.storage import TableStore
 
 BRONZE, SILVER, GOLD, QUALITY = "bronze", "silver", "gold", "quality"
+LARGEST_KEY = "largest_key"
 GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
+# The cleansed tables that each dimension is built from.
+DIMENSION_SOURCES = {
+    "dim_customers": ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"),
+    "dim_products": ("crm_prd_info", "erp_px_cat_g1v2"),
+}
 # The table of each layer that carries the note of what the layer was built from.
 NOTED = {BRONZE: "crm_sales_details", SILVER: "crm_sales_details", GOLD: "fact_sales"}
 
@@ -50,7 +56,7 @@ def built_from(store: TableStore, layer: str) -> str:
     return store.tagged(layer, NOTED[layer], "built_from")
 
 
-def _note(store: TableStore, layer: str, source: str) -> None:
+def note(store: TableStore, layer: str, source: str) -> None:
     """Note what a layer was built from; an empty note while it is being replaced."""
     if store.exists(layer, NOTED[layer]):
         store.tag(layer, NOTED[layer], "built_from", source)
@@ -69,9 +75,9 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore, fmt: st
         return lambda: store.replace(sources[name], BRONZE, name).count()
 
     version = sources_version(spark, source_dir, fmt)
-    _note(store, BRONZE, "")
+    note(store, BRONZE, "")
     rows = run_concurrently({name: load(name) for name in SOURCE_TABLES})
-    _note(store, BRONZE, version)
+    note(store, BRONZE, version)
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
@@ -81,32 +87,81 @@ def load_silver(spark: SparkSession, store: TableStore, as_of: _dt.datetime) ->
     def load(name: str) -> Callable[[], int]:
         return lambda: store.replace(silver.BUILDERS[name](store.read(BRONZE, name), as_of), SILVER, name).count()
 
-    _note(store, SILVER, "")
+    note(store, SILVER, "")
     rows = run_concurrently({name: load(name) for name in SOURCE_TABLES})
-    _note(store, SILVER, f"{built_from(store, BRONZE)} {as_of}")
+    note(store, SILVER, f"{built_from(store, BRONZE)} {as_of}")
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
-def build_gold(spark: SparkSession, store: TableStore) -> DataFrame:
-    """Build, store and publish ``gold.dim_customers``, ``gold.dim_products`` and ``gold.fact_sales``."""
-    _note(store, GOLD, "")
-    customers = gold.dim_customers(
-        store.read(SILVER, "crm_cust_info"), store.read(SILVER, "erp_cust_az12"), store.read(SILVER, "erp_loc_a101")
-    )
-    products = gold.dim_products(store.read(SILVER, "crm_prd_info"), store.read(SILVER, "erp_px_cat_g1v2"))
-    stored_customers = Keyed(store.replace(customers.df, GOLD, "dim_customers"), customers.row_count)
-    stored_products = Keyed(store.replace(products.df, GOLD, "dim_products"), products.row_count)
-    fact = gold.fact_sales(store.read(SILVER, "crm_sales_details"), stored_products, stored_customers)
-    stored_fact = store.replace(fact, GOLD, "fact_sales")
-    _note(store, GOLD, built_from(store, SILVER))
-    rows = [
-        ("dim_customers", stored_customers.df.count()),
-        ("dim_products", stored_products.df.count()),
-        ("fact_sales", stored_fact.count()),
-    ]
+def stored_dimension(store: TableStore, table: str) -> Keyed:
+    stored = store.read(GOLD, table)
+    return Keyed(stored, stored.count())
+
+
+def replace_fact(store: TableStore) -> None:
+    """Build the stored fact from the cleansed sales and the stored dimensions."""
+    products, customers = stored_dimension(store, "dim_products"), stored_dimension(store, "dim_customers")
+    store.replace(gold.fact_sales(store.read(SILVER, "crm_sales_details"), products, customers), GOLD, "fact_sales")
+    note(store, GOLD, built_from(store, SILVER))
+
+
+def build_gold(spark: SparkSession, store: TableStore, dimensions: Iterable[str] = tuple(DIMENSION_SOURCES)) -> DataFrame:
+    """Build, store and publish ``gold.dim_customers``, ``gold.dim_products`` and ``gold.fact_sales``.
+
+    Dimensions not named in ``dimensions`` stay as stored.
+    """
+    note(store, GOLD, "")
+    builders = {"dim_customers": gold.dim_customers, "dim_products": gold.dim_products}
+    for table in dimensions:
+        built = builders[table](*(store.read(SILVER, source) for source in DIMENSION_SOURCES[table]))
+        if store.exists(GOLD, table):
+            store.tag(GOLD, table, LARGEST_KEY, "")
+        store.replace(built.df, GOLD, table)
+    replace_fact(store)
+    rows = [(name, store.read(GOLD, name).count()) for name in GOLD_OBJECTS]
     return _report(spark, rows, "object_name string, row_count bigint")
 
 
+def load_source(spark: SparkSession, source_dir: str, source: str, store: TableStore, as_of: _dt.datetime) -> set[str]:
+    """Load one extract and cleanse it, leaving the other tables of both layers; returns the cleansed tables replaced.
+
+    If an earlier load stopped halfway, the whole cleansed layer is built again
+    from the stored raw tables.
+    """
+    raw, cleansed = built_from(store, BRONZE), built_from(store, SILVER)
+    for layer in (GOLD, SILVER, BRONZE):
+        note(store, layer, "")
+    version = sources_version(spark, source_dir, names=[source], others=raw)
+    store.replace(read_source(spark, source_dir, source), BRONZE, source)
+    note(store, BRONZE, version)
+    if not cleansed:
+        load_silver(spark, store, as_of)
+        return set(SOURCE_TABLES)
+    store.replace(silver.BUILDERS[source](store.read(BRONZE, source), as_of), SILVER, source)
+    # Tables of different run times match no run time, so the next full load builds them all.
+    note(store, SILVER, f"{version} {as_of}" if cleansed.endswith(f" {as_of}") else f"{version} mixed")
+    return {source}
+
+
+def refresh_changed_source(
+    spark: SparkSession, source_dir: str, source: str, store: TableStore, as_of: _dt.datetime
+) -> DataFrame:
+    """Load one changed extract into a stored warehouse and rebuild only what depends on it.
+
+    Returns one row per layer and table: whether this run replaced it, and its rows.
+    """
+    if source not in SOURCE_TABLES:
+        raise ValueError(f"{source} is none of the extracts {', '.join(SOURCE_TABLES)}")
+    complete = built_from(store, GOLD)
+    cleansed = load_source(spark, source_dir, source, store, as_of)
+    dimensions = [table for table, sources in DIMENSION_SOURCES.items() if not complete or cleansed & set(sources)]
+    build_gold(spark, store, dimensions)
+    rebuilt = {BRONZE: {source}, SILVER: cleansed, GOLD: {*dimensions, "fact_sales"}}
+    tables = [(BRONZE, name) for name in SOURCE_TABLES] + [(SILVER, name) for name in SOURCE_TABLES] + [(GOLD, name) for name in GOLD_OBJECTS]
+    rows = [(layer, name, name in rebuilt[layer], store.read(layer, name).count()) for layer, name in tables]
+    return _report(spark, rows, "layer string, table_name string, rebuilt boolean, row_count bigint")
+
+
 def ensure_bronze(spark: SparkSession, source_dir: str, store: TableStore) -> None:
     """Load the raw layer unless it holds the present extracts."""
     if built_from(store, BRONZE) != sources_version(spark, source_dir):
@@ -139,8 +194,7 @@ def stored_star(store: TableStore) -> Star | None:
     """The star as last stored; None if there is none, or if a build of it stopped halfway."""
     if not built_from(store, GOLD):
         return None
-    customers, products, fact = (store.read(GOLD, name) for name in GOLD_OBJECTS)
-    return Star(Keyed(customers, customers.count()), Keyed(products, products.count()), fact)
+    return Star(stored_dimension(store, "dim_customers"), stored_dimension(store, "dim_products"), store.read(GOLD, "fact_sales"))
 
 
 def quality_checks(store: TableStore, as_of: _dt.datetime) -> dict[str, DataFrame]:

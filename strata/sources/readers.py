@@ -8,6 +8,7 @@ rejected before any table is touched.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +57,20 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str | None
     return read_table(spark, source_path(source_dir, name), BRONZE[name], name)
 
 
-def sources_version(spark: SparkSession, source_dir: str, fmt: str | None = None) -> str:
-    """Names the present contents of the six extracts: the folder, and a digest of file names, sizes and times."""
+def sources_version(
+    spark: SparkSession, source_dir: str, fmt: str | None = None, names: Iterable[str] = tuple(BRONZE), others: str = ""
+) -> str:
+    """Names the present contents of the extracts: the folder, and per extract a digest of file names, sizes and times.
+
+    Only the files of ``names`` are looked at; the digests of the rest are taken from the version ``others``.
+    """
     fmt = fmt or spark.conf.get(SOURCE_FORMAT_CONF, "parquet")
-    files = spark.read.format("binaryFile").load([source_path(source_dir, name, fmt) for name in BRONZE])
-    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))).first()[0]
-    return f"{source_dir}#{digest}"
+    digests = dict(zip(BRONZE, others.rpartition("#")[2].split(","), strict=False))
+    files = spark.read.format("binaryFile").load([source_path(source_dir, name, fmt) for name in names])
+    source = F.regexp_extract("path", rf".*/({'|'.join(BRONZE)})\.{fmt}", 1)
+    found = files.groupBy(source).agg(F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime"))))
+    digests |= {name: str(digest) for name, digest in found.collect()}
+    return f"{source_dir}#{','.join(digests.get(name, '') for name in BRONZE)}"
 
 
 def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,17 +48,22 @@ def _quote(name: str) -> str:
 
 
 class TableStore:
-    """Catalog tables backed by versioned Parquet folders under one root."""
+    """Catalog tables backed by versioned Parquet folders under one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``prefix`` goes before the layers' names in the catalog, so that several
+    warehouses can share one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.prefix = prefix
 
     def table_name(self, layer: str, table: str) -> str:
-        return f"{layer}.{table}"
+        return f"{self.prefix}{layer}.{table}"
 
     def ensure_namespace(self, layer: str) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.prefix}{layer}`")
 
     def replace(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Full refresh of ``layer.table`` with ``df``; returns the stored table."""
