@@ -11,8 +11,12 @@ high. A second pass emits the windows whose anchor is estimated to occur in
 two documents or more, and these are grouped exactly by a 96-bit hash. No
 repeated window is lost; false candidates only cost shuffle.
 
-The sketch holds "seen" and "seen again" bits. It grows with the corpus up to
-``MAX_CELLS`` (2 x 128 MB), which bounds the broadcast.
+The sketch holds "seen" and "seen again" bits and grows with the corpus. One of
+up to ``MAX_CELLS`` cells (2 x 128 MB) is broadcast. A larger one, from about
+10 GB of text on, is a table of the cells that were hit: the partitions' counts
+are merged by cell in a shuffle, and every document gets its own repeated cells
+by a join. No task holds the sketch then, so it has as many cells as 64 bits can
+name, and estimates don't get worse with more text.
 
 Documents are ordered by id. Rows equal in id and text count as one document.
 Rows with a null id neither remove passages nor lose any. Null and empty
@@ -101,11 +105,15 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def repeated_cells(texts: DataFrame, width: int, text_col: str) -> np.ndarray:
-    """Bitmap of the sketch cells hit by two documents or more."""
+def sketch_size(texts: DataFrame, text_col: str) -> int:
+    """Cells a sketch row needs for these texts."""
     total = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     wanted = max(1, total // BYTES_PER_ANCHOR * CELLS_PER_ANCHOR)
-    cells = min(MAX_CELLS, max(MIN_CELLS, 1 << math.ceil(math.log2(wanted))))
+    return max(MIN_CELLS, 1 << math.ceil(math.log2(wanted)))
+
+
+def repeated_cells(texts: DataFrame, width: int, text_col: str, cells: int) -> np.ndarray:
+    """Bitmap of the sketch cells hit by two documents or more."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Sketch(cells)
@@ -130,9 +138,25 @@ def repeated_cells(texts: DataFrame, width: int, text_col: str) -> np.ndarray:
     return bitmap
 
 
+_WINDOWS = "array<struct<high:bigint,low:int,at:int>>"
+
+
+def _window_lists(words: Words, starts: np.ndarray, width: int) -> pa.Array:
+    """Per text, the hashes of its windows at ``starts`` and their first words."""
+    types = {"high": pa.int64(), "low": pa.int32(), "at": pa.int32()}
+    text_start = words.first[:-1][words.text_of_word()[starts]]
+    fields = {
+        "high": words.window_hashes(starts, width).view(np.int64),
+        "low": words.window_hashes(starts, width, seed=5).astype(np.uint32).view(np.int32),
+        "at": (starts - text_start).astype(np.int32),
+    }
+    offsets = pa.array(np.searchsorted(starts, words.first).astype(np.int32))
+    found = pa.StructArray.from_arrays([pa.array(v, types[k]) for k, v in fields.items()], names=list(fields))
+    return pa.ListArray.from_arrays(offsets, found)
+
+
 def _candidates(text: Column, shared, width: int) -> Column:
     """Windows of a text whose anchor is estimated to occur in two documents: array of (high, low, at)."""
-    types = {"high": pa.int64(), "low": pa.int32(), "at": pa.int32()}
 
     def prepare():
         again = shared.value
@@ -146,29 +170,64 @@ def _candidates(text: Column, shared, width: int) -> Column:
                 cell = _cells(anchors, row, cells)
                 hit = again[cell >> 3] >> (cell & 7).astype(np.uint8) & 1 > 0
                 starts, anchors = starts[hit], anchors[hit]
-            text_start = words.first[:-1][words.text_of_word()[starts]]
-            fields = {
-                "high": words.window_hashes(starts, width).view(np.int64),
-                "low": words.window_hashes(starts, width, seed=5).astype(np.uint32).view(np.int32),
-                "at": (starts - text_start).astype(np.int32),
-            }
-            offsets = pa.array(np.searchsorted(starts, words.first).astype(np.int32))
-            found = pa.StructArray.from_arrays([pa.array(v, types[k]) for k, v in fields.items()], names=list(fields))
-            return pa.ListArray.from_arrays(offsets, found)
+            return _window_lists(words, starts, width)
 
         return compute
 
-    return text_function(prepare, "array<struct<high:bigint,low:int,at:int>>")(text)
+    return text_function(prepare, _WINDOWS)(text)
+
+
+def _cells_hit(text: Column, width: int) -> Column:
+    """The cells that a text's anchors hit in a sketch of 2**64 cells, each once."""
 
+    def compute(texts: list[bytes]) -> pa.Array:
+        words = Words(texts)
+        starts = words.windows(width)
+        anchors = window_anchors(words, starts, width).view(np.int64)
+        edges = np.searchsorted(starts, words.first)
+        each = [np.unique(anchors[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        return pa.array(each, pa.list_(pa.int64()))
 
-def repeated_windows(docs: DataFrame, id_col: str, text_col: str, width: int = WIDTH) -> DataFrame:
+    return text_function(lambda: compute, "array<bigint>")(text)
+
+
+def _windows_in_cells(text: Column, cells: Column, width: int) -> Column:
+    """Windows of a text whose anchor hits one of its ``cells``: array of (high, low, at)."""
+
+    def run(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        found = [_window_lists(Words([]), np.zeros(0, np.int64), width)]
+        for value, own in zip(texts.cast(pa.large_binary()), wanted, strict=True):
+            words = Words([value.as_py() or b""])
+            starts = words.windows(width)
+            anchors = window_anchors(words, starts, width).view(np.int64)
+            found.append(_window_lists(words, starts[np.isin(anchors, own.values.to_numpy())], width))
+        return pa.concat_arrays(found)
+
+    return F.arrow_udf(run, _WINDOWS).asNondeterministic()(text, cells)
+
+
+def candidate_windows(texts: DataFrame, width: int, max_cells: int = MAX_CELLS) -> DataFrame:
+    """(id, text_hash, high, low, at): the windows of ``texts`` (id, text) that the sketch takes for repeated."""
+    hashed = texts.select("id", F.xxhash64("text").alias("text_hash"), "text")
+    cells = sketch_size(texts, "text")
+    if cells <= max_cells:
+        shared = texts.sparkSession.sparkContext.broadcast(repeated_cells(texts, width, "text", cells))
+        return hashed.withColumn("w", _candidates(F.col("text"), shared, width)).select("id", "text_hash", F.inline("w"))
+    hits = hashed.select("id", "text_hash", F.explode(_cells_hit(F.col("text"), width)).alias("cell"))
+    again = hits.groupBy("cell").agg(F.count(F.lit(1)).alias("hits")).filter("hits > 1")
+    own = hits.join(again, "cell", "left_semi").groupBy("id", "text_hash").agg(F.collect_set("cell").alias("cells"))
+    return (
+        hashed.join(own, ["id", "text_hash"])
+        .select("id", "text_hash", F.inline(_windows_in_cells(F.col("text"), F.col("cells"), width)))
+    )
+
+
+def repeated_windows(
+    docs: DataFrame, id_col: str, text_col: str, width: int = WIDTH, max_cells: int = MAX_CELLS
+) -> DataFrame:
     """(id, text_hash, starts): per document, the windows that an earlier document holds too, by first word."""
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(texts, width, "text"))
-    windows = (
-        texts.select("id", F.xxhash64("text").alias("text_hash"), _candidates(F.col("text"), shared, width).alias("w"))
-        .select("id", "text_hash", F.inline("w"))
-    )
+    windows = candidate_windows(texts, width, max_cells)
     first = (
         windows.groupBy("high", "low").agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .filter("first < last").drop("last")
@@ -202,11 +261,16 @@ def cut_windows(text: Column | str, starts: Column | str, width: int = WIDTH) ->
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH, into: str = "deduped"
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH, into: str = "deduped",
+    max_cells: int = MAX_CELLS,
 ) -> DataFrame:
-    """Add struct ``into`` (n_words, n_removed, kept text) with repeated passages cut out; every row stays."""
+    """Add struct ``into`` (n_words, n_removed, kept text) with repeated passages cut out; every row stays.
+
+    A column already named ``into`` is replaced. ``max_cells`` is the largest
+    sketch that is broadcast; results are the same for any.
+    """
     key = unused_name(docs, "_text_hash")
-    found = repeated_windows(docs, id_col, text_col, width)
+    found = repeated_windows(docs, id_col, text_col, width, max_cells)
     rows = docs.withColumn(key, F.xxhash64(text_col))
     same = (rows[id_col] == found["id"]) & (rows[key] == found["text_hash"])
     others = [rows[c] for c in docs.columns if c.lower() != into.lower()]
