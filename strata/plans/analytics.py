@@ -10,6 +10,7 @@ dimension join it does not need. Dimension joins go through
 from __future__ import annotations
 
 import datetime as _dt
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -545,29 +546,51 @@ def flat_sales(fact: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
     return lookups(fact, wanted).drop("_customer_key", "_product_key")
 
 
+def _cube_cells(groups: F.Column) -> F.Column:
+    """The distinct cells, totals included, that any of ``groups`` of year, country and category counts in."""
+    columns = (("year", "all_years"), ("country", "all_countries"), ("category", "all_categories"))
+
+    def cells(totals: tuple[bool, ...]) -> F.Column:
+        return F.array_distinct(F.transform(groups, lambda group: F.struct(
+            *(F.when(F.lit(not total), group[name]).alias(name) for (name, _), total in zip(columns, totals, strict=True)),
+            *(F.lit(total).alias(flag) for (_, flag), total in zip(columns, totals, strict=True)),
+        )))
+
+    return F.concat(*map(cells, product((False, True), repeat=3)))
+
+
+def _distinct_per_cell(lines: DataFrame, key: str, name: str) -> DataFrame:
+    """Distinct ``key`` per cube cell. Keys found in the same groups are counted together before they meet the totals."""
+    groups = F.sort_array(F.collect_set(F.struct("year", "country", "category")))
+    found = lines.filter(F.col(key).isNotNull()).groupBy(key).agg(groups.alias("groups"))
+    alike = found.groupBy("groups").agg(F.count(F.lit(1)).alias(name))
+    return alike.select(F.inline(_cube_cells(F.col("groups"))), name)
+
+
 def sales_cube(fact: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
     """Sales by order year, customer country and product category, with every subtotal and the grand total.
 
     An unknown year, country or category is a group of its own; the ``all_``
-    columns tell it from a total over the column. Lines are summed per order
-    and customer first, because the cube copies each of its rows eight times.
+    columns tell it from a total over the column. Only sums per group and counts
+    of orders and customers with equal groups are added up to totals, so no line
+    is copied for them.
     """
     countries = customers.df.select(F.col("customer_key").alias("_customer_key"), "country")
     categories = products.df.select(F.col("product_key").alias("_product_key"), "category")
-    lines = lookups(fact, [
+    sold = fact.select("order_number", "customer_key", "product_key", F.year("order_date").alias("year"), "sales_amount", "quantity")
+    # Materialised once: the sums and both counts read the same lines.
+    lines = checkpointed(lookups(sold, [
         Lookup(countries, "customer_key", "_customer_key", customers.row_count),
         Lookup(categories, "product_key", "_product_key", products.row_count),
-    ])
-    per_order = lines.groupBy(
-        F.year("order_date").alias("year"), "country", "category", "order_number", "customer_key"
-    ).agg(_sum0("sales_amount").alias("sales"), _sum0("quantity").alias("quantity"))
-    totalled = {"all_years": "year", "all_countries": "country", "all_categories": "category"}
-    return per_order.cube("year", "country", "category").agg(
-        *[(F.grouping(column) == 1).alias(name) for name, column in totalled.items()],
-        _sum0("sales").alias("total_sales"),
-        _sum0("quantity").alias("total_quantity"),
-        F.countDistinct("order_number").alias("orders"),
-        F.countDistinct("customer_key").alias("customers"),
+    ]).drop("_customer_key", "_product_key", "product_key"))
+    sums = lines.groupBy("year", "country", "category").agg(
+        _sum0("sales_amount").alias("total_sales"), _sum0("quantity").alias("total_quantity")
+    ).select(F.inline(_cube_cells(F.array(F.struct("year", "country", "category")))), "total_sales", "total_quantity")
+    orders = _distinct_per_cell(lines, "order_number", "orders")
+    buyers = _distinct_per_cell(lines, "customer_key", "customers")
+    measures = sums.unionByName(orders, allowMissingColumns=True).unionByName(buyers, allowMissingColumns=True)
+    return measures.groupBy("year", "country", "category", "all_years", "all_countries", "all_categories").agg(
+        *(_sum0(measure).alias(measure) for measure in ("total_sales", "total_quantity", "orders", "customers"))
     )
 
 
