@@ -130,3 +130,12 @@ def test_jobs_cover_every_buying_customer(spark, sf_dir):
     ordered, others = ([r.probability for r in rows if r.ordered == flag] for flag in (True, False))
     assert sum(ordered) / len(ordered) > sum(others) / len(others)
     assert jobs.recommend_products(spark, sf_dir).select("customer_key").distinct().count() > len(buyers) * 0.95
+
+
+def test_product_pairs_are_counted_once(spark):
+    owned = spark.createDataFrame([(c, p) for c in range(90) for p in range(c % 3, 30, 3)], "customer_key long, product_key long")
+    related = recommend.related_products(owned)
+    plan = related._jdf.queryExecution().optimizedPlan().toString()
+    assert "(product_key" in plan and "NOT (product_key" not in plan
+    lifts = {(r.product_key, r.related_key): r.log_lift for r in related.collect()}
+    assert lifts and all(lifts[b, a] == lift for (a, b), lift in lifts.items())
