@@ -539,13 +539,6 @@ def margin_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame:
     return per_year.withColumn("margin", F.col("revenue") - F.col("uncosted_revenue") - F.col("cost_of_goods"))
 
 
-def flat_sales(fact: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
-    """Every fact row with all attributes of its customer and product; a NULL key gives NULL attributes."""
-    dimensions = (("customer_key", customers), ("product_key", products))
-    wanted = [Lookup(d.df.withColumnRenamed(key, f"_{key}"), key, f"_{key}", d.row_count) for key, d in dimensions]
-    return lookups(fact, wanted).drop("_customer_key", "_product_key")
-
-
 def _cube_cells(groups: F.Column) -> F.Column:
     """The distinct cells, totals included, that any of ``groups`` of year, country and category counts in."""
     columns = (("year", "all_years"), ("country", "all_countries"), ("category", "all_categories"))

@@ -61,3 +61,25 @@ def test_fact_lookups_without_broadcast_use_salted_shuffle_and_match(spark, sf_d
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_large_lookups_read_only_the_columns_wanted(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr("strata.operators.joins.DEFAULT_MAX_BROADCAST_BYTES", 1)
+    plan = _plan(Warehouse(spark, sf_dir).fact_sales.select("customer_key"))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "sls_cust_id" in line]
+    assert scans and not any("sls_order_dt" in line or "sls_price" in line for line in scans)
+
+
+def test_flat_sales_fetches_attributes_with_the_keys(spark, sf_dir, monkeypatch):
+    from strata.plans import gold
+
+    monkeypatch.setattr("strata.operators.joins.DEFAULT_MAX_BROADCAST_BYTES", 1)
+    wh = Warehouse(spark, sf_dir)
+    flat = gold.flat_sales(wh.silver("crm_sales_details"), wh.products, wh.customers)
+    expected = wh.fact_sales.join(wh.dim_customers, "customer_key", "left").join(wh.dim_products, "product_key", "left")
+    assert _plan(flat).count("Join") == _plan(wh.fact_sales).count("Join")
+    assert flat.exceptAll(expected.select(flat.columns)).isEmpty() and flat.count() == expected.count()
+
+
+def test_only_orphans_fetch_dimension_attributes(spark, sf_dir):
+    assert "sls_ord_num" not in _plan(jobs.check_fact_orphans(spark, sf_dir))
