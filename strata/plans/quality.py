@@ -23,7 +23,7 @@ from strata.functions.dates import as_date, int_date_fails
 from strata.functions.text import match_key
 from strata.operators.checks import distinct_values, key_counts, later_than, leading_spaces, outside_range
 from strata.operators.joins import Lookup, fits_broadcast, lookups
-from strata.operators.keys import Keyed
+from strata.operators.keys import Keyed, checkpointed
 from strata.plans.gold import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 
 EARLIEST_BIRTHDATE = _dt.date(1924, 1, 1)
@@ -122,18 +122,32 @@ def check_product_key_unique(products: DataFrame) -> DataFrame:
 
 
 def check_fact_orphans(fact: DataFrame, customers: Keyed | DataFrame, products: Keyed | DataFrame) -> DataFrame:
-    """Fact rows whose customer or product key finds no dimension row, with all columns of the three."""
+    """Fact rows whose customer or product key finds no dimension row, with all columns of the three.
+
+    The keys without a row are found first, each once, so that only the rows
+    returned are moved to fetch attributes.
+    """
     cust = customers.df if isinstance(customers, Keyed) else customers
     prod = products.df if isinstance(products, Keyed) else products
     cust_rows = customers.row_count if isinstance(customers, Keyed) else None
     prod_rows = products.row_count if isinstance(products, Keyed) else None
     dim_c = cust.select(F.col("customer_key").alias("dim_customer_key"), *CUSTOMER_COLUMNS)
     dim_p = prod.select(F.col("product_key").alias("dim_product_key"), *PRODUCT_COLUMNS)
-    joined = lookups(fact, [
+    pairs = (F.struct(F.lit(key == "customer_key").alias("_customer"), F.col(key).alias("_key")) for key in ("customer_key", "product_key"))
+    used = fact.select(F.inline(F.array(*pairs))).filter(F.col("_key").isNotNull()).distinct()
+    known = cust.select(F.lit(True).alias("_customer"), F.col("customer_key").alias("_key")).unionByName(
+        prod.select(F.lit(False).alias("_customer"), F.col("product_key").alias("_key"))
+    )
+    unknown = checkpointed(used.join(known, ["_customer", "_key"], "left_anti"))
+    lost_c = unknown.filter("_customer").select(F.col("_key").alias("_lost_customer"))
+    lost_p = unknown.filter("NOT _customer").select(F.col("_key").alias("_lost_product"))
+    marked = lookups(fact, [Lookup(lost_c, "customer_key", "_lost_customer"), Lookup(lost_p, "product_key", "_lost_product")])
+    orphan = F.expr("customer_key IS NULL OR product_key IS NULL OR _lost_customer IS NOT NULL OR _lost_product IS NOT NULL")
+    orphans = checkpointed(marked.filter(orphan).select(*fact.columns))
+    joined = lookups(orphans, [
         Lookup(dim_c, "customer_key", "dim_customer_key", cust_rows), Lookup(dim_p, "product_key", "dim_product_key", prod_rows)
     ])
-    orphan = F.col("dim_customer_key").isNull() | F.col("dim_product_key").isNull()
-    return joined.filter(orphan).select(
+    return joined.select(
         *fact.columns, "dim_customer_key", *CUSTOMER_COLUMNS, "dim_product_key", *PRODUCT_COLUMNS
     )
 
