@@ -62,3 +62,28 @@ def test_long_lines_and_repeated_rows(spark):
     found = sorted(((r.doc_id or 0, r.text, r.line) for r in line_dedup.remove_repeated_lines(docs).collect()), key=str)
     expected = [(1, long, 7), (2, "", 7), (3, long[::-1], 7), (4, None, 7), (5, "one\ntwo", 7), (5, "one\ntwo", 7), (0, "one", 7)]
     assert found == sorted(expected, key=str)
+
+
+def test_distances_are_worked_out_only_for_pairs_that_may_be_similar(monkeypatch):
+    # Made-up lines of few words: all begin alike and differ behind that; every tenth comes again with an edit.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh é", k=rng.randint(3, 8))).strip() or "a" for _ in range(60)]
+    common = " ".join(rng.choices(words, k=12))
+    lines = [f"{common} {' '.join(rng.choices(words, k=rng.randint(25, 30)))}" for _ in range(60)]
+    lines += [line.replace(line[90:100], "other") for line in lines[::10]] + ["short line", "short lines", "tiny"]
+    first = np.array([0, len(lines)])
+    members = {
+        "line": np.arange(len(lines)), "before": np.zeros(len(lines), np.int32),
+        "length": np.array([len(t) for t in lines], np.int32), "simhash": np.zeros(len(lines), np.int64),
+    }
+    a, b = np.triu_indices(len(lines), 1)
+    similar = np.array([line_dedup.edit_distance(lines[i], lines[j]) <= 0.2 * max(len(lines[i]), len(lines[j])) for i, j in zip(a, b, strict=True)])
+    apart = line_dedup.surely_apart(lines, a, b, 0.8)
+    assert similar.sum() >= 7 and not (apart & similar).any()
+
+    compared = []
+    exact = line_dedup.edit_distances
+    monkeypatch.setattr(line_dedup, "edit_distances", lambda texts, *rest: compared.extend(texts) or exact(texts, *rest))
+    links = line_dedup.near_links(members, first, lines, 0.8)
+    assert {tuple(sorted(pair)) for pair in links} == set(zip(a[similar].tolist(), b[similar].tolist(), strict=True))
+    assert len(compared) < len(a) / 10
