@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import repair_sales, sales_inconsistent
-from strata.operators.joins import salted_lookup
+from strata.operators.joins import Lookup, lookups, salted_lookup
 from strata.plans.analytics import margin_at_order_date
 from strata.plans.quality import check_customer_key_unique, check_product_key_unique
 from strata.sources.storage import TableStore
@@ -39,6 +39,24 @@ def test_null_keys_spread_over_tasks(spark):
             spark.conf.set(k, v)
 
 
+def test_lookup_of_known_size_sorts_no_lines(spark):
+    left = spark.range(5_000).selectExpr("id", "id % 700 AS key")
+    right = spark.range(600).selectExpr("id AS right_key", "id * 2 AS twice")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.strata.broadcastMaxBytes": "10000"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = lookups(left, [Lookup(right, "key", "right_key", 600)])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+        assert joined.count() == 5_000
+        assert joined.filter("twice = key * 2").count() == left.filter("key < 600").count()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_margin_leaves_out_revenue_without_cost(spark):
     day = dt.date
     sales = spark.createDataFrame(
