@@ -218,14 +218,16 @@ def customers_by_country(customers: DataFrame) -> DataFrame:
 def sales_by_country_year(fact: DataFrame, customers: Keyed) -> DataFrame:
     """Sales, customers and orders per customer country and order year.
 
-    The fact is first reduced to one row per (customer, year, order), so the
-    dimension join sees orders rather than lines.
+    The fact is first reduced to one row per (customer, year, order). Countries
+    are looked up for these rows, unless the fact brings them along.
     """
-    per_order = _dated(fact).groupBy("customer_key", F.year("order_date").alias("year"), "order_number").agg(
+    known = [c for c in fact.columns if c == "country"]
+    located = _dated(fact).groupBy("customer_key", F.year("order_date").alias("year"), "order_number", *known).agg(
         _sum0("sales_amount").alias("sales")
     )
-    countries = customers.df.select(F.col("customer_key").alias("_dim_customer_key"), "country")
-    located = lookup_join(per_order, countries, "customer_key", "_dim_customer_key", "left", customers.row_count)
+    if not known:
+        countries = customers.df.select(F.col("customer_key").alias("_dim_customer_key"), "country")
+        located = lookup_join(located, countries, "customer_key", "_dim_customer_key", "left", customers.row_count)
     return located.groupBy("country", "year").agg(
         _sum0("sales").alias("total_sales"),
         F.countDistinct("customer_key").alias("customers"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import repair_sales, sales_inconsistent
 from strata.operators.joins import Lookup, lookups, salted_lookup
-from strata.plans.analytics import margin_at_order_date
+from strata.operators.keys import Keyed
+from strata.plans.analytics import margin_at_order_date, sales_by_country_year
 from strata.plans.quality import check_customer_key_unique, check_product_key_unique
 from strata.sources.storage import TableStore
 
@@ -57,6 +58,17 @@ def test_lookup_of_known_size_sorts_no_lines(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_countries_that_come_with_the_lines_need_no_lookup(spark):
+    day = dt.date(2024, 1, 5)
+    lines = spark.createDataFrame(
+        [("O1", 1, day, 10, "France"), ("O1", 1, day, 5, "France"), ("O2", None, day, 7, None)],
+        "order_number string, customer_key bigint, order_date date, sales_amount int, country string",
+    )
+    customers = Keyed(spark.createDataFrame([(1,)], "customer_key bigint"), 1)
+    found = sales_by_country_year(lines, customers).select("country", "year", "total_sales", "customers", "orders").collect()
+    assert {tuple(r) for r in found} == {("France", 2024, 15, 1, 1), (None, 2024, 7, 0, 1)}
+
+
 def test_margin_leaves_out_revenue_without_cost(spark):
     day = dt.date
     sales = spark.createDataFrame(
